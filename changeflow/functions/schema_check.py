@@ -12,9 +12,12 @@ an optional sign and digits; FLOAT any number and decimal strings; BOOLEAN
 true or false; STRING strings; TIMESTAMP ISO-8601 date-time strings; RECORD
 objects; REPEATED arrays whose items fit, null meaning empty.
 
-All checks are built once on the driver from the schema and run as one
-``CASE`` expression per row, inside the JVM.  Arrays are handled with the
-higher-order functions ``exists`` and ``transform``.
+The checks are generated once on the driver, from the schema, as the text
+of one SQL ``CASE`` expression, and handed to Spark in a single call; they
+run inside the JVM, arrays through the higher-order functions ``exists``,
+``filter`` and ``transform``.  Every value is addressed by one JSON path
+from a plain column (the row root or an array element), so the expression
+grows linearly with the schema however deep fields nest.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from changeflow import config as C
 from changeflow.functions.strict_json import json_path
 from changeflow.sources.registry import Field
 
-_INT_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_INT_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 _INTEGER_TEXT = "^[+-]?[0-9]+$"
 _DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATETIME = (
@@ -37,81 +40,86 @@ _ISO_DATETIME = (
     "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 _HAS_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_NULL_TEXT = "CAST(NULL AS STRING)"
+
+
+def lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 @dataclass(frozen=True)
 class Ref:
-    """A value addressed by a JSON path from a base VARIANT column.
+    """A value addressed by a JSON path from a base VARIANT column (SQL text)."""
 
-    The base is a plain column reference (the row root or an array element
-    inside a lambda), so every access is one small ``try_variant_get`` and the
-    expression stays linear in the schema size however deep fields nest.
-    """
-
-    base: Column
+    base: str
     path: str = "$"
+    depth: int = 0  # nesting of array lambdas, for unique variable names
 
     def child(self, name: str) -> "Ref":
-        return Ref(self.base, self.path + json_path(name))
-
-    def get(self, target: str) -> Column:
-        return F.try_variant_get(self.base, self.path, target)
+        return Ref(self.base, self.path + json_path(name), self.depth)
 
+    def get(self, target: str) -> str:
+        return f"try_variant_get({self.base}, {lit(self.path)}, {lit(target)})"
 
-def _get(v: Ref, target: str) -> Column:
-    return v.get(target)
+    def element(self) -> tuple[str, "Ref"]:
+        var = f"x{self.depth + 1}"
+        return var, Ref(var, "$", self.depth + 1)
 
 
-def _as_map(v: Ref) -> Column:
-    return v.get("map<string,variant>")
+def _is_obj(v: Ref) -> str:
+    return f"({v.get('map<string,variant>')} IS NOT NULL)"
 
 
-def _as_items(v: Ref) -> Column:
-    return v.get("array<variant>")
+def _present(v: Ref) -> str:
+    val = v.get("variant")
+    return f"({val} IS NOT NULL AND NOT coalesce(is_variant_null({val}), true))"
 
 
-def _present(v: Ref) -> Column:
-    val = v.get("variant")
-    return val.isNotNull() & ~F.coalesce(F.is_variant_null(val), F.lit(True))
+def timestamp_sql(text: str) -> str:
+    """ISO-8601 date-time text to TIMESTAMP; text without a zone is read as UTC."""
+    return (f"try_to_timestamp(CASE WHEN {text} RLIKE {lit(_HAS_ZONE)} THEN {text} "
+            f"ELSE concat({text}, 'Z') END)")
 
 
 def parse_timestamp_text(text: Column) -> Column:
-    """ISO-8601 date-time text to TIMESTAMP; text without a zone is read as UTC."""
+    """Column form of :func:`timestamp_sql`."""
     with_zone = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.try_to_timestamp(with_zone)
 
 
-def _fits_leaf(v: Ref, ftype: str) -> Column:
-    kind = F.schema_of_variant(v.get("variant"))
-    text = _get(v, "string")
-    is_text = kind == F.lit("STRING")
+def _fits_leaf(v: Ref, ftype: str) -> str:
+    kind = f"schema_of_variant({v.get('variant')})"
+    text = v.get("string")
+    is_text = f"({kind} = 'STRING')"
     if ftype == "INTEGER":
-        return kind.isin(*_INT_KINDS) | (
-            is_text & text.rlike(_INTEGER_TEXT) & _fits_long(text))
+        return (f"({kind} IN {_INT_KINDS} OR ({is_text} AND {text} RLIKE {lit(_INTEGER_TEXT)} "
+                f"AND try_cast({text} AS BIGINT) IS NOT NULL))")
     if ftype == "FLOAT":
-        return kind.isin(*_INT_KINDS) | kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL") \
-            | (is_text & text.rlike(_DECIMAL_TEXT))
+        return (f"({kind} IN {_INT_KINDS} OR {kind} IN ('DOUBLE', 'FLOAT') "
+                f"OR startswith({kind}, 'DECIMAL') OR ({is_text} AND {text} RLIKE {lit(_DECIMAL_TEXT)}))")
     if ftype == "BOOLEAN":
-        return kind == F.lit("BOOLEAN")
+        return f"({kind} = 'BOOLEAN')"
     if ftype == "STRING":
         return is_text
     if ftype == "TIMESTAMP":
-        return is_text & text.rlike(_ISO_DATETIME) & parse_timestamp_text(text).isNotNull()
+        return (f"({is_text} AND {text} RLIKE {lit(_ISO_DATETIME)} "
+                f"AND {timestamp_sql(text)} IS NOT NULL)")
     raise ValueError(f"unsupported field type {ftype}")
 
 
-def _fits_long(text: Column) -> Column:
-    # try_cast trims spaces, which the digit pattern has already excluded.
-    return text.try_cast("bigint").isNotNull()
-
-
 @dataclass
 class Checks:
-    """Failure conditions by kind, each with the location it reports."""
+    """Failure conditions by kind (SQL text), each with the location it reports."""
 
-    unknown: list[tuple[Column, Column]] = field(default_factory=list)
-    mismatch: list[tuple[Column, Column]] = field(default_factory=list)
-    missing: list[tuple[Column, Column]] = field(default_factory=list)
+    unknown: list[tuple[str, str]] = field(default_factory=list)
+    mismatch: list[tuple[str, str]] = field(default_factory=list)
+    missing: list[tuple[str, str]] = field(default_factory=list)
 
     def extend(self, other: "Checks") -> None:
         self.unknown += other.unknown
@@ -119,101 +127,77 @@ class Checks:
         self.missing += other.missing
 
 
-def _any(pairs: list[tuple[Column, Column]]) -> Column:
-    cond = F.lit(False)
-    for c, _ in pairs:
-        cond = cond | F.coalesce(c, F.lit(False))
-    return cond
-
-
-def _first_location(pairs: list[tuple[Column, Column]]) -> Column:
-    loc = None
-    for c, l in pairs:
-        loc = F.when(F.coalesce(c, F.lit(False)), l) if loc is None else loc.when(
-            F.coalesce(c, F.lit(False)), l)
-    return F.lit(None).cast("string") if loc is None else loc
-
-
-def _item_condition(inner, kind: str, i: int):
-    def cond(x: Column) -> Column:
-        return F.coalesce(getattr(inner(Ref(x)), kind)[i][0], F.lit(False))
-    return cond
-
-
-def _item_location(inner, kind: str, i: int):
-    def loc(x: Column) -> Column:
-        c, l = getattr(inner(Ref(x)), kind)[i]
-        return F.when(F.coalesce(c, F.lit(False)), l)
-    return loc
-
-
-def _over_items(items: Column, inner) -> Checks:
-    """Lift per-item checks to an array: any item failing fails the field."""
-    out = Checks()
-    probe = inner(Ref(F.lit(None).cast("variant")))
-    for kind in ("unknown", "mismatch", "missing"):
-        for i in range(len(getattr(probe, kind))):
-            cond = F.exists(items, _item_condition(inner, kind, i))
-            loc = F.element_at(F.filter(F.transform(items, _item_location(inner, kind, i)),
-                                        lambda y: y.isNotNull()), 1)
-            getattr(out, kind).append((cond, loc))
-    return out
-
-
 def object_checks(obj: Ref, fields: list[Field], prefix: str) -> Checks:
     """Checks of an object value against its declared fields."""
     out = Checks()
-    as_map = _as_map(obj)
-    is_obj = as_map.isNotNull()
-    declared = F.array(*[F.lit(f.name) for f in fields]) if fields else \
-        F.array().cast("array<string>")
-    extra = F.array_except(F.map_keys(as_map), declared)
-    out.unknown.append((is_obj & (F.size(extra) > 0),
-                        F.concat(F.lit(prefix), F.element_at(extra, 1))))
+    as_map = obj.get("map<string,variant>")
+    names = ", ".join(lit(f.name) for f in fields)
+    declared = f"array({names})" if fields else "CAST(array() AS ARRAY<STRING>)"
+    extra = f"array_except(map_keys({as_map}), {declared})"
+    out.unknown.append((f"({_is_obj(obj)} AND size({extra}) > 0)",
+                        f"concat({lit(prefix)}, element_at({extra}, 1))"))
     for f in fields:
         v = obj.child(f.name)
         if f.mode == "REQUIRED":
-            out.missing.append((is_obj & ~_present(v), F.lit(f.path)))
+            out.missing.append((f"({_is_obj(obj)} AND NOT {_present(v)})", lit(f.path)))
         if f.mode == "REPEATED":
-            items = _as_items(v)
-            out.mismatch.append((_present(v) & items.isNull(), F.lit(f.path)))
-            out.extend(_over_items(items, _item_checks(f)))
+            items = v.get("array<variant>")
+            out.mismatch.append((f"({_present(v)} AND {items} IS NULL)", lit(f.path)))
+            var, item = v.element()
+            inner = value_checks(item, f)
+            for kind in ("unknown", "mismatch", "missing"):
+                for cond, loc in getattr(inner, kind):
+                    c = f"coalesce(exists({items}, {var} -> coalesce({cond}, false)), false)"
+                    l = (f"element_at(filter(transform({items}, {var} -> CASE WHEN "
+                         f"coalesce({cond}, false) THEN {loc} END), y{item.depth} -> "
+                         f"y{item.depth} IS NOT NULL), 1)")
+                    getattr(out, kind).append((c, l))
         else:
             out.extend(value_checks(v, f))
     return out
 
 
-def _item_checks(f: Field):
-    def inner(x: Ref) -> Checks:
-        return value_checks(x, f)
-    return inner
-
-
 def value_checks(v: Ref, f: Field) -> Checks:
     """Checks of one (non-repeated) value of field ``f``."""
     out = Checks()
     if f.type == "RECORD":
-        out.mismatch.append((_present(v) & _as_map(v).isNull(), F.lit(f.path)))
+        out.mismatch.append((f"({_present(v)} AND NOT {_is_obj(v)})", lit(f.path)))
         out.extend(object_checks(v, f.children, f.path + "."))
     else:
-        out.mismatch.append((_present(v) & ~_fits_leaf(v, f.type), F.lit(f.path)))
+        out.mismatch.append((f"({_present(v)} AND NOT coalesce({_fits_leaf(v, f.type)}, false))",
+                             lit(f.path)))
     return out
 
 
-def check_expression(root: Column, fields: list[Field]) -> Column:
-    """``struct(reason, location)`` for a row; reason is null when the row fits."""
+def _result(reason: str, location: str) -> str:
+    return f"named_struct('reason', {reason}, 'location', CAST({location} AS STRING))"
+
+
+def check_sql(root: str, fields: list[Field]) -> str:
+    """SQL for ``struct(reason, location)`` of a row; reason is null when it fits."""
     checks = object_checks(Ref(root), fields, "")
     branches = [(c, C.UNKNOWN_FIELD, l) for c, l in checks.unknown] \
         + [(c, C.TYPE_MISMATCH, l) for c, l in checks.mismatch] \
         + [(c, C.MISSING_REQUIRED, l) for c, l in checks.missing]
-    out = None
-    for c, reason, loc in branches:
-        val = F.struct(F.lit(reason).alias("reason"), loc.cast("string").alias("location"))
-        cond = F.coalesce(c, F.lit(False))
-        out = F.when(cond, val) if out is None else out.when(cond, val)
-    null = F.struct(F.lit(None).cast("string").alias("reason"),
-                    F.lit(None).cast("string").alias("location"))
-    return null if out is None else out.otherwise(null)
+    whens = " ".join(f"WHEN coalesce({c}, false) THEN {_result(lit(r), l)}" for c, r, l in branches)
+    ok = _result(_NULL_TEXT, _NULL_TEXT)
+    return f"CASE {whens} ELSE {ok} END" if branches else ok
+
+
+def registry_check_sql(schemas: list[tuple[list[str], list[Field]]], destination: str,
+                       root: str) -> str:
+    """SQL checking a row against the schema of its destination.
+
+    ``schemas`` pairs each distinct schema with the destinations using it;
+    a destination not listed gives UNKNOWN_DESTINATION.
+    """
+    unknown = _result(lit(C.UNKNOWN_DESTINATION), _NULL_TEXT)
+    if not schemas:
+        return unknown
+    whens = " ".join(
+        f"WHEN {destination} IN ({', '.join(lit(d) for d in dests)}) THEN {check_sql(root, fields)}"
+        for dests, fields in schemas)
+    return f"CASE {whens} ELSE {unknown} END"
 
 
 def spark_type(f: Field) -> T.DataType:
@@ -232,38 +216,33 @@ def table_schema(fields: list[Field]) -> T.StructType:
     return T.StructType([T.StructField(f.name, spark_type(f)) for f in fields])
 
 
-def _typed_value(v: Ref, f: Field) -> Column:
+def _typed_value(v: Ref, f: Field) -> str:
     if f.type == "RECORD":
-        return F.when(_as_map(v).isNotNull(), F.struct(*[
-            _typed_field(v.child(c.name), c).alias(c.name) for c in f.children]))
+        members = ", ".join(f"{lit(c.name)}, {_typed_field(v.child(c.name), c)}" for c in f.children)
+        return f"CASE WHEN {_is_obj(v)} THEN named_struct({members}) END"
     if f.type == "INTEGER":
-        kind = F.schema_of_variant(v.get("variant"))
-        return F.when(kind == F.lit("STRING"), _get(v, "string").try_cast("bigint")) \
-            .otherwise(_get(v, "bigint"))
+        return (f"CASE WHEN schema_of_variant({v.get('variant')}) = 'STRING' "
+                f"THEN try_cast({v.get('string')} AS BIGINT) ELSE {v.get('bigint')} END")
     if f.type == "FLOAT":
-        return _get(v, "double")
+        return v.get("double")
     if f.type == "BOOLEAN":
-        return _get(v, "boolean")
+        return v.get("boolean")
     if f.type == "STRING":
-        return _get(v, "string")
+        return v.get("string")
     if f.type == "TIMESTAMP":
-        return parse_timestamp_text(_get(v, "string"))
+        return timestamp_sql(v.get("string"))
     raise ValueError(f.type)
 
 
-def _typed_field(v: Ref, f: Field) -> Column:
+def _typed_field(v: Ref, f: Field) -> str:
+    sql_type = spark_type(f).simpleString()
     if f.mode == "REPEATED":
-        items = F.coalesce(_as_items(v), F.array().cast("array<variant>"))
-        return F.transform(items, _typed_item(f)).cast(spark_type(f))
-    return _typed_value(v, f).cast(spark_type(f))
-
-
-def _typed_item(f: Field):
-    def item(x: Column) -> Column:
-        return _typed_value(Ref(x), f)
-    return item
+        var, item = v.element()
+        items = f"coalesce({v.get('array<variant>')}, CAST(array() AS ARRAY<VARIANT>))"
+        return f"CAST(transform({items}, {var} -> {_typed_value(item, f)}) AS {sql_type})"
+    return f"CAST({_typed_value(v, f)} AS {sql_type})"
 
 
-def typed_row(root: Column, fields: list[Field]) -> list[Column]:
+def typed_row(root: str, fields: list[Field]) -> list[Column]:
     """Columns of a table row built from the envelope VARIANT, one per field."""
-    return [_typed_field(Ref(root).child(f.name), f).alias(f.name) for f in fields]
+    return [F.expr(_typed_field(Ref(root).child(f.name), f)).alias(f.name) for f in fields]

@@ -78,8 +78,7 @@ def recheck_dead_letters(error_records: DataFrame, registry: Registry) -> DataFr
         "converted": F.coalesce(F.col("converted"), F.lit(False)),
         "conversion_reason": F.coalesce(F.col("reason"), F.lit(C.MALFORMED_JSON)),
     })
-    chk = R.check_expression(registry, F.col("destination"), F.col(R.ROOT))
-    df = bind(df, {"_check": F.when(F.col("converted"), chk)})
+    df = bind(df, {"_check": F.when(F.col("converted"), R.check_expression(registry))})
     return df.select(
         "error_table", "timestamp", "destination", "converted",
         F.coalesce(F.col("converted") & F.col("_check.reason").isNull(), F.lit(False)).alias("accepted"),

@@ -64,16 +64,15 @@ def envelope_root() -> Column:
         F.col("timestamp"), content.alias("content")))
 
 
-def check_expression(registry: Registry, destination: Column, root: Column) -> Column:
-    """``struct(reason, location)`` of a row against its destination's schema."""
-    out = None
-    for key, dests in registry.destinations.items():
-        cond = destination.isin(*dests)
-        chk = S.check_expression(root, registry.schemas[key])
-        out = F.when(cond, chk) if out is None else out.when(cond, chk)
-    unknown = F.struct(F.lit(C.UNKNOWN_DESTINATION).alias("reason"),
-                       F.lit(None).cast("string").alias("location"))
-    return unknown if out is None else out.otherwise(unknown)
+def check_expression(registry: Registry, destination: str = "destination",
+                     root: str = ROOT) -> Column:
+    """``struct(reason, location)`` of a row against its destination's schema.
+
+    ``destination`` and ``root`` name the columns holding the destination
+    text and the row as VARIANT.
+    """
+    schemas = [(dests, registry.schemas[key]) for key, dests in registry.destinations.items()]
+    return F.expr(S.registry_check_sql(schemas, S.ident(destination), S.ident(root)))
 
 
 def registered(registry: Registry, destination: Column) -> Column:
@@ -90,8 +89,7 @@ def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None
     """
     root = envelope_root() if root is None else root
     routed = bind(routed, {ROOT: root})
-    chk = check_expression(registry, F.col("destination"), F.col(ROOT))
-    checked = bind(routed, {"_check": chk})
+    checked = bind(routed, {"_check": check_expression(registry)})
     return (checked
             .withColumns({
                 "registered": registered(registry, F.col("destination")),
@@ -108,4 +106,4 @@ def typed_rows(accepted: DataFrame, registry: Registry, destination: str,
         accepted = accepted.withColumn(ROOT, root)
     elif ROOT not in accepted.columns:
         accepted = accepted.withColumn(ROOT, envelope_root())
-    return accepted.select(*S.typed_row(F.col(ROOT), registry.schema_of(destination)))
+    return accepted.select(*S.typed_row(S.ident(ROOT), registry.schema_of(destination)))

@@ -105,6 +105,7 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
     processed = process_messages(messages, clock, registry)
     staged = stage_batch(spark, processed, targets.staging, batch_id, ids)
     notify = on_sink or (lambda b, s: None)
+    notify(batch_id, "staged")
 
     rejects = RP.windowed(staged.where(F.col("outcome") == F.lit(C.OUTCOME_REJECTED)),
                           window_minutes)

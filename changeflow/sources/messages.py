@@ -15,13 +15,26 @@ from changeflow.schemas import BROKER_RECORD_SCHEMA, LANDED_MESSAGE_SCHEMA, MESS
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing and checking cost far more than reading, so a small input held
+    in a few row groups would otherwise run on a few cores.  Large inputs
+    already scan into many splits and are left as they are (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_subscription(spark: SparkSession, path: str, landed: bool = True) -> DataFrame:
     """Landed subscription messages as a batch, with the fixed message schema.
 
     With ``landed`` the subscriber's ``received_at`` column is kept too.
     """
     schema = LANDED_MESSAGE_SCHEMA if landed else MESSAGE_SCHEMA
-    return spark.read.schema(schema).parquet(path)
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def stream_subscription(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
@@ -54,7 +67,7 @@ def in_publish_range(messages: DataFrame, start: str, end: str) -> DataFrame:
 
 def read_broker_records(spark: SparkSession, path: str) -> DataFrame:
     """Broker records as a batch, with the broker record schema."""
-    return spark.read.schema(BROKER_RECORD_SCHEMA).parquet(path)
+    return spread(spark.read.schema(BROKER_RECORD_SCHEMA).parquet(path))
 
 
 def headers_to_attributes(headers: Column) -> Column:
