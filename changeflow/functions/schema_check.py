@@ -73,7 +73,8 @@ class Ref:
 
 
 def _is_obj(v: Ref) -> str:
-    return f"({v.get('map<string,variant>')} IS NOT NULL)"
+    # Casting to an empty struct succeeds exactly for objects and copies nothing.
+    return f"({v.get('struct<>')} IS NOT NULL)"
 
 
 def _present(v: Ref) -> str:

@@ -91,7 +91,7 @@ def is_strict_object(text: Column) -> Column:
         F.is_valid_utf8(text)
         & arr.isNotNull()
         & _wrapped_object_ok(text)
-        & F.try_variant_get(arr, "$[0]", "map<string,variant>").isNotNull(),
+        & F.try_variant_get(arr, "$[0]", "struct<>").isNotNull(),
         F.lit(False),
     )
 

@@ -10,7 +10,9 @@ from changeflow import config as C
 from changeflow.functions import times
 from changeflow.schemas import KEY_VALUE_TYPE
 
-_NULL_TEXT = F.lit(None).cast("string")
+
+def _null_text():
+    return F.lit(None).cast("string")
 
 
 def wrap_insert_errors(refused: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def wrap_insert_errors(refused: DataFrame) -> DataFrame:
     return refused.withColumns({
         "payload": F.col("value"),
         "error_message": error,
-        "stacktrace": _NULL_TEXT,
+        "stacktrace": _null_text(),
     })
 
 

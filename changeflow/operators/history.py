@@ -41,7 +41,7 @@ def history_reasons(error_records: DataFrame) -> DataFrame:
     root = _root_object(F.col("errorMessage"))
     errors = F.try_variant_get(root, "$.errors", "array<variant>")
     entry = "struct<reason:string,location:string>"
-    objects = F.filter(errors, lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull())
+    objects = F.filter(errors, lambda e: F.try_variant_get(e, "$", "struct<>").isNotNull())
     entries = F.when(errors.isNotNull(), F.transform(objects, lambda e: F.struct(
         _string_member(e, "reason").alias("reason"), _string_member(e, "location").alias("location")))
     ).otherwise(F.array(F.lit(None).cast(entry)))
@@ -85,3 +85,13 @@ def recheck_dead_letters(error_records: DataFrame, registry: Registry) -> DataFr
         F.when(F.col("converted"), F.col("_check.reason")).otherwise(F.col("conversion_reason"))
         .alias("reason"),
         F.when(F.col("converted"), F.col("_check.location")).alias("location"))
+
+
+# Reference SQL (DuckDB) for the daily dead-letter volume.
+HISTORY_BY_DAY_SQL = """
+SELECT error_table, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE stacktrace IS NULL) AS refused_inserts,
+       count(*) FILTER (WHERE stacktrace IS NOT NULL) AS conversion_failures
+FROM error_records
+GROUP BY ALL
+"""

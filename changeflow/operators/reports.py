@@ -164,3 +164,33 @@ def publish_append_reconciliation(checked: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("published"),
         _count_if(F.col("accepted")).alias("appended"),
         _count_if(~F.col("accepted")).alias("dead_lettered"))
+
+
+# Reference SQL (DuckDB, over the tables as views) for the reports that do not
+# depend on strict JSON validation; the tests compare the Spark jobs with it.
+
+ATTRIBUTE_PROFILE_SQL = """
+SELECT e.key AS name, count(*) AS messages, count(DISTINCT e.value) AS distinct_values
+FROM (SELECT unnest(map_entries(attributes)) AS e FROM messages)
+GROUP BY e.key
+UNION ALL
+SELECT NULL AS name,
+       count(*) FILTER (WHERE attributes IS NULL OR cardinality(attributes) = 0) AS messages,
+       0 AS distinct_values
+FROM messages
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH routed AS (
+  SELECT coalesce(attributes['bigQueryProjectId'], 'null') || ':'
+         || coalesce(attributes['bigQueryDatasetId'], 'null') || '.'
+         || coalesce(attributes['bigQueryTableName'], 'null') AS destination,
+         message_id
+  FROM messages
+), per_id AS (
+  SELECT destination, message_id, count(*) AS n FROM routed GROUP BY destination, message_id
+)
+SELECT destination, sum(n)::BIGINT AS rows, count(*) AS ids,
+       count(*) FILTER (WHERE n > 1) AS repeated_ids, (sum(n) - count(*))::BIGINT AS extra_rows
+FROM per_id GROUP BY destination
+"""

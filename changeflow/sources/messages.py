@@ -114,3 +114,28 @@ def broker_header_audit(records: DataFrame) -> DataFrame:
         .alias("null_values"),
         F.count_if(F.coalesce(F.exists(h, lambda x: ~F.is_valid_utf8(x["value"].cast("string"))),
                               F.lit(False))).alias("bad_utf8"))
+
+
+# Reference SQL (DuckDB) for the readers and the header audit.
+
+READ_SUBSCRIPTION_SQL = """
+SELECT message_id, payload, attributes, publish_time FROM messages
+"""
+
+READ_TOPIC_SQL = """
+SELECT message_id, payload, attributes, publish_time FROM messages
+WHERE publish_time >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+"""
+
+BROKER_HEADER_AUDIT_SQL = """
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE headers IS NULL) AS null_headers,
+       count(*) FILTER (WHERE len(list_distinct(list_transform(headers, lambda h: h.key)))
+                              < len(headers)) AS repeated_names,
+       count(*) FILTER (WHERE list_bool_or(list_transform(headers, lambda h: h.value IS NULL)))
+         AS null_values,
+       count(*) FILTER (WHERE list_bool_or(list_transform(headers,
+                              lambda h: h.value IS NOT NULL AND try(decode(h.value)) IS NULL)))
+         AS bad_utf8
+FROM broker_records GROUP BY topic
+"""

@@ -60,7 +60,7 @@ def field_rows(registry: DataFrame) -> DataFrame:
         ftype = F.upper(F.try_variant_get("e", "$.type", "string"))
         mode = F.upper(F.coalesce(F.try_variant_get("e", "$.mode", "string"), F.lit("NULLABLE")))
         children = F.try_variant_get("e", "$.fields", "array<variant>")
-        problem = (F.when(F.try_variant_get("e", "$", "map<string,variant>").isNull(),
+        problem = (F.when(F.try_variant_get("e", "$", "struct<>").isNull(),
                           "field is not an object")
                    .when(name.isNull() | (name == ""), "field without a name")
                    .when(~ftype.isin(*FIELD_TYPES), "unknown field type")
@@ -190,3 +190,21 @@ def _sort_fields(fields: list[Field]) -> None:
     fields.sort(key=lambda f: f.pos)
     for f in fields:
         _sort_fields(f.children)
+
+
+# Reference SQL (DuckDB) listing every declared field of every registry row.
+FLATTEN_SCHEMAS_SQL = """
+WITH RECURSIVE fields(destination, parent, depth, elem) AS (
+  SELECT destination, NULL::VARCHAR, 1, unnest(CAST(json(schema_json) AS JSON[]))
+  FROM destinations
+  UNION ALL
+  SELECT destination, coalesce(parent || '.', '') || (elem ->> 'name'), depth + 1,
+         unnest(CAST(json_extract(elem, '$.fields') AS JSON[]))
+  FROM fields
+  WHERE upper(elem ->> 'type') = 'RECORD' AND json_extract(elem, '$.fields') IS NOT NULL
+)
+SELECT destination, coalesce(parent || '.', '') || (elem ->> 'name') AS path,
+       upper(elem ->> 'type') AS type, upper(coalesce(elem ->> 'mode', 'NULLABLE')) AS mode,
+       depth::INTEGER AS depth
+FROM fields
+"""
