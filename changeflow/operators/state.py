@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from changeflow import config as C
 
 STATE_COLUMNS = ["destination", "key", "message_id", "publish_time", "data"]
+# The state keeps the winning change per entity, deletes included: a delete
+# must stay as a marker so that an older upsert arriving later cannot bring
+# the entity back.
+STORED_COLUMNS = STATE_COLUMNS + ["event"]
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -26,13 +30,18 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Apply changes to a current-state table: upserts replace, deletes remove.
+    """Apply changes to a stored state: the latest change per entity wins.
 
-    ``state`` has :data:`STATE_COLUMNS` (every row an upsert); ``changes``
-    has those columns plus ``event``.
+    ``state`` has :data:`STORED_COLUMNS`; ``changes`` has those columns too.
+    The result is the new stored state; :func:`current` gives the entities
+    that exist.
     """
-    merged = changes.select(*STATE_COLUMNS, "event")
+    merged = changes.select(*STORED_COLUMNS)
     if state is not None:
-        merged = state.select(*STATE_COLUMNS, F.lit(C.INTEGRATED).alias("event")).unionByName(merged)
-    return (winning_changes(merged).where(F.col("event") == F.lit(C.INTEGRATED))
-            .select(*STATE_COLUMNS))
+        merged = state.select(*STORED_COLUMNS).unionByName(merged)
+    return winning_changes(merged).select(*STORED_COLUMNS)
+
+
+def current(state: DataFrame) -> DataFrame:
+    """Entities whose latest change is an upsert, with that change's data."""
+    return state.where(F.col("event") == F.lit(C.INTEGRATED)).select(*STATE_COLUMNS)

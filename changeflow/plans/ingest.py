@@ -97,6 +97,10 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
                      on_sink: Callable[[str, str], None] | None = None) -> DataFrame:
     """Run the job on one batch and return its outcomes (read from the staged batch).
 
+    The outcomes are read lazily from the staging files; running the same
+    batch again replaces those files, so use the DataFrame returned by the
+    latest run.
+
     ``on_sink(batch_id, sink)`` is called after each sink's write, e.g. to
     report progress.
     """

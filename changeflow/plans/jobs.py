@@ -287,8 +287,11 @@ def publish_append_reconciliation(spark: SparkSession, tables_dir: str,
 
 def latest_change_per_key(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
     """Current state per destination and key after merging all accepted changes."""
+    root = storage.new_run_dir(spark, "state")
     v = _valid(spark, tables_dir, clock, checked=True).where(F.col("accepted"))
-    return ST.merge_changes(None, v)
+    # The stored state is written per destination; the view drops deleted entities.
+    ST.merge_changes(None, v).write.partitionBy("destination").parquet(f"{root}/state")
+    return ST.current(spark.read.parquet(f"{root}/state"))
 
 
 # ---------------------------------------------------------------- dead-letter history
