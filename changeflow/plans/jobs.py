@@ -41,8 +41,16 @@ def registry_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.read_registry(spark, storage.table_path(tables_dir, "destinations"))
 
 
+_REGISTRIES: dict[tuple, G.Registry] = {}
+
+
 def registry(spark: SparkSession, tables_dir: str) -> G.Registry:
-    return G.load_registry(registry_table(spark, tables_dir))
+    """The loaded registry, reused while the registry file stays the same."""
+    path = storage.table_path(tables_dir, "destinations")
+    key = (id(spark.sparkContext), path) + storage.file_version(spark, path)
+    if key not in _REGISTRIES:
+        _REGISTRIES[key] = G.load_registry(registry_table(spark, tables_dir))
+    return _REGISTRIES[key]
 
 
 def _processed(spark, tables_dir, clock=C.DEFAULT_CLOCK, checked=False):

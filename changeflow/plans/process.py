@@ -35,6 +35,9 @@ def process_messages(messages: DataFrame, clock: str = C.DEFAULT_CLOCK,
     reason.
     """
     df = V.tag_validity(messages).withColumnRenamed("reason", "reject_reason")
+    # Classify before stamping: the stamp never touches eventType, and reports
+    # on classification then need no element time.
+    df = E.classify_changes(df)
     df = df.withColumns({
         "jsonPayload": F.when(~F.col("valid"), F.make_valid_utf8(F.col("payload").cast("string"))),
         "errorMessage": F.when(~F.col("valid"), F.lit(C.INVALID_JSON_MESSAGE)),
@@ -44,7 +47,6 @@ def process_messages(messages: DataFrame, clock: str = C.DEFAULT_CLOCK,
             F.col("attributes"), C.ATTR_INGEST, times.utc_iso_millis(F.col(time_col))))
         .otherwise(F.col("attributes")),
     })
-    df = E.classify_changes(df)
     df = E.extract_data(df)
     df = E.build_envelopes(df, clock)
     df = E.serialize_envelopes(df)

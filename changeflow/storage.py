@@ -37,3 +37,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """The parquet file of one input table."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def file_version(spark: SparkSession, path: str) -> tuple:
+    """(size, modification time) of every file under a path, to tell versions apart."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
