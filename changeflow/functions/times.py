@@ -7,22 +7,55 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+_DAY_MICROS = 86_400_000_000
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """An instant as a TIMESTAMP_NTZ holding its UTC wall-clock time."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+def _utc_day_and_time(ts: Column) -> tuple[Column, Column]:
+    """Days since the epoch and microseconds into the UTC day, from epoch arithmetic.
 
+    Session time-zone rules (and their daylight-saving gaps) never enter.
+    """
+    micros = F.unix_micros(ts)
+    time_of_day = F.pmod(micros, F.lit(_DAY_MICROS))
+    day = ((micros - time_of_day) / F.lit(_DAY_MICROS)).cast("int")
+    return day, time_of_day
 
-def utc_iso_millis(ts: Column) -> Column:
-    """ISO-8601 UTC text truncated (not rounded) to milliseconds."""
-    return F.date_format(utc_wall_clock(ts), ISO_MILLIS)
+
+def _hms(time_of_day: Column) -> tuple[Column, Column, Column, Column]:
+    def part(unit: int, modulo: int) -> Column:
+        return F.pmod((time_of_day / F.lit(unit)).cast("long"), F.lit(modulo)).cast("int")
+    return part(3_600_000_000, 24), part(60_000_000, 60), part(1_000_000, 60), part(1_000, 1000)
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant."""
-    return utc_wall_clock(ts).cast("date")
+    return F.date_from_unix_date(_utc_day_and_time(ts)[0])
+
+
+def utc_iso_millis(ts: Column) -> Column:
+    """ISO-8601 UTC text truncated (not rounded) to milliseconds."""
+    day, tod = _utc_day_and_time(ts)
+    h, m, s, ms = _hms(tod)
+    return F.format_string("%sT%02d:%02d:%02d.%03dZ", F.date_from_unix_date(day).cast("string"),
+                           h, m, s, ms)
+
+
+def compact_utc_label(ts: Column) -> Column:
+    """An instant as ``yyyyMMdd'T'HHmmss'Z'`` in UTC, safe in folder names."""
+    day, tod = _utc_day_and_time(ts)
+    date = F.date_from_unix_date(day)
+    h, m, s, _ = _hms(tod)
+    return F.format_string("%04d%02d%02dT%02d%02d%02dZ", F.year(date), F.month(date),
+                           F.dayofmonth(date), h, m, s)
+
+
+def parse_compact_utc_label(label: Column) -> Column:
+    """The instant of a :func:`compact_utc_label` text."""
+    days = F.unix_date(F.to_date(F.substring(label, 1, 8), "yyyyMMdd")).cast("long")
+    seconds = (F.substring(label, 10, 2).cast("long") * 3600
+               + F.substring(label, 12, 2).cast("long") * 60
+               + F.substring(label, 14, 2).cast("long"))
+    return F.timestamp_micros(days * F.lit(_DAY_MICROS) + seconds * F.lit(1_000_000))
 
 
 def truncate_millis(ts: Column) -> Column:

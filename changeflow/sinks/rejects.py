@@ -19,20 +19,15 @@ from changeflow.sinks.files import BATCH, write_batch
 # so it is addressed by class name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 WINDOW = "window"
-_LABEL = "yyyyMMdd'T'HHmmss'Z'"
 
 
 def window_label(start: Column, end: Column) -> Column:
     """Folder label of a window, e.g. ``20250303T111300Z_20250303T111400Z``."""
-    return F.concat(F.date_format(times.utc_wall_clock(start), _LABEL), F.lit("_"),
-                    F.date_format(times.utc_wall_clock(end), _LABEL))
+    return F.concat(times.compact_utc_label(start), F.lit("_"), times.compact_utc_label(end))
 
 
 def _label_instant(text: Column) -> Column:
-    # The label is UTC wall-clock time; convert it to the session zone
-    # before reading it as an instant.
-    wall = F.to_timestamp_ntz(text, F.lit(_LABEL))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    return times.parse_compact_utc_label(text)
 
 
 def write_reject_files(windowed_rejects: DataFrame, path: str, batch_id: str,
