@@ -33,7 +33,7 @@ from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
-from changeflow.sinks.files import BATCH, write_batch
+from changeflow.sinks.files import BATCH, run_concurrently, write_batch
 from changeflow.sources.registry import Registry
 
 ROUTE = "route"
@@ -111,23 +111,31 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
     notify = on_sink or (lambda b, s: None)
     notify(batch_id, "staged")
 
-    rejects = RP.windowed(staged.where(F.col("outcome") == F.lit(C.OUTCOME_REJECTED)),
-                          window_minutes)
-    RJ.write_reject_files(rejects, targets.rejects, batch_id)
-    notify(batch_id, "rejects")
-
-    PB.publish_envelopes(staged.where(F.col("valid") & F.col("serialized")), targets.output, batch_id)
-    notify(batch_id, "published")
-
-    accepted = staged.where(F.col("outcome") == F.lit(C.OUTCOME_APPENDED))
-    present = [r[ROUTE] for r in staged.where(F.col(ROUTE).isNotNull())
-               .select(ROUTE).distinct().collect()]
-    TB.write_routed_tables(_rooted(accepted), registry, targets.warehouse, batch_id,
-                           sorted(d for d in present if d in registry.locations))
-    notify(batch_id, "appended")
-
-    DL.write_dead_letters(dead_letters_of(staged), targets.dead_letters, batch_id)
-    notify(batch_id, "dead_letters")
+    def rejects() -> None:
+        rows = RP.windowed(staged.where(F.col("outcome") == F.lit(C.OUTCOME_REJECTED)),
+                           window_minutes)
+        RJ.write_reject_files(rows, targets.rejects, batch_id)
+        notify(batch_id, "rejects")
+
+    def publish() -> None:
+        PB.publish_envelopes(staged.where(F.col("valid") & F.col("serialized")), targets.output,
+                             batch_id)
+        notify(batch_id, "published")
+
+    def tables() -> None:
+        accepted = staged.where(F.col("outcome") == F.lit(C.OUTCOME_APPENDED))
+        present = [r[ROUTE] for r in staged.where(F.col(ROUTE).isNotNull())
+                   .select(ROUTE).distinct().collect()]
+        TB.write_routed_tables(_rooted(accepted), registry, targets.warehouse, batch_id,
+                               sorted(d for d in present if d in registry.locations))
+        notify(batch_id, "appended")
+
+    def dead_letters() -> None:
+        DL.write_dead_letters(dead_letters_of(staged), targets.dead_letters, batch_id)
+        notify(batch_id, "dead_letters")
+
+    # The sinks only read the staged batch, so they run side by side.
+    run_concurrently([rejects, publish, tables, dead_letters])
 
     published = staged.where(F.col("valid"))
     write_batch(RP.stage_counts(staged).withColumn(BATCH, F.lit(batch_id)),

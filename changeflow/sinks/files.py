@@ -8,11 +8,27 @@ commit protocol keeps readers from seeing a half-written batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
+
 from pyspark.sql import DataFrame
 
 BATCH = "batch"
 
 
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> list[object]:
+    """Run independent writes as concurrent Spark jobs; re-raise the first failure.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes share the cluster instead of queueing behind each other.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def write_batch(df: DataFrame, path: str, fmt: str, partition_cols: list[str]) -> None:
     """Write ``df`` under ``path``, replacing only the partitions present in it."""
     (df.write.format(fmt).mode("overwrite")

@@ -41,11 +41,15 @@ def write_reject_files(windowed_rejects: DataFrame, path: str, batch_id: str,
     if not path:
         raise ValueError("a reject path is required")
     df = windowed_rejects.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
+    # An explicit partition count: adaptive execution would otherwise merge
+    # the small reject shuffle into a few tasks that create every window's
+    # file one after another.
+    tasks = df.sparkSession.sparkContext.defaultParallelism * 2
     if files_per_window > 1:
         salt = F.pmod(F.xxhash64(*REJECT_FIELDS), F.lit(files_per_window))
-        df = df.repartition(WINDOW, salt)
+        df = df.repartition(tasks, WINDOW, salt)
     else:
-        df = df.repartition(WINDOW)
+        df = df.repartition(tasks, WINDOW)
     write_batch(df.select(*REJECT_FIELDS, WINDOW, F.lit(batch_id).alias(BATCH)), path, AVRO,
                 [WINDOW, BATCH])
 
@@ -69,7 +73,8 @@ def compact_reject_files(spark: SparkSession, source: str, target: str) -> None:
     """
     df = read_reject_files(spark, source)
     merged = df.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
-    (merged.repartition(WINDOW).select(*REJECT_FIELDS, WINDOW)
+    tasks = spark.sparkContext.defaultParallelism * 2
+    (merged.repartition(tasks, WINDOW).select(*REJECT_FIELDS, WINDOW)
      .write.format(AVRO).mode("overwrite").partitionBy(WINDOW).save(target))
 
 

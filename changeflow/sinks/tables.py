@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions import schema_check as S
 from changeflow.operators import rows as R
-from changeflow.sinks.files import BATCH, write_batch
+from changeflow.sinks.files import BATCH, run_concurrently, write_batch
 from changeflow.sources.registry import Registry
 
 
@@ -40,14 +40,14 @@ def write_routed_tables(accepted: DataFrame, registry: Registry, warehouse: str,
         present = (accepted.where(F.col("destination").isin(*names)).select("destination")
                    .distinct().collect()) if names else []
         destinations = sorted(r["destination"] for r in present)
-    written = {}
-    for d in destinations:
-        if d not in registry.locations:
-            continue
-        folder = table_folder(warehouse, registry.locations[d])
+    written = {d: table_folder(warehouse, registry.locations[d])
+               for d in destinations if d in registry.locations}
+
+    def write(d: str) -> None:
         rows = R.typed_rows(accepted.where(F.col("destination") == F.lit(d)), registry, d)
-        write_batch(rows.withColumn(BATCH, F.lit(batch_id)), folder, "parquet", [BATCH])
-        written[d] = folder
+        write_batch(rows.withColumn(BATCH, F.lit(batch_id)), written[d], "parquet", [BATCH])
+
+    run_concurrently([lambda d=d: write(d) for d in written])
     return written
 
 

@@ -91,3 +91,18 @@ def test_data_member_kinds(spark):
 def test_one_clock_for_both_stamps(spark):
     got = processed(spark, [(1, "{}", {"eventType": "MUTATION"}, PUBLISHED)])[1]
     assert got["publishTime"] == CLOCK and got["timestamp"] == 1706745600000
+
+
+def test_stamps_do_not_depend_on_the_session_zone(spark):
+    rows = [(1, "{}", {}, utc(2025, 3, 9, 2, 10, 27, 480123)), (2, "{}", {}, utc(2025, 11, 2, 8, 30))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        stamps = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            stamps.append(sorted((r["message_id"], r["attributes"]["ingestPubsub"])
+                                 for r in process_messages(messages(spark, rows)).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert stamps[0] == stamps[1] == stamps[2] == [
+        (1, "2025-03-09T02:10:27.480Z"), (2, "2025-11-02T08:30:00.000Z")]
