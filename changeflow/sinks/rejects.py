@@ -69,13 +69,14 @@ def compact_reject_files(spark: SparkSession, source: str, target: str) -> None:
 
     The compacted copy is written to ``target`` in one job, so readers of the
     target see every window whole or not at all; the source files are left
-    as they are.  Compacting again gives the same files' contents.
+    as they are.  Compacting again replaces each window's file with an equal one.
     """
     df = read_reject_files(spark, source)
     merged = df.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
     tasks = spark.sparkContext.defaultParallelism * 2
-    (merged.repartition(tasks, WINDOW).select(*REJECT_FIELDS, WINDOW)
-     .write.format(AVRO).mode("overwrite").partitionBy(WINDOW).save(target))
+    # Only the window folders being compacted are replaced in the target.
+    write_batch(merged.repartition(tasks, WINDOW).select(*REJECT_FIELDS, WINDOW), target, AVRO,
+                [WINDOW])
 
 
 def read_compacted_rejects(spark: SparkSession, path: str) -> DataFrame:
