@@ -55,6 +55,20 @@ def _wrapped_object_ok(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
 
 
+def _strict_from_array(text: Column, arr: Column) -> Column:
+    """Exactly one value, given the text parsed inside ``[ ]``.
+
+    When the array parsed to one element and the text holds no ``]`` at all,
+    the array can only have closed at the appended bracket, so the text is
+    one value and the object wrapper need not be parsed.  Otherwise the
+    object wrapper decides (a top-level ``]`` breaks it).
+    """
+    one = F.try_variant_get(arr, "$[1]", "variant").isNull()
+    return (F.when(arr.isNull() | ~one, F.lit(False))
+            .when(F.instr(text, "]") == 0, F.lit(True))
+            .otherwise(_wrapped_object_ok(text)))
+
+
 def validity(payload: Column) -> dict[str, Column]:
     """Columns describing a body's validity.
 
@@ -68,8 +82,7 @@ def validity(payload: Column) -> dict[str, Column]:
     text = strip_bom(raw)
     blank = is_blank(text)
     arr = wrapped_array(text)
-    # The object wrapper is only evaluated when the array wrapper parsed.
-    strict = F.when(arr.isNotNull(), _wrapped_object_ok(text)).otherwise(F.lit(False))
+    strict = _strict_from_array(text, arr)
     valid = F.when(raw.isNull(), F.lit(True)) \
         .when(~utf8_ok, F.lit(False)) \
         .when(blank, F.lit(True)) \
@@ -89,8 +102,7 @@ def is_strict_object(text: Column) -> Column:
     arr = wrapped_array(text)
     return F.coalesce(
         F.is_valid_utf8(text)
-        & arr.isNotNull()
-        & _wrapped_object_ok(text)
+        & _strict_from_array(text, arr)
         & F.try_variant_get(arr, "$[0]", "struct<>").isNotNull(),
         F.lit(False),
     )
