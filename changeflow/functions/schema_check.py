@@ -32,7 +32,6 @@ from changeflow import config as C
 from changeflow.functions.strict_json import json_path
 from changeflow.sources.registry import Field
 
-_INT_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 _INTEGER_TEXT = "^[+-]?[0-9]+$"
 _DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATETIME = (
@@ -95,22 +94,25 @@ def parse_timestamp_text(text: Column) -> Column:
 
 
 def _fits_leaf(v: Ref, ftype: str) -> str:
-    kind = f"schema_of_variant({v.get('variant')})"
+    # One evaluation of the value's kind per leaf: a simple CASE on its first
+    # letters (BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, OBJECT, ...).
+    kind = f"substr(schema_of_variant({v.get('variant')}), 1, 3)"
     text = v.get("string")
-    is_text = f"({kind} = 'STRING')"
     if ftype == "INTEGER":
-        return (f"({kind} IN {_INT_KINDS} OR ({is_text} AND {text} RLIKE {lit(_INTEGER_TEXT)} "
-                f"AND try_cast({text} AS BIGINT) IS NOT NULL))")
+        return (f"CASE {kind} WHEN 'BIG' THEN true WHEN 'STR' THEN "
+                f"({text} RLIKE {lit(_INTEGER_TEXT)} AND try_cast({text} AS BIGINT) IS NOT NULL) "
+                f"ELSE false END")
     if ftype == "FLOAT":
-        return (f"({kind} IN {_INT_KINDS} OR {kind} IN ('DOUBLE', 'FLOAT') "
-                f"OR startswith({kind}, 'DECIMAL') OR ({is_text} AND {text} RLIKE {lit(_DECIMAL_TEXT)}))")
+        return (f"CASE {kind} WHEN 'BIG' THEN true WHEN 'DEC' THEN true WHEN 'DOU' THEN true "
+                f"WHEN 'FLO' THEN true WHEN 'STR' THEN {text} RLIKE {lit(_DECIMAL_TEXT)} "
+                f"ELSE false END")
     if ftype == "BOOLEAN":
-        return f"({kind} = 'BOOLEAN')"
+        return f"({kind} = 'BOO')"
     if ftype == "STRING":
-        return is_text
+        return f"({kind} = 'STR')"
     if ftype == "TIMESTAMP":
-        return (f"({is_text} AND {text} RLIKE {lit(_ISO_DATETIME)} "
-                f"AND {timestamp_sql(text)} IS NOT NULL)")
+        return (f"CASE {kind} WHEN 'STR' THEN ({text} RLIKE {lit(_ISO_DATETIME)} "
+                f"AND {timestamp_sql(text)} IS NOT NULL) ELSE false END")
     raise ValueError(f"unsupported field type {ftype}")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions import times
+from changeflow.functions.binding import bind
 from changeflow.schemas import BROKER_RECORD_SCHEMA, LANDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
@@ -94,10 +95,12 @@ def broker_records_to_messages(records: DataFrame) -> DataFrame:
 
     ``topic``, ``partition`` and ``offset`` identify each record; its key is not used.
     """
-    return records.select(
+    # The map is read by many later columns; bind it so it is built once.
+    mapped = bind(records, {"attributes": headers_to_attributes(F.col("headers"))})
+    return mapped.select(
         "topic", "partition", "offset",
         F.col("value").alias("payload"),
-        headers_to_attributes(F.col("headers")).alias("attributes"),
+        "attributes",
         F.col("timestamp").alias("publish_time"))
 
 
