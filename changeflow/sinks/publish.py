@@ -19,6 +19,18 @@ def publish_envelopes(envelopes: DataFrame, target: str, batch_id: str) -> None:
     write_batch(envelopes.select("value").withColumn(BATCH, F.lit(batch_id)), target, "text", [BATCH])
 
 
+def publish_to_kafka(envelopes: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish every envelope's ``value`` to a Kafka topic (at least once).
+
+    Needs Spark's Kafka connector on the classpath.  A broker cannot replace
+    records, so a replayed batch publishes again; consumers key on the
+    envelope to drop repeats.
+    """
+    (envelopes.select("value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
+
+
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """The published records, one ``value`` per record."""
     return spark.read.text(target).select("value")

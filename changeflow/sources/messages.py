@@ -71,6 +71,33 @@ def read_broker_records(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(BROKER_RECORD_SCHEMA).parquet(path))
 
 
+def stream_broker_records(spark: SparkSession, folder: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Broker records landed as parquet files, as a stream with the broker record schema."""
+    reader = spark.readStream.schema(BROKER_RECORD_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def kafka_broker_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
+                        starting_offsets: str = "earliest") -> DataFrame:
+    """Records of a Kafka topic as a stream, with the broker record columns.
+
+    Needs Spark's Kafka connector on the classpath.  ``starting_offsets``
+    "latest" reads only records published after the query starts, as a
+    topic reader does; the query's checkpoint keeps the position across
+    restarts.
+    """
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topics)
+            .option("startingOffsets", starting_offsets)
+            .option("includeHeaders", "true")
+            .load()
+            .select(*[f.name for f in BROKER_RECORD_SCHEMA.fields]))
+
+
 def headers_to_attributes(headers: Column) -> Column:
     """Headers as an attribute map.
 

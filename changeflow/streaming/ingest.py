@@ -36,7 +36,8 @@ def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Regi
                         clock: str = C.DEFAULT_CLOCK,
                         window_minutes: int = C.DEFAULT_WINDOW_MINUTES,
                         available_now: bool = True, processing_time: str | None = None,
-                        on_sink: Callable[[str, str], None] | None = None) -> StreamingQuery:
+                        on_sink: Callable[[str, str], None] | None = None,
+                        id_cols: list[str] | None = None) -> StreamingQuery:
     """Start the ingestion stream over a streaming DataFrame of messages.
 
     ``run_name`` scopes batch ids to this checkpoint: a new checkpoint must
@@ -47,7 +48,7 @@ def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Regi
     def process(batch: DataFrame, epoch_id: int) -> None:
         bid = batch_id_of(run_name, epoch_id)
         IG.run_ingest_batch(batch.sparkSession, batch, registry, targets, bid, clock,
-                            window_minutes, on_sink=on_sink)
+                            window_minutes, id_cols=id_cols, on_sink=on_sink)
         publish_running_totals(batch.sparkSession, targets, bid)
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
