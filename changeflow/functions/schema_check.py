@@ -130,19 +130,49 @@ class Checks:
         self.missing += other.missing
 
 
-def object_checks(obj: Ref, fields: list[Field], prefix: str) -> Checks:
-    """Checks of an object value against its declared fields."""
+# Members of an envelope built by the job and the kinds their values always
+# have: ``None`` means the member may hold anything and is checked per row.
+ENVELOPE_SHAPE = {
+    "topic": ("STRING", None), "key": ("STRING", None), "event": ("STRING", None),
+    "publishTime": ("TIMESTAMP", None), "timestamp": ("INTEGER", None),
+    "content": ("RECORD", {
+        "metadata": ("RECORD", {n: ("STRING", None) for n in (
+            "key", "processDate", "ingestPubsub", "processId", "status")}),
+        "data": (None, None),
+    }),
+}
+# Declared types a value of a known kind always fits.
+_FITS_KIND = {"STRING": {"STRING"}, "TIMESTAMP": {"TIMESTAMP", "STRING"},
+              "INTEGER": {"INTEGER", "FLOAT"}, "RECORD": {"RECORD"}}
+
+
+def object_checks(obj: Ref, fields: list[Field], prefix: str, shape: dict | None = None) -> Checks:
+    """Checks of an object value against its declared fields.
+
+    ``shape`` describes an object whose members and their kinds are known in
+    advance (the job's own envelope); checks that can never fail for it are
+    left out, and only the rest run per row.
+    """
     out = Checks()
-    as_map = obj.get("map<string,variant>")
-    names = ", ".join(lit(f.name) for f in fields)
-    declared = f"array({names})" if fields else "CAST(array() AS ARRAY<STRING>)"
-    extra = f"array_except(map_keys({as_map}), {declared})"
-    out.unknown.append((f"({_is_obj(obj)} AND size({extra}) > 0)",
-                        f"concat({lit(prefix)}, element_at({extra}, 1))"))
+    if shape is None or not set(shape) <= {f.name for f in fields}:
+        as_map = obj.get("map<string,variant>")
+        names = ", ".join(lit(f.name) for f in fields)
+        declared = f"array({names})" if fields else "CAST(array() AS ARRAY<STRING>)"
+        extra = f"array_except(map_keys({as_map}), {declared})"
+        out.unknown.append((f"({_is_obj(obj)} AND size({extra}) > 0)",
+                            f"concat({lit(prefix)}, element_at({extra}, 1))"))
     for f in fields:
         v = obj.child(f.name)
         if f.mode == "REQUIRED":
             out.missing.append((f"({_is_obj(obj)} AND NOT {_present(v)})", lit(f.path)))
+        kind, child_shape = shape.get(f.name, (None, None)) if shape is not None else (None, None)
+        if kind is not None and f.mode != "REPEATED" and f.type in _FITS_KIND[kind]:
+            if f.type == "RECORD":
+                out.extend(object_checks(v, f.children, f.path + ".", child_shape))
+            continue
+        if shape is not None and f.name not in shape:
+            # The envelope never carries this member: only its presence matters.
+            continue
         if f.mode == "REPEATED":
             items = v.get("array<variant>")
             out.mismatch.append((f"({_present(v)} AND {items} IS NULL)", lit(f.path)))
@@ -176,9 +206,9 @@ def _result(reason: str, location: str) -> str:
     return f"named_struct('reason', {reason}, 'location', CAST({location} AS STRING))"
 
 
-def check_sql(root: str, fields: list[Field]) -> str:
+def check_sql(root: str, fields: list[Field], shape: dict | None = None) -> str:
     """SQL for ``struct(reason, location)`` of a row; reason is null when it fits."""
-    checks = object_checks(Ref(root), fields, "")
+    checks = object_checks(Ref(root), fields, "", shape)
     branches = [(c, C.UNKNOWN_FIELD, l) for c, l in checks.unknown] \
         + [(c, C.TYPE_MISMATCH, l) for c, l in checks.mismatch] \
         + [(c, C.MISSING_REQUIRED, l) for c, l in checks.missing]
@@ -188,7 +218,7 @@ def check_sql(root: str, fields: list[Field]) -> str:
 
 
 def registry_check_sql(schemas: list[tuple[list[str], list[Field]]], destination: str,
-                       root: str) -> str:
+                       root: str, shape: dict | None = None) -> str:
     """SQL checking a row against the schema of its destination.
 
     ``schemas`` pairs each distinct schema with the destinations using it;
@@ -198,7 +228,8 @@ def registry_check_sql(schemas: list[tuple[list[str], list[Field]]], destination
     if not schemas:
         return unknown
     whens = " ".join(
-        f"WHEN {destination} IN ({', '.join(lit(d) for d in dests)}) THEN {check_sql(root, fields)}"
+        f"WHEN {destination} IN ({', '.join(lit(d) for d in dests)}) "
+        f"THEN {check_sql(root, fields, shape)}"
         for dests, fields in schemas)
     return f"CASE {whens} ELSE {unknown} END"
 

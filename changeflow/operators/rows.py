@@ -65,14 +65,16 @@ def envelope_root() -> Column:
 
 
 def check_expression(registry: Registry, destination: str = "destination",
-                     root: str = ROOT) -> Column:
+                     root: str = ROOT, own_envelope: bool = False) -> Column:
     """``struct(reason, location)`` of a row against its destination's schema.
 
     ``destination`` and ``root`` name the columns holding the destination
-    text and the row as VARIANT.
+    text and the row as VARIANT.  With ``own_envelope`` the row is known to be
+    an envelope this job built, so checks it always passes are left out.
     """
     schemas = [(dests, registry.schemas[key]) for key, dests in registry.destinations.items()]
-    return F.expr(S.registry_check_sql(schemas, S.ident(destination), S.ident(root)))
+    shape = S.ENVELOPE_SHAPE if own_envelope else None
+    return F.expr(S.registry_check_sql(schemas, S.ident(destination), S.ident(root), shape))
 
 
 def registered(registry: Registry, destination: Column) -> Column:
@@ -87,9 +89,10 @@ def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None
     ``root`` is the row as VARIANT; by default the envelope built from the
     envelope columns of :mod:`changeflow.operators.envelope`.
     """
+    own = root is None
     root = envelope_root() if root is None else root
     routed = bind(routed, {ROOT: root})
-    checked = bind(routed, {"_check": check_expression(registry)})
+    checked = bind(routed, {"_check": check_expression(registry, own_envelope=own)})
     return (checked
             .withColumns({
                 "registered": registered(registry, F.col("destination")),
