@@ -17,16 +17,41 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a small scan over all cores.
 
-    Parsing and checking cost far more than reading, so a small input held
-    in a few row groups would otherwise run on a few cores.  Large inputs
-    already scan into many splits and are left as they are (no shuffle).
+    Parsing and checking cost far more than reading, and a small file held in
+    one or a few row groups scans as one or a few busy tasks (other splits
+    come out empty).  Inputs smaller than one split per core are therefore
+    repartitioned; large inputs already scan into many busy splits and are
+    left as they are, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128MB"))
+    files = df.inputFiles()
+    if files:
+        small = _total_size(spark, files) < cores * split
+    else:
+        small = df.rdd.getNumPartitions() < cores
+    return df.repartition(cores) if small else df
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = text.strip().lower().rstrip("b") or "0"
+    if t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
+def _total_size(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
 
 
 def read_subscription(spark: SparkSession, path: str, landed: bool = True) -> DataFrame:
