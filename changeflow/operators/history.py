@@ -87,7 +87,7 @@ def recheck_dead_letters(error_records: DataFrame, registry: Registry) -> DataFr
         F.when(F.col("converted"), F.col("_check.location")).alias("location"))
 
 
-# Reference SQL (DuckDB) for the daily dead-letter volume.
+# The daily dead-letter volume stated in SQL for DuckDB, as a check of the job.
 HISTORY_BY_DAY_SQL = """
 SELECT error_table, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS rows,
        count(*) FILTER (WHERE stacktrace IS NULL) AS refused_inserts,

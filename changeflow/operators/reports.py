@@ -166,8 +166,8 @@ def publish_append_reconciliation(checked: DataFrame) -> DataFrame:
         _count_if(~F.col("accepted")).alias("dead_lettered"))
 
 
-# Reference SQL (DuckDB, over the tables as views) for the reports that do not
-# depend on strict JSON validation; the tests compare the Spark jobs with it.
+# The reports that do not depend on strict JSON validation, stated in SQL for
+# DuckDB over the tables as views; the tests compare the Spark jobs with it.
 
 ATTRIBUTE_PROFILE_SQL = """
 SELECT e.key AS name, count(*) AS messages, count(DISTINCT e.value) AS distinct_values

@@ -171,7 +171,7 @@ def broker_header_audit(records: DataFrame) -> DataFrame:
                               F.lit(False))).alias("bad_utf8"))
 
 
-# Reference SQL (DuckDB) for the readers and the header audit.
+# The readers and the header audit stated in SQL for DuckDB, as checks of the jobs.
 
 READ_SUBSCRIPTION_SQL = """
 SELECT message_id, payload, attributes, publish_time FROM messages

@@ -192,7 +192,7 @@ def _sort_fields(fields: list[Field]) -> None:
         _sort_fields(f.children)
 
 
-# Reference SQL (DuckDB) listing every declared field of every registry row.
+# Every declared field of every registry row, stated in SQL for DuckDB as a check.
 FLATTEN_SCHEMAS_SQL = """
 WITH RECURSIVE fields(destination, parent, depth, elem) AS (
   SELECT destination, NULL::VARCHAR, 1, unnest(CAST(json(schema_json) AS JSON[]))

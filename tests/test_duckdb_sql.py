@@ -1,4 +1,4 @@
-"""The jobs that have reference SQL agree with it on the given tables."""
+"""The jobs stated in SQL for DuckDB agree with it on the given tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_duckdb_sql(spark, data_root, folder, name):
     job, sql = PAIRS[name]
     tables = os.path.join(data_root, folder)
     got = sorted((tuple(norm(v) for v in r) for r in job(spark, tables).collect()), key=repr)

@@ -1,4 +1,4 @@
-"""Strict JSON validation against a reference classifier written in Python."""
+"""Strict JSON validation against a strict classifier written in Python."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ def test_edge_cases(spark):
         assert g == classify(raw), body
 
 
-def test_reference_message_shapes(spark):
+def test_change_message_shapes(spark):
     # Made-up person record in the shape of a change message body.
     body = ('{"data":{"personalNumber":42,"firstName":"Sam","lastName":"Doe",'
             '"email":"sam@example.com","creationDate":"2023-12-01T08:00:00.000Z"},'
@@ -127,7 +127,7 @@ def mutations(rng: random.Random, n: int) -> list[bytes]:
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_agrees_with_reference_classifier(spark, seed):
+def test_agrees_with_python_classifier(spark, seed):
     bodies = mutations(random.Random(seed), 1500) + [s.encode() for s in SEEDS]
     got = run(spark, bodies)
     bad = [(b, g, classify(b)) for b, g in zip(bodies, got) if g != classify(b)]
