@@ -39,6 +39,26 @@ def conversion_failures(unconverted: DataFrame) -> DataFrame:
     })
 
 
+def failures_of(checked: DataFrame) -> DataFrame:
+    """Both failure kinds of converted and checked envelopes, in one pass.
+
+    ``checked`` has the conversion columns (``converted`` and its ``reason``)
+    and the check columns (``accepted``, ``check_reason``, ``location``).  An
+    envelope that did not convert is a conversion failure; one that converted
+    and was refused is an insert failure; no envelope is both.
+    """
+    kind = F.when(~F.col("converted"), F.lit("conversion")) \
+        .when(~F.col("accepted"), F.lit("insert"))
+    insert_error = F.to_json(F.struct(F.col("check_reason").alias("reason"), F.col("location")),
+                             {"ignoreNullFields": "false"})
+    return checked.withColumn("kind", kind).where(F.col("kind").isNotNull()).withColumns({
+        "payload": F.col("value"),
+        "error_message": F.when(F.col("kind") == "conversion", F.col("reason"))
+        .otherwise(insert_error),
+        "stacktrace": F.when(F.col("kind") == "conversion", F.col("reason")),
+    })
+
+
 def union_failures(conversions: DataFrame, inserts: DataFrame, columns: list[str]) -> DataFrame:
     """Both failure kinds in one collection, duplicates kept."""
     return (conversions.withColumn("kind", F.lit("conversion")).select(*columns)

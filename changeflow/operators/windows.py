@@ -53,9 +53,16 @@ def max_received_before(rows: DataFrame, order_col: str = "received_at",
 
 
 def late_rejects_by_window(processed: DataFrame, minutes: int, delay_minutes: int = 0,
-                           order_col: str = "received_at") -> DataFrame:
-    """Per reject window: rejects, and those whose window ended by their horizon."""
-    horizon = max_received_before(processed.select(order_col, "publish_time"), order_col)
+                           order_col: str = "received_at",
+                           arrivals: DataFrame | None = None) -> DataFrame:
+    """Per reject window: rejects, and those whose window ended by their horizon.
+
+    ``arrivals`` (all messages with their arrival and publish times) defaults
+    to ``processed``; passing the unparsed messages spares the horizon scan
+    the body validation.
+    """
+    source = processed if arrivals is None else arrivals
+    horizon = max_received_before(source.select(order_col, "publish_time"), order_col)
     rejects = windowed(processed.where(~F.col("valid")), minutes).select(
         order_col, "window_start", "window_end")
     delay = F.make_interval(mins=F.lit(int(delay_minutes)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from changeflow import config as C
 from changeflow import storage
+from changeflow.functions import attributes as A
 from changeflow.operators import failures as FL
 from changeflow.operators import reports as RP
 from changeflow.operators import rows as R
@@ -163,7 +164,9 @@ def missing_key_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages delivered more than once, per destination."""
-    return RP.redelivery_report(_processed(spark, tables_dir))
+    # Only the attributes are needed: no body is parsed.
+    msgs = messages_table(spark, tables_dir)
+    return RP.redelivery_report(msgs.withColumn("destination", A.destination(F.col("attributes"))))
 
 
 def hot_keys_by_destination(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -201,7 +204,8 @@ def reject_counts_by_window(spark: SparkSession, tables_dir: str,
 def late_rejects_by_window(spark: SparkSession, tables_dir: str,
                            minutes: int = C.DEFAULT_WINDOW_MINUTES, delay_minutes: int = 0) -> DataFrame:
     """Rejects per window and those arriving after event time passed the window's end."""
-    return W.late_rejects_by_window(_processed(spark, tables_dir), minutes, delay_minutes)
+    msgs = messages_table(spark, tables_dir)
+    return W.late_rejects_by_window(process_messages(msgs), minutes, delay_minutes, arrivals=msgs)
 
 
 # ---------------------------------------------------------------- rows and failures
@@ -250,12 +254,11 @@ def wrap_insert_errors(spark: SparkSession, tables_dir: str, clock: str = C.DEFA
 
 
 def _failures(spark, tables_dir, clock):
-    cols = ["message_id", "publish_time", "kind", "destination", "payload", "error_message",
-            "stacktrace"]
-    routed = _valid(spark, tables_dir, clock).select("message_id", "publish_time", "destination",
-                                                     "value")
-    conversions = FL.conversion_failures(R.json_to_rows(routed).where(~F.col("converted")))
-    return FL.union_failures(conversions, _refused(spark, tables_dir, clock), cols)
+    # One pass: each envelope is converted from its text and checked, and is
+    # at most one kind of failure.
+    checked = R.json_to_rows(_valid(spark, tables_dir, clock, checked=True))
+    return FL.failures_of(checked).select(
+        "message_id", "publish_time", "kind", "destination", "payload", "error_message", "stacktrace")
 
 
 def union_failures(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
