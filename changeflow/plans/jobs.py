@@ -433,10 +433,9 @@ def append_dead_letters_to_history(spark: SparkSession, tables_dir: str,
     """Append a run's dead-letter rows to the existing error tables; rows before, added, after."""
     root = storage.new_run_dir(spark, "history")
     store = f"{root}/dead_letters"
-    DL.import_dead_letter_history(_error_records(spark, tables_dir), store)
-    before = DL.read_dead_letters(spark, store).groupBy("error_table").agg(
-        F.count(F.lit(1)).alias("rows_before")).cache()
-    before.count()
+    history = _error_records(spark, tables_dir)
+    DL.import_dead_letter_history(history, store)
+    before = history.groupBy("error_table").agg(F.count(F.lit(1)).alias("rows_before"))
     added = FL.build_dead_letters(_failures(spark, tables_dir, clock))
     DL.write_dead_letters(added, store, "run")
     after = DL.read_dead_letters(spark, store).groupBy("error_table").agg(

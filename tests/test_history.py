@@ -69,3 +69,11 @@ def test_late_rejects_end_to_end(spark, small):
     got = {r["window_start"]: (r["rejects"], r["late"])
            for r in jobs.late_rejects_by_window(spark, small).collect()}
     assert got == {w: (n, late[w]) for w, n in want.items()}
+
+
+def test_append_to_history_keeps_earlier_rows(spark, odd):
+    got = jobs.append_dead_letters_to_history(spark, odd).collect()
+    before = Counter(r["error_table"] for r in jobs._error_records(spark, odd).collect())
+    added = Counter(r["error_table"] for r in jobs.build_dead_letters(spark, odd).collect())
+    assert {r["error_table"]: (r["rows_before"], r["rows_added"], r["rows_after"]) for r in got} == {
+        t: (before[t], added[t], before[t] + added[t]) for t in set(before) | set(added)}
