@@ -23,6 +23,9 @@ def write_dead_letters(dead_letters: DataFrame, store: str, batch_id: str) -> No
     """Append a batch's dead-letter rows to their error tables."""
     rows = dead_letters.select(ERROR_TABLE, *[
         F.col(f.name).cast(f.dataType).alias(f.name) for f in DEAD_LETTER_SCHEMA.fields])
+    # Group rows by error table so each table gets few files, letting adaptive
+    # execution split a table that holds a large share of the rows.
+    rows = rows.hint("rebalance", ERROR_TABLE)
     write_batch(rows.withColumn(BATCH, F.lit(batch_id)), store, "parquet", [ERROR_TABLE, BATCH])
 
 
