@@ -18,12 +18,14 @@ backfills and each micro-batch of the stream.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import config as C
+from changeflow import storage
 from changeflow.operators import failures as FL
 from changeflow.operators import reports as RP
 from changeflow.operators import rows as R
@@ -69,6 +71,25 @@ class IngestTargets:
             raise ValueError("a reject path is required")
 
 
+def batch_clock(spark: SparkSession, targets: IngestTargets, batch_id: str) -> str:
+    """The processing clock of a batch: recorded on first use, reused on replay.
+
+    A replayed batch thus renders the same envelopes, stamps included.
+    """
+    path = f"{targets.metrics}/clocks"
+    recorded = []
+    if storage.path_exists(spark, path):
+        recorded = (spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id))
+                    .select("clock").collect())
+    if recorded:
+        return recorded[0]["clock"]
+    now = datetime.now(timezone.utc)
+    clock = now.strftime("%Y-%m-%dT%H:%M:%S.") + "%03dZ" % (now.microsecond // 1000)
+    write_batch(spark.createDataFrame([(clock, batch_id)], f"clock string, {BATCH} string"),
+                path, "parquet", [BATCH])
+    return clock
+
+
 def stage_batch(spark: SparkSession, processed: DataFrame, staging: str, batch_id: str,
                 id_cols: list[str]) -> DataFrame:
     """Write a processed batch to the staging table and read it back."""

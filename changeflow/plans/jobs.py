@@ -382,7 +382,7 @@ def write_routed_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEF
     counts = None
     for d in reg.registered():
         t = TB.read_table(spark, reg, targets.warehouse, d) \
-            if _exists(spark, TB.table_folder(targets.warehouse, reg.locations[d])) else None
+            if storage.path_exists(spark, TB.table_folder(targets.warehouse, reg.locations[d])) else None
         part = (t.agg(F.count(F.lit(1)).alias("appended"),
                       F.count_if(F.col("event") == C.INTEGRATED).alias("integrated"),
                       F.count_if(F.col("event") == C.DELETED).alias("deleted"))
@@ -393,12 +393,6 @@ def write_routed_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEF
     return counts
 
 
-def _exists(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_dead_letter_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
     """Append dead-letter rows to their error tables and count them back."""
     _, targets, _ = _staged_run(spark, tables_dir, "dead-letters", clock)

@@ -50,3 +50,10 @@ def file_version(spark: SparkSession, path: str) -> tuple:
         st = files.next()
         out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return tuple(sorted(out))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -33,7 +33,7 @@ def batch_id_of(run_name: str, epoch_id: int) -> str:
 
 def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Registry,
                         targets: IG.IngestTargets, checkpoint: str, run_name: str,
-                        clock: str = C.DEFAULT_CLOCK,
+                        clock: str | None = C.DEFAULT_CLOCK,
                         window_minutes: int = C.DEFAULT_WINDOW_MINUTES,
                         available_now: bool = True, processing_time: str | None = None,
                         on_sink: Callable[[str, str], None] | None = None,
@@ -42,12 +42,15 @@ def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Regi
 
     ``run_name`` scopes batch ids to this checkpoint: a new checkpoint must
     use a new run name, or its epoch ids would replace an older run's batches.
+    With ``clock`` None each batch is stamped with the wall-clock time it
+    first ran, recorded so that a replay stamps the same time.
     """
     targets.check()
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         bid = batch_id_of(run_name, epoch_id)
-        IG.run_ingest_batch(batch.sparkSession, batch, registry, targets, bid, clock,
+        stamp = clock if clock is not None else IG.batch_clock(batch.sparkSession, targets, bid)
+        IG.run_ingest_batch(batch.sparkSession, batch, registry, targets, bid, stamp,
                             window_minutes, id_cols=id_cols, on_sink=on_sink)
         publish_running_totals(batch.sparkSession, targets, bid)
 

@@ -40,3 +40,10 @@ def test_broker_stream_resumes_after_restart(spark, small, scratch):
     assert len(streamed) == records.count()
     batches = {r[0] for r in spark.read.parquet(targets.staging).select("batch").distinct().collect()}
     assert len(batches) == 2
+
+
+def test_batch_clock_is_recorded_once(spark, scratch):
+    targets = IG.IngestTargets.under(scratch)
+    first = IG.batch_clock(spark, targets, "live-0000000003")
+    assert IG.batch_clock(spark, targets, "live-0000000003") == first
+    assert first.endswith("Z") and len(first) == len("2025-04-01T00:00:00.000Z")
