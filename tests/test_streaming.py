@@ -47,3 +47,30 @@ def test_batch_clock_is_recorded_once(spark, scratch):
     first = IG.batch_clock(spark, targets, "live-0000000003")
     assert IG.batch_clock(spark, targets, "live-0000000003") == first
     assert first.endswith("Z") and len(first) == len("2025-04-01T00:00:00.000Z")
+
+
+def test_closed_windows_drop_late_rejects(spark, scratch):
+    from changeflow.schemas import LANDED_MESSAGE_SCHEMA
+    from changeflow.streaming.ingest import start_reject_window_stream
+    from helpers import utc
+
+    def t(m, s, us=0):
+        return utc(2025, 3, 3, 0, m, s, us)
+
+    batches = [
+        [(1, b"a", t(0, 10)), (2, b"b", t(0, 59, 999000))],
+        [(3, b"c", t(1, 0)), (4, b"{}", t(3, 0))],
+        [(5, b"{}", t(4, 0))],
+        [(6, b"d", t(0, 30)), (7, b"{}", t(5, 0))],
+    ]
+    landing = f"{scratch}/landing"
+    for rows in batches:
+        df = spark.createDataFrame([(i, bytearray(p), {}, ts, ts) for i, p, ts in rows],
+                                   LANDED_MESSAGE_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        source = M.stream_subscription(spark, landing, max_files_per_trigger=1)
+        start_reject_window_stream(source, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = sorted((r["window_start"].minute, r["message_id"])
+                 for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(0, 1), (0, 2), (1, 3)]
