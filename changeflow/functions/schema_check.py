@@ -22,6 +22,7 @@ grows linearly with the schema however deep fields nest.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -138,9 +139,13 @@ ENVELOPE_SHAPE = {
     "content": ("RECORD", {
         "metadata": ("RECORD", {n: ("STRING", None) for n in (
             "key", "processDate", "ingestPubsub", "processId", "status")}),
-        "data": (None, None),
+        "data": ("GUARDED", None),
     }),
 }
+# Column holding, per row, whether the data member's type signature alone
+# shows that it fits (see :func:`fast_fit_sql`); the member's own checks run
+# only where it does not.
+FAST_FIT = "_fast_fit"
 # Declared types a value of a known kind always fits.
 _FITS_KIND = {"STRING": {"STRING"}, "TIMESTAMP": {"TIMESTAMP", "STRING"},
               "INTEGER": {"INTEGER", "FLOAT"}, "RECORD": {"RECORD"}}
@@ -166,6 +171,15 @@ def object_checks(obj: Ref, fields: list[Field], prefix: str, shape: dict | None
         if f.mode == "REQUIRED":
             out.missing.append((f"({_is_obj(obj)} AND NOT {_present(v)})", lit(f.path)))
         kind, child_shape = shape.get(f.name, (None, None)) if shape is not None else (None, None)
+        if kind == "GUARDED":
+            guarded = value_checks(v, f) if f.mode != "REPEATED" else None
+            if guarded is not None:
+                guard = f"NOT coalesce({ident(FAST_FIT)}, false)"
+                for name in ("unknown", "mismatch", "missing"):
+                    getattr(out, name).extend(
+                        (f"({guard} AND {c})", l) for c, l in getattr(guarded, name))
+                continue
+            kind = None
         if kind is not None and f.mode != "REPEATED" and f.type in _FITS_KIND[kind]:
             if f.type == "RECORD":
                 out.extend(object_checks(v, f.children, f.path + ".", child_shape))
@@ -202,6 +216,101 @@ def value_checks(v: Ref, f: Field) -> Checks:
     return out
 
 
+_SIMPLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+_SIGNATURE = {"STRING": "STRING", "TIMESTAMP": "STRING", "BOOLEAN": "BOOLEAN", "INTEGER": "BIGINT",
+              "FLOAT": r"(?:BIGINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))"}
+
+
+def _inside_repeated_ok(f: Field) -> bool:
+    # Element types of an array are merged in its signature, so a missing
+    # required member or a timestamp text inside it cannot be seen there.
+    if f.mode == "REQUIRED" or f.type == "TIMESTAMP":
+        return False
+    return all(_inside_repeated_ok(c) for c in f.children)
+
+
+def _signature_pattern(f: Field) -> str | None:
+    """Regex matching every type signature of a value that surely fits ``f``."""
+    if f.type == "RECORD":
+        base = _object_pattern(f.children)
+        if base is None:
+            return None
+    else:
+        base = _SIGNATURE[f.type]
+    if f.mode == "REPEATED":
+        if not all(_inside_repeated_ok(c) for c in f.children) or f.type == "TIMESTAMP":
+            return None
+        return f"(?>ARRAY<(?:{base}|VOID)>|VOID)"
+    return base if f.mode == "REQUIRED" else f"(?>{base}|VOID)"
+
+
+def _object_pattern(fields: list[Field]) -> str | None:
+    entries = []
+    for f in sorted(fields, key=lambda x: x.name):
+        if not _SIMPLE_NAME.fullmatch(f.name):
+            return None
+        pattern = _signature_pattern(f)
+        if pattern is None:
+            return None
+        # Atomic: member names are distinct literals, so a matched entry is
+        # never the wrong one, and failing rows do not backtrack through it.
+        entry = f"(?>(?:, )?{re.escape(f.name)}: {pattern})"
+        entries.append(entry if f.mode == "REQUIRED" else entry + "?")
+    return "OBJECT<" + "".join(entries) + ">"
+
+
+def _timestamp_leaves(fields: list[Field], path: str) -> list[str]:
+    out = []
+    for f in fields:
+        if f.mode == "REPEATED":
+            continue
+        p = path + json_path(f.name)
+        if f.type == "TIMESTAMP":
+            out.append(p)
+        elif f.type == "RECORD":
+            out += _timestamp_leaves(f.children, p)
+    return out
+
+
+def fast_fit_sql(fields: list[Field], data: str) -> str:
+    """SQL telling from one type signature that an envelope's data member fits.
+
+    True means the member surely passes every check (no unknown member, every
+    value of a fitting kind, required members present, timestamp texts
+    valid); false means "not known", and the member's own checks decide.
+    ``data`` is the member as VARIANT.
+    """
+    content = next((f for f in fields if f.name == "content" and f.type == "RECORD"
+                    and f.mode != "REPEATED"), None)
+    member = next((f for f in (content.children if content else [])
+                   if f.name == "data" and f.type == "RECORD" and f.mode != "REPEATED"), None)
+    if member is None:
+        return "false"
+    pattern = _signature_pattern(member)
+    if pattern is None:
+        return "false"
+    stamps = []
+    for p in _timestamp_leaves(member.children, "$"):
+        v = Ref(data, p)
+        text = v.get("string")
+        stamps.append(f"(NOT {_present(v)} OR ({text} RLIKE {lit(_ISO_DATETIME)} "
+                      f"AND {timestamp_sql(text)} IS NOT NULL))")
+    absent = "false" if member.mode == "REQUIRED" else "true"
+    checks = " AND ".join([f"schema_of_variant({data}) RLIKE {lit('^' + pattern + '$')}"] + stamps)
+    return f"CASE WHEN {data} IS NULL THEN {absent} ELSE ({checks}) END"
+
+
+def registry_fast_fit_sql(schemas: list[tuple[list[str], list[Field]]], destination: str,
+                          data: str) -> str:
+    """:func:`fast_fit_sql` for the schema of each row's destination."""
+    if not schemas:
+        return "false"
+    whens = " ".join(
+        f"WHEN {destination} IN ({', '.join(lit(d) for d in dests)}) THEN {fast_fit_sql(fields, data)}"
+        for dests, fields in schemas)
+    return f"CASE {whens} ELSE false END"
+
+
 def _result(reason: str, location: str) -> str:
     return f"named_struct('reason', {reason}, 'location', CAST({location} AS STRING))"
 

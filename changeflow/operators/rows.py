@@ -91,7 +91,13 @@ def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None
     """
     own = root is None
     root = envelope_root() if root is None else root
-    routed = bind(routed, {ROOT: root})
+    exprs = {ROOT: root}
+    if own:
+        # Rows whose data member fits by its type signature skip its checks.
+        schemas = [(d, registry.schemas[k]) for k, d in registry.destinations.items()]
+        exprs[S.FAST_FIT] = F.when(F.col("content").isNull(), F.lit(True)).otherwise(F.expr(
+            S.registry_fast_fit_sql(schemas, S.ident("destination"), S.ident(DATA_VARIANT))))
+    routed = bind(routed, exprs)
     checked = bind(routed, {"_check": check_expression(registry, own_envelope=own)})
     return (checked
             .withColumns({
@@ -99,7 +105,7 @@ def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None
                 "accepted": F.col("_check.reason").isNull(),
                 "reason": F.col("_check.reason"),
                 "location": F.col("_check.location"),
-            }).drop("_check"))
+            }).drop("_check", *([S.FAST_FIT] if own else [])))
 
 
 def typed_rows(accepted: DataFrame, registry: Registry, destination: str,

@@ -136,3 +136,34 @@ def test_locations_must_be_relative():
     with pytest.raises(ValueError):
         TB.table_folder("/w", "/abs")
     assert TB.table_folder("/w/", "warehouse/cdc/x") == "/w/warehouse/cdc/x"
+
+
+def _fast_and_full(spark, reg, df):
+    from pyspark.sql import functions as F
+
+    from changeflow.functions import schema_check as S
+    from changeflow.operators import rows as R
+    from changeflow.operators.envelope import DATA_VARIANT
+    schemas = [(d, reg.schemas[k]) for k, d in reg.destinations.items()]
+    fast = F.when(F.col("content").isNull(), True).otherwise(
+        F.expr(S.registry_fast_fit_sql(schemas, "`destination`", f"`{DATA_VARIANT}`")))
+    full = R.check_expression(reg, root=R.ROOT)
+    return (df.withColumn(R.ROOT, R.envelope_root())
+            .select(fast.alias("fast"), full.alias("full")).collect())
+
+
+def test_signature_fast_path_only_passes_fitting_rows(spark, checked, odd):
+    reg, df = checked
+    rows = _fast_and_full(spark, reg, process_messages(df.select(
+        "message_id", "payload", "attributes", "publish_time")))
+    def outside_data(r):
+        loc = r["full"]["location"]
+        return r["full"]["reason"] is None or loc is None or not loc.startswith("content.data")
+
+    assert any(r["fast"] for r in rows)
+    assert all(outside_data(r) for r in rows if r["fast"])
+    from changeflow.plans import jobs
+    big = _fast_and_full(spark, jobs.registry(spark, odd),
+                         process_messages(jobs.messages_table(spark, odd)).where("valid"))
+    assert sum(r["fast"] for r in big) > len(big) // 2
+    assert all(outside_data(r) for r in big if r["fast"])
