@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import storage
-from changeflow.llm import byte_pairs, packing, token_records
+from changeflow.llm import (block_names, byte_pairs, language, packing, perspectives, quality,
+                            token_records)
+from changeflow.llm.batches import held_out
+from changeflow.llm.shared_files import stored
 
 END_ID = 2
+GOOD_SCORE = 0.3
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +56,39 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are equal apart from white space, and which of each group stays."""
+    found = block_names.exact_duplicates(table(spark, tables_dir, "documents"),
+                                         storage.new_run_dir(spark, "exact-duplicates"))
+    return found.select("doc_id", "keep_id", "group_size", "kept",
+                        F.col("sha256").alias("text_sha256"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a network that never saw the held-out fifth."""
+    docs = table(spark, tables_dir, "documents")
+    network = language.learn_languages(docs.where(~held_out(docs["doc_id"])))
+    return language.predict_languages(docs, network).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by trees that never saw the held-out fifth."""
+    return document_quality(spark, table(spark, tables_dir, "documents"), tables_dir).withColumn(
+        "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def document_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``doc_id``, ``held_out`` and ``score`` of every row of ``docs``."""
+    stats = stored(quality.text_statistics(docs), f"{storage.new_run_dir(spark, 'quality')}/stats")
+    labels = table(spark, tables_dir, "labels")
+    forest = quality.learn_quality(stats, labels.where(~held_out(labels["doc_id"])))
+    return quality.score_quality(stats, forest).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+
+
+def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as training text, once from the view of each participant."""
+    return perspectives.rotate_perspectives(table(spark, tables_dir, "conversations"))

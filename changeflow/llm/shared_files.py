@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -18,3 +19,9 @@ def new_file(folder: str, suffix: str) -> tuple[fs.FileSystem, str, str]:
     files.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
     return files, f"{path}/{name}", name
+
+
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """The same rows from a Parquet table in ``folder``, cut off from how they were made."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
