@@ -46,3 +46,64 @@ def lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 def held_out(id_col: Column, folds: int = 5) -> Column:
     """True for the fixed fifth of ids that no model learns from."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def tiled(rows: DataFrame, group: str, tiles: str) -> DataFrame:
+    """Rows dealt so that every two rows of a group meet in one tile pair, however large the group is.
+
+    Each row falls into one of its group's ``tiles`` by its hash and is copied to
+    the pairs of that tile with every tile, itself included.  ``pair`` names the
+    pair and ``side`` is 0 or 1, or null in the pair of a tile with itself.  The
+    rows of a pair are next to each other within a partition.
+    """
+    own = F.pmod(F.xxhash64("row"), F.col(tiles))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1))
+    dealt = rows.withColumn("own", own).withColumn("other", other)
+    pair = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
+    side = F.when(F.col("own") != F.col("other"), (F.col("own") > F.col("other")).cast("int"))
+    return (dealt.withColumn("pair", F.struct(F.col(group).alias("of"), F.least("own", "other").alias("i"),
+                                              F.greatest("own", "other").alias("j")))
+            .withColumn("side", side).withColumn("key", pair).drop("own", "other", group, tiles)
+            .repartition("key").sortWithinPartitions("key", "pair").drop("key"))
+
+
+def runs(batches: Iterable[pa.RecordBatch], column: str = "pair") -> Iterator[pa.Table]:
+    """The rows of each run of equal values in ``column``, also where batches cut a run."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        parts = batch[column].flatten()
+        new = np.zeros(batch.num_rows - 1, bool)
+        for part in parts:
+            values = part.to_numpy(zero_copy_only=False)
+            new |= values[1:] != values[:-1]
+        edges = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges[:-1], edges[1:]):
+            value = batch[column][a].as_py()
+            if waiting and value != last:
+                yield pa.Table.from_batches(waiting)
+                waiting = []
+            waiting.append(batch.slice(a, b - a))
+            last = value
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+class Forest:
+    """Joins numbers 0 to n - 1 into sets, each known by its smallest member."""
+
+    def __init__(self, size: int):
+        self.above = list(range(size))
+
+    def root(self, x: int) -> int:
+        while self.above[x] != x:
+            self.above[x] = x = self.above[self.above[x]]
+        return x
+
+    def join(self, a: int, b: int) -> bool:
+        """False if they were joined before."""
+        a, b = sorted((self.root(a), self.root(b)))
+        self.above[b] = a
+        return a != b

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import storage
-from changeflow.llm import (block_names, byte_pairs, language, packing, perspectives, quality,
-                            token_records)
+from changeflow.llm import (block_names, byte_pairs, language, near_duplicates, packing, perspectives,
+                            quality, token_records, vectors, warc)
 from changeflow.llm.batches import held_out
 from changeflow.llm.shared_files import stored
 
@@ -92,3 +92,30 @@ def document_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as training text, once from the view of each participant."""
     return perspectives.rotate_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC records, repeated payloads once, and list the archives' records."""
+    folder = storage.new_run_dir(spark, "archives")
+    warc.write_archives(table(spark, tables_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder, "record_id", "record_type", "payload_digest",
+                                 "refers_to", "http_headers")
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]*):", 1).try_cast("bigint")
+    return records.select(page("record_id").alias("page_id"),
+                          F.col("http_headers")["content-length"].cast("bigint").alias("payload_bytes"),
+                          F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+                          "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label that are nearly the same, with the groups that they form."""
+    return vectors.near_duplicate_vectors(table(spark, tables_dir, "embeddings"),
+                                          storage.new_run_dir(spark, "near-vectors"))
+
+
+def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share at least 85 percent of their five-word runs, with the groups they form."""
+    found = near_duplicates.near_duplicates(table(spark, tables_dir, "documents"),
+                                            storage.new_run_dir(spark, "near-duplicates"), percent=85)
+    return found.select("doc_id", "n_shingles", "component_id",
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
