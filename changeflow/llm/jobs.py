@@ -15,7 +15,6 @@ from changeflow import storage
 from changeflow.llm import (block_names, byte_pairs, language, near_duplicates, packing, perspectives,
                             quality, token_records, vectors, warc)
 from changeflow.llm.batches import held_out
-from changeflow.llm.shared_files import stored
 
 END_ID = 2
 GOOD_SCORE = 0.3
@@ -69,24 +68,27 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, by a network that never saw the held-out fifth."""
     docs = table(spark, tables_dir, "documents")
-    network = language.learn_languages(docs.where(~held_out(docs["doc_id"])))
-    return language.predict_languages(docs, network).select(
+    return language.predict_languages(docs, learned_languages(docs)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def learned_languages(docs: DataFrame) -> language.ByteNetwork:
+    """A network fitted to the documents outside the held-out fifth that state their language."""
+    return language.learn_languages(docs.where(~held_out(docs["doc_id"])))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, by trees that never saw the held-out fifth."""
-    return document_quality(spark, table(spark, tables_dir, "documents"), tables_dir).withColumn(
-        "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+    docs = table(spark, tables_dir, "documents")
+    scores = quality.score_quality(docs, learned_quality(spark, docs, tables_dir))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
-def document_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id``, ``held_out`` and ``score`` of every row of ``docs``."""
-    stats = stored(quality.text_statistics(docs), f"{storage.new_run_dir(spark, 'quality')}/stats")
+def learned_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.Forest:
+    """Trees fitted to the labelled documents outside the held-out fifth."""
     labels = table(spark, tables_dir, "labels")
-    forest = quality.learn_quality(stats, labels.where(~held_out(labels["doc_id"])))
-    return quality.score_quality(stats, forest).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+    return quality.learn_quality(docs, labels.where(~held_out(labels["doc_id"])))
 
 
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """Train on a few windows each of at most ``texts_per_language`` texts per language.
 
     The sample follows from the texts' hashes, so it is the same on every run.
-    Rows without a text or a language are passed over; without any, this fails.
+    Rows without a text or a language are passed over.  Without any other rows,
+    the network knows no language and calls every text ``und``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -157,32 +158,45 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
               .mapInArrow(cut, "lang string, parts array<string>").distinct()
               .select("lang", F.explode("parts").alias("part")).orderBy("lang", "part").toPandas())
     if sample.empty:
-        raise ValueError("no text with a language to learn from")
+        return ByteNetwork([], [], np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     return train(sample["part"].tolist(), sample["lang"].tolist())
 
 
+def recognised(texts: list[str], network: ByteNetwork) -> tuple[list[str], np.ndarray]:
+    """The language of each text and its mean probability over the text's windows."""
+    import regex
+
+    known = np.array([bool(network.languages and regex.search(r"\p{L}", t)) for t in texts])
+    if not known.any():
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    data, counts = windows(texts)
+    found = np.concatenate([network.probabilities(data[a:a + AT_ONCE]) for a in range(0, len(data), AT_ONCE)])
+    mean = np.add.reduceat(found.astype(float), np.cumsum(counts) - counts) / counts[:, None]
+    names = [network.languages[i] if k else UNKNOWN for i, k in zip(mean.argmax(1), known)]
+    return names, np.clip(mean.max(1), 0, 1) * known
+
+
 def predict_languages(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """The language of every whole text: ``doc_id``, ``lang_pred`` and ``score``.
 
-    The score is the language's mean probability over all windows of the text.  A
-    text that is null or has no letter is ``und`` with score 0.  One row per
+    A text that is null or has no letter is ``und`` with score 0.  One row per
     input row; other columns are left behind.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        letter = regex.compile(r"\p{L}")
         for rows in text_slices(batches, limit=1_000_000):
-            texts = rows["text"].to_pylist()
-            data, counts = windows(texts)
-            found = np.concatenate([network.probabilities(data[a:a + AT_ONCE])
-                                    for a in range(0, len(data), AT_ONCE)])
-            mean = np.add.reduceat(found.astype(float), np.cumsum(counts) - counts) / counts[:, None]
-            known = [bool(letter.search(t)) for t in texts]
-            names = [network.languages[i] if k else UNKNOWN for i, k in zip(mean.argmax(1), known)]
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(names), pa.array(np.clip(mean.max(1), 0, 1) * known)],
-                ["doc_id", "lang_pred", "score"])
+            names, scores = recognised(rows["text"].to_pylist(), network)
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(names), pa.array(scores)],
+                                             ["doc_id", "lang_pred", "score"])
 
     return keyed_texts(docs, id_col, text_col).mapInArrow(predict, PREDICTED)
+
+
+def keep_recognised(docs: DataFrame, network: ByteNetwork, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language scores at least ``least``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, text_col, 1_000_000):
+            _, scores = recognised([t or "" for t in rows[text_col].to_pylist()], network)
+            yield rows.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

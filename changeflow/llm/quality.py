@@ -87,6 +87,8 @@ class Forest:
 
 def grow(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: int = DEPTH) -> Forest:
     """Fit the trees to logistic loss, one after another."""
+    if not len(rows):
+        return Forest(0.0, np.zeros((0, 1), int), np.zeros((0, 1)), np.zeros((0, 2)))
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in rows.T]
     binned = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, rows.T)], 1)
     width, inner = rows.shape[1], 2 ** depth - 1
@@ -122,39 +124,54 @@ def grow(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: int =
     return forest
 
 
-def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the list ``stats`` of every whole text; a null text counts as empty."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            stats = [statistics(t) for t in rows["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], lists(stats, pa.float32())],
-                                             ["doc_id", "stats"])
-
-    return keyed_texts(docs, id_col, text_col).mapInArrow(measure, "doc_id bigint, stats array<float>")
-
-
-def learn_quality(stats: DataFrame, labels: DataFrame, label_col: str = "quality",
-                  rows: int = LABELLED_ROWS) -> Forest:
-    """Train on at most ``rows`` labelled rows, chosen by a hash of their ids.
+def learn_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id",
+                  text_col: str = "text", rows: int = LABELLED_ROWS) -> Forest:
+    """Train on at most ``rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` holds ``doc_id`` and a label of 0 or 1; null labels are passed
-    over.  Fails if no labelled document is left.
+    over.  Without any labelled document, every text will score 0.5.
     """
-    known = labels.select("doc_id", F.col(label_col).alias("label")).where("label is not null")
-    sample = (stats.join(known, "doc_id").select("doc_id", "label", "stats")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows).toPandas())
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            stats = [statistics(t) for t in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], lists(stats, pa.float32())],
+                                             ["doc_id", "label", "stats"])
+
+    order = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("label")]
+    chosen = (labels.select("doc_id", F.col(label_col).cast("double").alias("label"))
+              .where("label is not null and doc_id is not null").distinct().orderBy(*order).limit(rows))
+    sample = (keyed_texts(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
+              .select("doc_id", "label", "text")
+              .mapInArrow(measure, "doc_id bigint, label double, stats array<float>")
+              .orderBy(*order, "stats").limit(rows).toPandas())
     if sample.empty:
-        raise ValueError("no labelled document to learn from")
+        return grow(np.zeros((0, len(STATISTICS))), np.zeros(0), trees=0)
     return grow(np.stack(sample["stats"]), sample["label"].to_numpy(float))
 
 
-def score_quality(stats: DataFrame, forest: Forest) -> DataFrame:
-    """``doc_id`` and the ``score`` from 0 to 1 of every row of ``text_statistics``."""
+def scored(texts: list[str], forest: Forest) -> np.ndarray:
+    return forest.scores(np.stack([statistics(t) for t in texts]))
+
+
+def score_quality(docs: DataFrame, forest: Forest, id_col: str = "doc_id",
+                  text_col: str = "text") -> DataFrame:
+    """``doc_id`` and the ``score`` from 0 to 1 of every row's whole text; a null text counts as empty.
+
+    Other columns are left behind.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            if rows.num_rows:
-                table = rows["stats"].flatten().to_numpy().reshape(rows.num_rows, -1)
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(forest.scores(table))],
-                                                 ["doc_id", "score"])
+        for rows in text_slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [rows["doc_id"], pa.array(scored(rows["text"].to_pylist(), forest))], ["doc_id", "score"])
+
+    return keyed_texts(docs, id_col, text_col).mapInArrow(score, "doc_id bigint, score double")
+
+
+def keep_good(docs: DataFrame, forest: Forest, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, text_col):
+            scores = scored([t or "" for t in rows[text_col].to_pylist()], forest)
+            yield rows.filter(pa.array(scores >= least))
 
-    return stats.mapInArrow(score, "doc_id bigint, score double")
+    return docs.mapInArrow(keep, docs.schema)
