@@ -37,7 +37,7 @@ HEAD = struct.Struct("<QI")
 CHECK = struct.Struct("<I")
 KEY = struct.Struct("<qB")
 READ_BYTES = 4_000_000
-MANIFEST = "place int, file string, index string, width int, records bigint, tokens bigint"
+MANIFEST = "place int, file string, offsets string, width int, records bigint, tokens bigint"
 RECORDS = "doc_id bigint, start bigint, n_tokens bigint, tokens binary"
 
 
@@ -96,7 +96,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_path: str, end_i
         yield pa.RecordBatch.from_arrays(
             [pa.array([row[0]], pa.int32()), pa.array([name]), pa.array([index]),
              pa.array([width], pa.int32()), pa.array([len(offsets)]), pa.array([tokens])],
-            ["place", "file", "index", "width", "records", "tokens"])
+            ["place", "file", "offsets", "width", "records", "tokens"])
 
     ordered = (keyed_texts(docs, id_col, text_col).repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", "text"))
