@@ -21,6 +21,9 @@ DELETED = "DELETED"
 # Fixed text stored with every reject record.
 INVALID_JSON_MESSAGE = "[ConvertToInputOperation] Invalid Json message"
 
+# Text stored with the reject record of a valid message whose envelope cannot be rendered.
+UNRENDERED_MESSAGE = "The envelope cannot be rendered"
+
 # Reason codes for bodies that are not strict JSON.
 INVALID_UTF8 = "INVALID_UTF8"
 TRAILING_TOKENS = "TRAILING_TOKENS"
@@ -49,7 +52,3 @@ DEFAULT_BACKFILL_TO = "2025-03-06T00:00:00Z"
 OUTCOME_REJECTED = "rejected"
 OUTCOME_APPENDED = "appended"
 OUTCOME_DEAD_LETTERED = "dead_lettered"
-
-# The destination registry is a small dimension table; it is read to the
-# driver to build column expressions, so its size is checked first.
-MAX_REGISTRY_FIELDS = 200_000

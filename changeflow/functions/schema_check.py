@@ -33,13 +33,14 @@ from changeflow import config as C
 from changeflow.functions.strict_json import json_path
 from changeflow.sources.registry import Field
 
-_INTEGER_TEXT = "^[+-]?[0-9]+$"
-_DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# ``\\z`` is the very end; ``$`` would let a final line break through.
+_INTEGER_TEXT = "^[+-]?[0-9]+\\z"
+_DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 _ISO_DATETIME = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
-    "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\\z"
 )
-_HAS_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_HAS_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)\\z"
 _NULL_TEXT = "CAST(NULL AS STRING)"
 
 
@@ -88,12 +89,6 @@ def timestamp_sql(text: str) -> str:
             f"ELSE concat({text}, 'Z') END)")
 
 
-def parse_timestamp_text(text: Column) -> Column:
-    """Column form of :func:`timestamp_sql`."""
-    with_zone = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(with_zone)
-
-
 def _fits_leaf(v: Ref, ftype: str) -> str:
     # One evaluation of the value's kind per leaf: a simple CASE on its first
     # letters (BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, OBJECT, ...).
@@ -296,7 +291,7 @@ def fast_fit_sql(fields: list[Field], data: str) -> str:
         stamps.append(f"(NOT {_present(v)} OR ({text} RLIKE {lit(_ISO_DATETIME)} "
                       f"AND {timestamp_sql(text)} IS NOT NULL))")
     absent = "false" if member.mode == "REQUIRED" else "true"
-    checks = " AND ".join([f"schema_of_variant({data}) RLIKE {lit('^' + pattern + '$')}"] + stamps)
+    checks = " AND ".join([f"schema_of_variant({data}) RLIKE {lit('^' + pattern + chr(92) + 'z')}"] + stamps)
     return f"CASE WHEN {data} IS NULL THEN {absent} ELSE ({checks}) END"
 
 

@@ -3,10 +3,9 @@
 A text is valid when it is exactly one JSON value (RFC 8259) of any type,
 with optional surrounding whitespace, and no object repeats a member name.
 
-Spark's ``try_parse_json`` rejects repeated names, NaN, leading zeros, single
-quotes, trailing commas and raw control characters, but it stops after the
-first value and so accepts trailing text.  Wrapping the text twice closes
-that gap: ``[`` + p + ``]`` and ``{"v":`` + p + ``}`` can both parse only
+Spark's JSON parser, with its lenient options off, rejects repeated names, NaN,
+leading zeros, single quotes, trailing commas and raw control characters.
+Wrapping the text twice makes sure that it holds nothing else: ``[`` + p + ``]`` and ``{"v":`` + p + ``}`` can both parse only
 when p is one complete value, because any top-level comma or closing bracket
 in p breaks one of the two wrappers.  Everything stays inside the JVM and
 whole-stage code generation; no Python runs per row.
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 
 from changeflow import config as C
 
+# Strict syntax, and no limit on nesting, numbers or strings.
+OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+           **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))}
 BOM = "﻿"
 _JSON_WS = "[ \\t\\r\\n]"
 # A root-level number or literal at the start of the text.  Text that opens
@@ -28,7 +30,6 @@ _SCALAR_PREFIX = (
     "^" + _JSON_WS + "*(-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)"
     + _JSON_WS + "*[^ \\t\\r\\n]"
 )
-_BLANK = "^" + _JSON_WS + "*$"
 
 
 def decoded_text(payload: Column) -> Column:
@@ -43,16 +44,21 @@ def strip_bom(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Null, empty or only JSON whitespace (space, tab, CR, LF)."""
-    return text.isNull() | text.rlike(_BLANK)
+    return text.isNull() | (F.length(F.btrim(text, F.lit(" \t\r\n"))) == 0)
+
+
+def parse(text: Column) -> Column:
+    """The text as VARIANT; null when it is not JSON."""
+    return F.from_json(text, "variant", OPTIONS)
 
 
 def wrapped_array(text: Column) -> Column:
     """The text parsed inside ``[ ]``; its first element is the value itself."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return parse(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def _wrapped_object_ok(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return parse(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
 
 
 def _strict_from_array(text: Column, arr: Column) -> Column:

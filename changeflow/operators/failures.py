@@ -30,15 +30,6 @@ def wrap_insert_errors(refused: DataFrame) -> DataFrame:
     })
 
 
-def conversion_failures(unconverted: DataFrame) -> DataFrame:
-    """Failure carrier of envelopes that did not convert to rows."""
-    return unconverted.withColumns({
-        "payload": F.col("value"),
-        "error_message": F.col("reason"),
-        "stacktrace": F.col("reason"),
-    })
-
-
 def failures_of(checked: DataFrame) -> DataFrame:
     """Both failure kinds of converted and checked envelopes, in one pass.
 
@@ -59,12 +50,6 @@ def failures_of(checked: DataFrame) -> DataFrame:
     })
 
 
-def union_failures(conversions: DataFrame, inserts: DataFrame, columns: list[str]) -> DataFrame:
-    """Both failure kinds in one collection, duplicates kept."""
-    return (conversions.withColumn("kind", F.lit("conversion")).select(*columns)
-            .unionByName(inserts.withColumn("kind", F.lit("insert")).select(*columns)))
-
-
 def build_dead_letters(failures: DataFrame, time_col: str = "publish_time") -> DataFrame:
     """Dead-letter rows for ``<destination>_error_records``, stamped with element time."""
     return failures.withColumns({

@@ -66,11 +66,17 @@ def destination_of_error_table(error_table: Column) -> Column:
                   ).otherwise(error_table)
 
 
-def recheck_dead_letters(error_records: DataFrame, registry: Registry) -> DataFrame:
+def retry_dead_letters(error_records: DataFrame, registry: Registry) -> DataFrame:
+    """Stored rows with ``retried``: whether the current registry accepts their payload."""
+    return recheck_dead_letters(error_records, registry, "payloadString").withColumnRenamed("accepted", "retried")
+
+
+def recheck_dead_letters(error_records: DataFrame, registry: Registry, *extra: str) -> DataFrame:
     """Stored payloads re-checked against the current registry.
 
     converted and reason follow the conversion of the payload text; converted
-    rows are then checked against their destination's schema.
+    rows are then checked against their destination's schema.  ``extra`` names
+    further columns to keep.
     """
     df = error_records.withColumn("destination", destination_of_error_table(F.col("error_table")))
     df = R.json_to_rows(df, text="payloadString")
@@ -80,7 +86,7 @@ def recheck_dead_letters(error_records: DataFrame, registry: Registry) -> DataFr
     })
     df = bind(df, {"_check": F.when(F.col("converted"), R.check_expression(registry))})
     return df.select(
-        "error_table", "timestamp", "destination", "converted",
+        "error_table", "timestamp", "destination", "converted", *extra,
         F.coalesce(F.col("converted") & F.col("_check.reason").isNull(), F.lit(False)).alias("accepted"),
         F.when(F.col("converted"), F.col("_check.reason")).otherwise(F.col("conversion_reason"))
         .alias("reason"),

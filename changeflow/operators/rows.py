@@ -38,8 +38,9 @@ def json_to_rows(routed: DataFrame, text: str = "value") -> DataFrame:
     Text that is not one strict JSON object is not converted; its reason is
     the validation reason, or MALFORMED_JSON for a valid non-object.
     """
-    arr = J.wrapped_array(F.col(text))
-    converted = J.is_strict_object(F.col(text))
+    body = J.strip_bom(F.col(text))
+    arr = J.wrapped_array(body)
+    converted = J.is_strict_object(body)
     reason = F.when(converted, F.lit(None).cast("string")).otherwise(
         F.coalesce(J.invalid_reason(F.col(text)), F.lit(C.MALFORMED_JSON)))
     return bind(routed, {
@@ -79,7 +80,7 @@ def check_expression(registry: Registry, destination: str = "destination",
 
 def registered(registry: Registry, destination: Column) -> Column:
     """True when the destination text is registered (exact, case-sensitive)."""
-    names = registry.registered()
+    names = registry.names()
     return destination.isin(*names) if names else F.lit(False)
 
 

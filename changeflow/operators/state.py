@@ -1,7 +1,7 @@
 """Current state per entity from accepted changes.
 
 Per (destination, key) the change with the greatest publish time wins, ties
-going to the greater message id; an upsert's data becomes the state and a
+going to the greater message id, then to the copy received last; an upsert's data becomes the state and a
 delete removes the entity.  The winner is found with a ``max`` over a struct,
 an aggregate Spark combines map-side, so a key with a large share of all
 changes costs one partial row per task.  The result does not depend on the
@@ -10,23 +10,34 @@ order changes arrive in, so merging batch by batch equals merging all at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow import config as C
+from changeflow.sinks.files import read_batches, write_batch
 
 STATE_COLUMNS = ["destination", "key", "message_id", "publish_time", "data"]
 # The state keeps the winning change per entity, deletes included: a delete
 # must stay as a marker so that an older upsert arriving later cannot bring
 # the entity back.
-STORED_COLUMNS = STATE_COLUMNS + ["event"]
+STORED_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("message_id", T.LongType()),
+    T.StructField("publish_time", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("data", T.StringType()),
+    T.StructField("destination", T.StringType()),
+])
+STORED_COLUMNS = STORED_SCHEMA.names
+STATE = "state"
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
-    """The latest change per (destination, key), deletes included, with ``event``."""
-    best = F.max(F.struct("publish_time", "message_id", "event", "data")).alias("w")
-    return (changes.groupBy("destination", "key").agg(best)
-            .select("destination", "key", "w.message_id", "w.publish_time", "w.event", "w.data"))
+    """The latest change per (destination, key), deletes included."""
+    best = F.max(F.struct("publish_time", "message_id", "received_at", "event", "data")).alias("w")
+    return changes.groupBy("destination", "key").agg(best).select("destination", "key", "w.*")
 
 
 def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -42,6 +53,18 @@ def merge_changes(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     return winning_changes(merged).select(*STORED_COLUMNS)
 
 
+def merge_into_store(spark: SparkSession, store: str, changes: DataFrame) -> DataFrame:
+    """Merge changes into the state kept in a folder, one partition per destination; returns the state.
+
+    The merged state is a new version beside the one it was made from, so an
+    interrupted merge leaves the earlier state in place.
+    """
+    before = read_batches(spark, store, "parquet", STORED_SCHEMA, STATE)
+    after = merge_changes(before, changes.where(F.col("key").isNotNull()))
+    write_batch(after.hint("rebalance", "destination"), store, "parquet", STATE, ("destination",))
+    return read_batches(spark, store, "parquet", STORED_SCHEMA, STATE)
+
+
 def current(state: DataFrame) -> DataFrame:
     """Entities whose latest change is an upsert, with that change's data."""
     return state.where(F.col("event") == F.lit(C.INTEGRATED)).select(*STATE_COLUMNS)

@@ -2,16 +2,17 @@
 
 1. :func:`~changeflow.plans.process.process_messages` derives every column in
    one narrow pass (validation, envelope, destination check).
-2. The result is written once to a staging table in the shared folder,
-   partitioned by batch and by accepted destination.  This cuts the lineage
-   (a lost executor recomputes from the staged files, not from the source)
-   and lets every sink read only the columns and partitions it needs.
+2. The result is written once to a staging folder of its own, partitioned by
+   accepted destination.  This cuts the lineage (a lost executor recomputes
+   from the staged files, not from the source) and lets every sink read only
+   the columns and partitions it needs.
 3. Four sinks read the staged batch: reject files, published envelopes,
    destination tables and dead-letter tables; two metric tables record the
    stage counts and refused-insert counters of the batch.
 
-Every write replaces only its batch's partitions, so a replayed or re-run
-batch leaves each sink as after one run.  The same function serves batch
+Every write is a new version of its batch, which readers see in place of the
+earlier one, so a replayed batch, or one run again with other input, leaves
+each sink as after one run.  The same function serves batch
 backfills and each micro-batch of the stream.
 """
 
@@ -23,28 +24,31 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow import config as C
-from changeflow import storage
+from changeflow.functions import strict_json as J
 from changeflow.operators import failures as FL
 from changeflow.operators import reports as RP
 from changeflow.operators import rows as R
-from changeflow.operators.envelope import DATA_VARIANT
 from changeflow.plans.process import outcomes, process_messages
 from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
-from changeflow.sinks.files import BATCH, run_concurrently, write_batch
+from changeflow.sinks.files import latest_versions, read_batches, run_concurrently, write_batch
 from changeflow.sources.registry import Registry
 
 ROUTE = "route"
+# The envelope text holds the data, so no other column repeats it.
 _STAGED = [
-    "publish_time", "valid", "serialized", "outcome", "reason", "reject_reason",
-    "destination", "registered", "event", "topic", "key", "publishTime", "timestamp",
-    "content", "has_data", "data", "value", "accepted", "check_reason", "location",
-    "jsonPayload", "errorMessage", "errorStackTrace",
+    "publish_time", "valid", "serialized", "outcome", "reason", "destination", "event", "topic", "value",
+    "accepted", "check_reason", "location", "jsonPayload", "errorMessage", "errorStackTrace",
 ]
+_COUNTS = T.StructType([T.StructField(c, T.LongType()) for c in (
+    "parsed", "parse_failed", "enveloped", "serialized", "serialization_failed")])
+_FAILURES = T.StructType([T.StructField("counter", T.StringType()), T.StructField("failures", T.LongType())])
+_CLOCK = T.StructType([T.StructField("clock", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,8 @@ class IngestTargets:
     dead_letters: str    # the dead-letter store
     staging: str         # staged batches
     metrics: str         # per-batch stage counts and failure counters
+    brokers: str = ""    # publish to this broker too: bootstrap servers
+    topic: str = ""      # and this topic
 
     @staticmethod
     def under(root: str) -> "IngestTargets":
@@ -77,31 +83,28 @@ def batch_clock(spark: SparkSession, targets: IngestTargets, batch_id: str) -> s
     A replayed batch thus renders the same envelopes, stamps included.
     """
     path = f"{targets.metrics}/clocks"
-    recorded = []
-    if storage.path_exists(spark, path):
-        recorded = (spark.read.parquet(path).where(F.col(BATCH) == F.lit(batch_id))
-                    .select("clock").collect())
+    recorded = read_batches(spark, path, "parquet", _CLOCK, batch_id).first()
     if recorded:
-        return recorded[0]["clock"]
+        return recorded["clock"]
     now = datetime.now(timezone.utc)
     clock = now.strftime("%Y-%m-%dT%H:%M:%S.") + "%03dZ" % (now.microsecond // 1000)
-    write_batch(spark.createDataFrame([(clock, batch_id)], f"clock string, {BATCH} string"),
-                path, "parquet", [BATCH])
+    write_batch(spark.range(1).select(F.lit(clock).alias("clock")), path, "parquet", batch_id)
     return clock
 
 
 def stage_batch(spark: SparkSession, processed: DataFrame, staging: str, batch_id: str,
                 id_cols: list[str]) -> DataFrame:
-    """Write a processed batch to the staging table and read it back."""
+    """Write a processed batch to a staging folder of its own and read it back."""
     route = F.when(F.col("accepted"), F.col("destination"))
-    staged = processed.select(*id_cols, *_STAGED, route.alias(ROUTE), F.lit(batch_id).alias(BATCH))
-    write_batch(staged, staging, "parquet", [BATCH, ROUTE])
-    return spark.read.parquet(staging).where(F.col(BATCH) == F.lit(batch_id))
+    staged = processed.select(*id_cols, *_STAGED, route.alias(ROUTE))
+    # Few files per destination; adaptive execution splits one with a large share of the rows.
+    folder = write_batch(staged.hint("rebalance", ROUTE), staging, "parquet", batch_id, (ROUTE,))
+    return spark.read.schema(staged.schema).parquet(folder)
 
 
 def _rooted(accepted: DataFrame) -> DataFrame:
-    """Staged rows with the data member parsed back to VARIANT for typing."""
-    return accepted.withColumn(DATA_VARIANT, F.try_parse_json(F.col("data")))
+    """Staged rows with the envelope parsed back to VARIANT for typing."""
+    return accepted.withColumn(R.ROOT, J.parse(F.col("value")))
 
 
 def dead_letters_of(staged: DataFrame) -> DataFrame:
@@ -118,10 +121,6 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
                      on_sink: Callable[[str, str], None] | None = None) -> DataFrame:
     """Run the job on one batch and return its outcomes (read from the staged batch).
 
-    The outcomes are read lazily from the staging files; running the same
-    batch again replaces those files, so use the DataFrame returned by the
-    latest run.
-
     ``on_sink(batch_id, sink)`` is called after each sink's write, e.g. to
     report progress.
     """
@@ -139,8 +138,10 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
         notify(batch_id, "rejects")
 
     def publish() -> None:
-        PB.publish_envelopes(staged.where(F.col("valid") & F.col("serialized")), targets.output,
-                             batch_id)
+        envelopes = staged.where(F.col("valid") & F.col("serialized"))
+        PB.publish_envelopes(envelopes, targets.output, batch_id)
+        if targets.brokers:
+            PB.publish_to_kafka(envelopes, targets.brokers, targets.topic)
         notify(batch_id, "published")
 
     def tables() -> None:
@@ -148,7 +149,7 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
         present = [r[ROUTE] for r in staged.where(F.col(ROUTE).isNotNull())
                    .select(ROUTE).distinct().collect()]
         TB.write_routed_tables(_rooted(accepted), registry, targets.warehouse, batch_id,
-                               sorted(d for d in present if d in registry.locations))
+                               sorted(d for d in present if d in registry.locations), ROUTE)
         notify(batch_id, "appended")
 
     def dead_letters() -> None:
@@ -158,29 +159,35 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
     # The sinks only read the staged batch, so they run side by side.
     run_concurrently([rejects, publish, tables, dead_letters])
 
-    published = staged.where(F.col("valid"))
-    write_batch(RP.stage_counts(staged).withColumn(BATCH, F.lit(batch_id)),
-                f"{targets.metrics}/stage_counts", "parquet", [BATCH])
-    write_batch(RP.failures_by_topic(published).withColumn(BATCH, F.lit(batch_id)),
-                f"{targets.metrics}/failures_by_topic", "parquet", [BATCH])
+    published = staged.where(F.col("serialized"))
+    write_batch(RP.stage_counts(staged), f"{targets.metrics}/stage_counts", "parquet", batch_id)
+    write_batch(RP.failures_by_topic(published), f"{targets.metrics}/failures_by_topic", "parquet", batch_id)
     notify(batch_id, "metrics")
     return outcomes(staged, ids)
 
 
 def read_outcomes(spark: SparkSession, targets: IngestTargets,
                   id_cols: list[str] | None = None) -> DataFrame:
-    """Outcomes of every batch staged under the targets."""
-    return outcomes(spark.read.parquet(targets.staging), id_cols or ["message_id"])
+    """Outcomes of every batch staged under the targets, each as last run."""
+    folders = list(latest_versions(spark, targets.staging).values())
+    return outcomes(spark.read.option("basePath", targets.staging).parquet(*folders),
+                    id_cols or ["message_id"])
+
+
+def sum_counts(counts: DataFrame) -> DataFrame:
+    """Stage counts of several batches in one row."""
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in _COUNTS.names])
+
+
+def sum_failures(failures: DataFrame) -> DataFrame:
+    """Refused-insert counters of several batches."""
+    return failures.groupBy("counter").agg(F.sum("failures").cast("long").alias("failures"))
 
 
-def stage_count_totals(spark: SparkSession, targets: IngestTargets) -> DataFrame:
-    """The five stage counts summed over all batches written so far."""
-    df = spark.read.parquet(f"{targets.metrics}/stage_counts")
-    cols = ["parsed", "parse_failed", "enveloped", "serialized", "serialization_failed"]
-    return df.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
+METRICS = {"stage_counts": (_COUNTS, sum_counts), "failures_by_topic": (_FAILURES, sum_failures)}
 
 
-def failure_counter_totals(spark: SparkSession, targets: IngestTargets) -> DataFrame:
-    """Refused-insert counters summed over all batches written so far."""
-    df = spark.read.parquet(f"{targets.metrics}/failures_by_topic")
-    return df.groupBy("counter").agg(F.sum("failures").cast("long").alias("failures"))
+def metric_totals(spark: SparkSession, targets: IngestTargets, name: str) -> DataFrame:
+    """One of the two metrics summed over all batches written so far."""
+    schema, total = METRICS[name]
+    return total(read_batches(spark, f"{targets.metrics}/{name}", "parquet", schema))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from changeflow import config as C
 from changeflow import storage
 from changeflow.functions import attributes as A
+from changeflow.functions import strict_json as J
+from changeflow.functions import times
 from changeflow.operators import failures as FL
 from changeflow.operators import reports as RP
 from changeflow.operators import rows as R
@@ -28,6 +30,7 @@ from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
+from changeflow.sinks.files import batch_id_of, write_batch
 from changeflow.sources import messages as M
 from changeflow.sources import registry as G
 
@@ -64,9 +67,8 @@ def _valid(spark, tables_dir, clock=C.DEFAULT_CLOCK, checked=False):
 
 
 def _with_registered(spark, tables_dir, df):
-    names = [r["destination"] for r in registry_table(spark, tables_dir)
-             .select("destination").where(F.col("destination").isNotNull()).distinct().collect()]
-    return df.withColumn("registered", F.col("destination").isin(*names) if names else F.lit(False))
+    known = registry_table(spark, tables_dir).select("destination", F.lit(True).alias("registered")).distinct()
+    return df.join(known, "destination", "left").withColumn("registered", F.coalesce("registered", F.lit(False)))
 
 
 # ---------------------------------------------------------------- validation
@@ -296,13 +298,32 @@ def publish_append_reconciliation(spark: SparkSession, tables_dir: str,
     return RP.publish_append_reconciliation(_valid(spark, tables_dir, clock, checked=True))
 
 
-def latest_change_per_key(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
-    """Current state per destination and key after merging all accepted changes."""
-    root = storage.new_run_dir(spark, "state")
-    v = _valid(spark, tables_dir, clock, checked=True).where(F.col("accepted"))
-    # The stored state is written per destination; the view drops deleted entities.
-    ST.merge_changes(None, v).write.partitionBy("destination").parquet(f"{root}/state")
-    return ST.current(spark.read.parquet(f"{root}/state"))
+def latest_change_per_key(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK,
+                          store: str | None = None) -> DataFrame:
+    """Current state per destination and key after merging all accepted changes.
+
+    With a ``store`` kept between runs, the changes are merged into its state.
+    """
+    changes = _valid(spark, tables_dir, clock, checked=True).where(F.col("accepted"))
+    store = store or storage.new_run_dir(spark, "state")
+    return ST.current(ST.merge_into_store(spark, store, changes))
+
+
+def current_state_snapshot(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK,
+                           store: str | None = None) -> DataFrame:
+    """The stored state, delete markers included, after merging each day's arrivals in turn."""
+    store = store or storage.new_run_dir(spark, "snapshot")
+    accepted = _valid(spark, tables_dir, clock, checked=True).where(F.col("accepted"))
+    accepted.select(*ST.STORED_COLUMNS, times.utc_date(F.col("received_at")).cast("string").alias("day")) \
+        .write.partitionBy("day").parquet(f"{store}/changes")
+    changes = spark.read.parquet(f"{store}/changes")
+    state = None
+    for day in sorted(str(r["day"]) for r in changes.select("day").distinct().collect()):
+        state = ST.merge_into_store(spark, f"{store}/state", changes.where(F.col("day") == day))
+    state = state if state is not None else changes
+    deleted = F.col("event") == F.lit(C.DELETED)
+    return state.select("destination", "key", "message_id", "publish_time", deleted.alias("deleted"),
+                        F.when(~deleted, F.col("data")).alias("data"))
 
 
 # ---------------------------------------------------------------- dead-letter history
@@ -331,6 +352,23 @@ def recheck_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.recheck_dead_letters(_error_records(spark, tables_dir), registry(spark, tables_dir))
 
 
+def dead_letter_retry(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Append stored dead letters that the registry now accepts to their tables, and mark them.
+
+    With a ``target`` folder kept between runs, a repeated retry replaces its
+    earlier output and so appends no row twice.
+    """
+    root = target or storage.new_run_dir(spark, "retry")
+    reg = registry(spark, tables_dir)
+    retried = H.retry_dead_letters(_error_records(spark, tables_dir), reg)
+    columns = ["error_table", "timestamp", "payloadString", "destination", "retried"]
+    marked = spark.read.schema(retried.select(*columns).schema).parquet(
+        write_batch(retried.select(*columns), f"{root}/retried", "parquet", DL.HISTORY))
+    accepted = marked.where("retried").withColumn(R.ROOT, J.parse(J.strip_bom(F.col("payloadString"))))
+    TB.write_routed_tables(accepted, reg, f"{root}/warehouse", f"retry-{DL.HISTORY}")
+    return marked
+
+
 # ---------------------------------------------------------------- sources
 
 def read_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,9 +406,9 @@ def publish_envelopes(spark: SparkSession, tables_dir: str, clock: str = C.DEFAU
 
 
 def _staged_run(spark, tables_dir, label, clock, minutes=C.DEFAULT_WINDOW_MINUTES, messages=None,
-                batch_id="run"):
+                batch_id="run", root=None):
     reg = registry(spark, tables_dir)
-    targets = IG.IngestTargets.under(storage.new_run_dir(spark, label))
+    targets = IG.IngestTargets.under(root or storage.new_run_dir(spark, label))
     msgs = messages if messages is not None else messages_table(spark, tables_dir)
     out = IG.run_ingest_batch(spark, msgs, reg, targets, batch_id, clock, minutes)
     return reg, targets, out
@@ -381,14 +419,11 @@ def write_routed_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEF
     reg, targets, _ = _staged_run(spark, tables_dir, "tables", clock)
     counts = None
     for d in reg.registered():
-        t = TB.read_table(spark, reg, targets.warehouse, d) \
-            if storage.path_exists(spark, TB.table_folder(targets.warehouse, reg.locations[d])) else None
-        part = (t.agg(F.count(F.lit(1)).alias("appended"),
-                      F.count_if(F.col("event") == C.INTEGRATED).alias("integrated"),
-                      F.count_if(F.col("event") == C.DELETED).alias("deleted"))
-                .select(F.lit(d).alias("destination"), "*")) if t is not None else \
-            spark.range(1).select(F.lit(d).alias("destination"), *[
-                F.lit(0).cast("long").alias(c) for c in ("appended", "integrated", "deleted")])
+        part = (TB.read_table(spark, reg, targets.warehouse, d)
+                .agg(F.count(F.lit(1)).alias("appended"),
+                     F.count_if(F.col("event") == C.INTEGRATED).alias("integrated"),
+                     F.count_if(F.col("event") == C.DELETED).alias("deleted"))
+                .select(F.lit(d).alias("destination"), "*"))
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
@@ -409,6 +444,23 @@ def write_reject_files(spark: SparkSession, tables_dir: str,
     return RJ.read_reject_files(spark, path).drop("batch")
 
 
+def reject_file_history(spark: SparkSession, tables_dir: str, minutes: int = C.DEFAULT_WINDOW_MINUTES,
+                        path: str | None = None, split: str = "2025-03-10T00:00:00Z") -> DataFrame:
+    """Reject files of three runs under one path, read back with the name of the run.
+
+    The runs take the messages received before ``split``, those since, and all
+    of them; the first then runs again and replaces its own files only.
+    """
+    path = path or storage.new_run_dir(spark, "reject-history") + "/rejects"
+    rejects = RP.windowed(_processed(spark, tables_dir).where(~F.col("valid")), minutes)
+    early = F.col("received_at") < times.instant_literal(split)
+    for run, part in (("early", early), ("late", ~early), ("again", F.lit(True)), ("early", early)):
+        RJ.write_reject_files(rejects.where(part), path, batch_id_of(run, 0))
+    back = RJ.read_reject_files(spark, path)
+    return back.select(F.regexp_replace("batch", "-[0-9]+$", "").alias("run"), "window_start", "window_end",
+                       "jsonPayload", "errorMessage", "errorStackTrace")
+
+
 def compact_reject_files(spark: SparkSession, tables_dir: str,
                          minutes: int = C.DEFAULT_WINDOW_MINUTES, batches: int = 3) -> DataFrame:
     """Reject files written in several batches, compacted to one file per window, read back."""
@@ -422,11 +474,13 @@ def compact_reject_files(spark: SparkSession, tables_dir: str,
     return RJ.read_compacted_rejects(spark, f"{root}/compacted")
 
 
-def append_dead_letters_to_history(spark: SparkSession, tables_dir: str,
-                                   clock: str = C.DEFAULT_CLOCK) -> DataFrame:
-    """Append a run's dead-letter rows to the existing error tables; rows before, added, after."""
-    root = storage.new_run_dir(spark, "history")
-    store = f"{root}/dead_letters"
+def append_dead_letters_to_history(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK,
+                                   store: str | None = None) -> DataFrame:
+    """Append a run's dead-letter rows to the existing error tables; rows before, added, after.
+
+    With a ``store`` kept between runs, the existing rows are imported once.
+    """
+    store = store or storage.new_run_dir(spark, "history") + "/dead_letters"
     history = _error_records(spark, tables_dir)
     DL.import_dead_letter_history(history, store)
     before = history.groupBy("error_table").agg(F.count(F.lit(1)).alias("rows_before"))
@@ -460,11 +514,16 @@ def run_ingest_from_topic(spark: SparkSession, tables_dir: str, start: str = C.D
 def run_ingest_backfill_range(spark: SparkSession, tables_dir: str,
                               start: str = C.DEFAULT_BACKFILL_FROM, end: str = C.DEFAULT_BACKFILL_TO,
                               clock: str = C.DEFAULT_CLOCK,
-                              minutes: int = C.DEFAULT_WINDOW_MINUTES) -> DataFrame:
-    """The whole job over one publish-time range; re-running the range replaces its outputs."""
+                              minutes: int = C.DEFAULT_WINDOW_MINUTES,
+                              target: str | None = None) -> DataFrame:
+    """The whole job over one publish-time range.
+
+    With a ``target`` folder kept between runs, running the range again replaces
+    its earlier outputs there.
+    """
     msgs = M.in_publish_range(messages_table(spark, tables_dir), start, end)
     batch = "range-" + "".join(ch for ch in start + "-" + end if ch.isalnum() or ch == "-")
-    return _staged_run(spark, tables_dir, "backfill", clock, minutes, msgs, batch)[2]
+    return _staged_run(spark, tables_dir, "backfill", clock, minutes, msgs, batch, target)[2]
 
 
 def run_ingest_from_broker(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK,

@@ -50,10 +50,17 @@ def process_messages(messages: DataFrame, clock: str = C.DEFAULT_CLOCK,
     df = E.extract_data(df)
     df = E.build_envelopes(df, clock)
     df = E.serialize_envelopes(df)
-    df = df.withColumn("serialized", F.col("valid") & F.col("value").isNotNull())
+    # A valid message whose envelope cannot be rendered is rejected.
+    unrendered = F.col("valid") & F.col("value").isNull()
+    df = df.withColumns({
+        "serialized": F.col("valid") & F.col("value").isNotNull(),
+        "jsonPayload": F.when(unrendered, F.col("payload_text")).otherwise(F.col("jsonPayload")),
+        "errorMessage": F.when(unrendered, F.lit(C.UNRENDERED_MESSAGE)).otherwise(F.col("errorMessage")),
+        "errorStackTrace": F.when(unrendered, F.lit(C.SERIALIZATION_FAILED))
+        .otherwise(F.col("errorStackTrace")),
+    })
     if registry is not None:
         df = R.check_rows(df, registry).withColumnRenamed("reason", "check_reason")
-        # A valid message whose envelope cannot be rendered is rejected.
         rejected = ~F.col("valid") | F.col("value").isNull()
         df = df.withColumns({
             "outcome": F.when(rejected, F.lit(C.OUTCOME_REJECTED))
@@ -66,11 +73,6 @@ def process_messages(messages: DataFrame, clock: str = C.DEFAULT_CLOCK,
     return df
 
 
-def valid_only(processed: DataFrame) -> DataFrame:
-    """The rows that passed validation."""
-    return processed.where(F.col("valid"))
-
-
 def outcomes(processed: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """One row per message: outcome, reason, and destination and event when valid."""
     ids = id_cols or ["message_id"]

@@ -30,20 +30,6 @@ BROKER_RECORD_SCHEMA = T.StructType([
     ]))),
 ])
 
-METADATA_TYPE = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("processDate", T.StringType()),
-    T.StructField("ingestPubsub", T.StringType()),
-    T.StructField("processId", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
-
-# Envelope content: the data member stays JSON text until a table types it.
-CONTENT_TYPE = T.StructType([
-    T.StructField("metadata", METADATA_TYPE),
-    T.StructField("data", T.StringType()),
-])
-
 # Fields of a reject record, as written to the reject files.
 REJECT_FIELDS = ["jsonPayload", "errorMessage", "errorStackTrace"]
 
@@ -61,5 +47,3 @@ DEAD_LETTER_SCHEMA = T.StructType([
     T.StructField("stacktrace", T.StringType()),
 ])
 DEAD_LETTER_FIELDS = [f.name for f in DEAD_LETTER_SCHEMA.fields]
-
-OUTCOME_COLUMNS = ["message_id", "outcome", "reason", "destination", "event"]

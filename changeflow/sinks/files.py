@@ -1,19 +1,31 @@
-"""Batch-scoped, replay-safe file writes.
+"""Batch-scoped writes that never touch what is already there.
 
-Every sink partitions its output by a ``batch`` column and overwrites only
-the partitions it writes (dynamic partition overwrite), so writing a batch
-again replaces that batch's files instead of adding to them, and Spark's
-commit protocol keeps readers from seeing a half-written batch.
+Each write puts its files into a new folder, ``batch=<id>/version=<time>``, which
+Spark marks as complete when all of them are in place.  Readers take the latest
+complete version of each batch.  So a batch that is written again replaces all
+of its earlier output, also where the new output is empty or falls into other
+partitions, and a reader sees either the old or the new version as a whole.
+Older versions stay until someone removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 BATCH = "batch"
+VERSION = "version"
+
+
+def batch_id_of(run_name: str, number: int) -> str:
+    """The id of a run's batch: stable when the batch is repeated, and apart from other runs'."""
+    return f"{run_name}-{number:010d}"
 
 
 def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> list[object]:
@@ -29,9 +41,33 @@ def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> lis
         return [f.result() for f in futures]
 
 
-def write_batch(df: DataFrame, path: str, fmt: str, partition_cols: list[str]) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions present in it."""
-    (df.write.format(fmt).mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols)
-     .save(path))
+def write_batch(df: DataFrame, path: str, fmt: str, batch_id: str, by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the new version of a batch, partitioned by ``by``; returns its folder."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{path.rstrip('/')}/{BATCH}={quote(batch_id, safe='')}/{VERSION}={version}"
+    df.write.format(fmt).partitionBy(*by).save(folder)
+    return folder
+
+
+def latest_versions(spark: SparkSession, path: str, batch_id: str | None = None) -> dict[str, str]:
+    """The folder of the latest complete version of each batch (or of one batch)."""
+    jvm = spark.sparkContext._jvm
+    one = "*" if batch_id is None else quote(batch_id, safe="")
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={one}/{VERSION}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(str(f.getPath().getParent()) for f in found or [])
+    return {unquote(f.split(f"/{BATCH}=")[-1].split("/")[0]): f for f in folders}
+
+
+def read_batches(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
+                 batch_id: str | None = None) -> DataFrame:
+    """The rows of each batch's latest version (or of one batch), with their ``batch``.
+
+    ``schema`` lists the columns, those the batches are partitioned by included.
+    """
+    folders = latest_versions(spark, path, batch_id)
+    full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], full)
+    return (spark.read.format(fmt).schema(full).option("basePath", path)
+            .load(list(folders.values())).select(*full.names))

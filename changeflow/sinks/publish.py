@@ -7,16 +7,16 @@ broker target would use ``format("kafka")`` with the same ``value`` column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeflow.sinks.files import BATCH, write_batch
+from changeflow.sinks.files import read_batches, write_batch
 
 
 def publish_envelopes(envelopes: DataFrame, target: str, batch_id: str) -> None:
     """Write every envelope's ``value`` as one text record of the batch."""
     if not target:
         raise ValueError("an output target is required")
-    write_batch(envelopes.select("value").withColumn(BATCH, F.lit(batch_id)), target, "text", [BATCH])
+    write_batch(envelopes.select("value"), target, "text", batch_id)
 
 
 def publish_to_kafka(envelopes: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -33,4 +33,5 @@ def publish_to_kafka(envelopes: DataFrame, bootstrap_servers: str, topic: str) -
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """The published records, one ``value`` per record."""
-    return spark.read.text(target).select("value")
+    return read_batches(spark, target, "text", T.StructType([T.StructField("value", T.StringType())])) \
+        .select("value")

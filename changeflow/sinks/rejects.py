@@ -1,24 +1,25 @@
 """Reject files: Avro records of invalid messages, one folder per window.
 
-Each window's folder holds one file per batch (the batch is a sub-folder), so
-late rejects of an already written window are never lost, and writing a
-batch again replaces exactly its own files.  :func:`compact_reject_files`
-later merges a window's batch files into one.
+Each batch has its own folders, one per window, so late rejects of an already
+written window are never lost.  :func:`compact_reject_files` later merges the
+files of closed windows, one file for each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions import times
 from changeflow.schemas import REJECT_FIELDS
-from changeflow.sinks.files import BATCH, write_batch
+from changeflow.sinks.files import BATCH, read_batches, write_batch
 
 # The Avro data source is built in; its short name is not registered here,
 # so it is addressed by class name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 WINDOW = "window"
+COMPACTED = "compacted"
 
 
 def window_label(start: Column, end: Column) -> Column:
@@ -50,40 +51,36 @@ def write_reject_files(windowed_rejects: DataFrame, path: str, batch_id: str,
         df = df.repartition(tasks, WINDOW, salt)
     else:
         df = df.repartition(tasks, WINDOW)
-    write_batch(df.select(*REJECT_FIELDS, WINDOW, F.lit(batch_id).alias(BATCH)), path, AVRO,
-                [WINDOW, BATCH])
+    write_batch(df.select(*REJECT_FIELDS, WINDOW), path, AVRO, batch_id, (WINDOW,))
 
 
 def read_reject_files(spark: SparkSession, path: str) -> DataFrame:
-    """The reject records with the window of the folder each one is in."""
-    df = spark.read.format(AVRO).load(path)
-    label = F.col(WINDOW).cast("string")
-    return df.select(
+    """The reject records with the window of the folder each one is in, and their batch."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*REJECT_FIELDS, WINDOW]])
+    label = F.col(WINDOW)
+    return read_batches(spark, path, AVRO, schema).select(
         _label_instant(F.substring_index(label, "_", 1)).alias("window_start"),
         _label_instant(F.substring_index(label, "_", -1)).alias("window_end"),
-        *REJECT_FIELDS, F.col(BATCH).cast("string").alias(BATCH))
+        *REJECT_FIELDS, BATCH)
 
 
-def compact_reject_files(spark: SparkSession, source: str, target: str) -> None:
-    """Merge each window's per-batch files into a single Avro file per window.
+def compact_reject_files(spark: SparkSession, source: str, target: str,
+                         closed_by: str | None = None) -> None:
+    """Merge the files of each closed window into a single Avro file.
 
-    The compacted copy is written to ``target`` in one job, so readers of the
-    target see every window whole or not at all; the source files are left
-    as they are.  Compacting again replaces each window's file with an equal one.
+    Windows that end after the time ``closed_by`` are left out; by default all
+    are merged.  The merged copy is a new version in ``target``: readers see the
+    previous version until it is complete.  The source files stay as they are.
     """
     df = read_reject_files(spark, source)
+    if closed_by is not None:
+        df = df.where(F.col("window_end") <= times.instant_literal(closed_by))
     merged = df.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
     tasks = spark.sparkContext.defaultParallelism * 2
-    # Only the window folders being compacted are replaced in the target.
     write_batch(merged.repartition(tasks, WINDOW).select(*REJECT_FIELDS, WINDOW), target, AVRO,
-                [WINDOW])
+                COMPACTED, (WINDOW,))
 
 
 def read_compacted_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Compacted reject files with the window of their folder."""
-    df = spark.read.format(AVRO).load(path)
-    label = F.col(WINDOW).cast("string")
-    return df.select(
-        _label_instant(F.substring_index(label, "_", 1)).alias("window_start"),
-        _label_instant(F.substring_index(label, "_", -1)).alias("window_end"),
-        *REJECT_FIELDS)
+    return read_reject_files(spark, path).drop(BATCH)

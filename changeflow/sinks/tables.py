@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeflow.functions import schema_check as S
 from changeflow.operators import rows as R
-from changeflow.sinks.files import BATCH, run_concurrently, write_batch
+from changeflow.sinks.files import latest_versions, read_batches, run_concurrently, write_batch
 from changeflow.sources.registry import Registry
 
 
@@ -26,26 +25,30 @@ def table_folder(warehouse: str, location: str) -> str:
 
 
 def write_routed_tables(accepted: DataFrame, registry: Registry, warehouse: str, batch_id: str,
-                        destinations: list[str] | None = None) -> dict[str, str]:
+                        destinations: list[str] | None = None,
+                        route: str = "destination") -> dict[str, str]:
     """Append each registered destination's accepted rows to its table.
 
     ``accepted`` holds accepted envelope rows with a ``destination`` column
     and the envelope root (see :func:`changeflow.operators.rows.envelope_root`).
-    One distributed write runs per destination that has rows; ``destinations``
-    lists them when the caller already knows, else they are counted first.
-    Returns the folders written.
+    One distributed write runs per destination that has rows or had rows of this
+    batch before; ``destinations`` lists them when the caller already knows.
+    ``route`` names the column to select a destination's rows by; if ``accepted``
+    is partitioned by it, each write reads only its own files.  Returns the
+    folders written.
     """
     if destinations is None:
         names = registry.registered()
         present = (accepted.where(F.col("destination").isin(*names)).select("destination")
                    .distinct().collect()) if names else []
         destinations = sorted(r["destination"] for r in present)
-    written = {d: table_folder(warehouse, registry.locations[d])
-               for d in destinations if d in registry.locations}
+    folders = {d: table_folder(warehouse, location) for d, location in registry.locations.items()}
+    written = {d: folder for d, folder in folders.items()
+               if d in destinations or latest_versions(accepted.sparkSession, folder, batch_id)}
 
     def write(d: str) -> None:
-        rows = R.typed_rows(accepted.where(F.col("destination") == F.lit(d)), registry, d)
-        write_batch(rows.withColumn(BATCH, F.lit(batch_id)), written[d], "parquet", [BATCH])
+        rows = R.typed_rows(accepted.where(F.col(route) == F.lit(d)), registry, d)
+        write_batch(rows, written[d], "parquet", batch_id)
 
     run_concurrently([lambda d=d: write(d) for d in written])
     return written
@@ -54,6 +57,4 @@ def write_routed_tables(accepted: DataFrame, registry: Registry, warehouse: str,
 def read_table(spark: SparkSession, registry: Registry, warehouse: str, destination: str) -> DataFrame:
     """A destination table with its declared schema (plus the batch column)."""
     folder = table_folder(warehouse, registry.locations[destination])
-    schema = S.table_schema(registry.schema_of(destination))
-    schema = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType())])
-    return spark.read.schema(schema).parquet(folder)
+    return read_batches(spark, folder, "parquet", S.table_schema(registry.schema_of(destination)))

@@ -3,8 +3,7 @@
 Each registry row names a destination ``project:dataset.table``, the folder
 of its table and its schema as a JSON array of fields ``{name, type, mode,
 fields}``.  The schema is flattened with Spark (one level per pass, so the
-number of passes is the schema depth, not the data size), and the bounded
-result is read to the driver to build the column expressions that check and
+number of passes is the schema depth, not the data size), and the result is read to the driver to build the column expressions that check and
 type rows.
 """
 
@@ -15,13 +14,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow import config as C
 from changeflow.functions import strict_json as J
 
 FIELD_TYPES = ("STRING", "INTEGER", "FLOAT", "BOOLEAN", "TIMESTAMP", "RECORD")
 FIELD_MODES = ("NULLABLE", "REQUIRED", "REPEATED")
-# Records nest at most this deep, as in the warehouse the tables live in.
-MAX_SCHEMA_DEPTH = 15
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -34,28 +30,23 @@ def field_rows(registry: DataFrame) -> DataFrame:
 
     Rows with a problem mark their destination's schema as unreadable; a
     destination whose schema text is not a field array gets one row with a
-    null path and its problem.  The schema text is parsed once as VARIANT and
-    walked one nesting level per pass over the (tiny, cached) registry, so
-    the number of passes is the schema depth.
+    null path and its problem.  The schema text is parsed as VARIANT and walked
+    one nesting level per pass over the (small) registry.
     """
-    is_array = F.coalesce(
-        F.ltrim(F.col("schema_json")).startswith("[")
-        & J.validity(F.col("schema_json").cast("binary"))["valid"], F.lit(False))
-    parsed = registry.select(
-        "destination", is_array.alias("is_array"),
-        F.try_variant_get(F.try_parse_json("schema_json"), "$", "array<variant>").alias("fs"))
-    roots = parsed.where(~F.col("is_array") | F.col("fs").isNull()).select(
+    body = J.validity(F.col("schema_json").cast("binary"))["parsed"]
+    parsed = registry.select("destination", F.try_variant_get(body, "$[0]", "array<variant>").alias("fs"))
+    roots = parsed.where(F.col("fs").isNull()).select(
         "destination", *[F.lit(None).cast(t).alias(c) for c, t in (
             ("path", "string"), ("name", "string"), ("type", "string"),
             ("mode", "string"), ("depth", "int"), ("pos", "int"))],
         F.lit("schema_json is not a JSON array of fields").alias("problem"))
 
-    level = parsed.where(F.col("is_array") & F.col("fs").isNotNull()).select(
+    level = parsed.select(
         "destination", F.lit(None).cast("string").alias("parent"),
-        F.posexplode("fs").alias("pos", "e")).cache()
-    cached = [level]
-    out = [roots]
-    for depth in range(1, MAX_SCHEMA_DEPTH + 1):
+        F.posexplode("fs").alias("pos", "e"))
+    out, depth = [roots], 0
+    while not level.isEmpty():
+        depth += 1
         name = F.try_variant_get("e", "$.name", "string")
         ftype = F.upper(F.try_variant_get("e", "$.type", "string"))
         mode = F.upper(F.coalesce(F.try_variant_get("e", "$.mode", "string"), F.lit("NULLABLE")))
@@ -63,23 +54,18 @@ def field_rows(registry: DataFrame) -> DataFrame:
         problem = (F.when(F.try_variant_get("e", "$", "struct<>").isNull(),
                           "field is not an object")
                    .when(name.isNull() | (name == ""), "field without a name")
+                   .when(ftype.isNull(), "field without a type")
                    .when(~ftype.isin(*FIELD_TYPES), "unknown field type")
                    .when(~mode.isin(*FIELD_MODES), "unknown field mode")
                    .when((ftype == "RECORD") & F.coalesce(F.size(children) <= 0, F.lit(True)),
-                         "record without fields")
-                   .when(F.lit(depth == MAX_SCHEMA_DEPTH) & (ftype == "RECORD"),
-                         "schema nested too deep"))
+                         "record without fields"))
         out.append(level.select(
             "destination", F.concat_ws(".", "parent", name).alias("path"), name.alias("name"),
             ftype.alias("type"), mode.alias("mode"), F.lit(depth).alias("depth"), "pos",
             problem.alias("problem")))
-        nxt = level.where((ftype == "RECORD") & children.isNotNull()).select(
+        level = level.where((ftype == "RECORD") & children.isNotNull()).select(
             "destination", F.concat_ws(".", "parent", name).alias("parent"),
-            F.posexplode(children).alias("pos", "e")).cache()
-        cached.append(nxt)
-        if depth == MAX_SCHEMA_DEPTH or nxt.isEmpty():
-            break
-        level = nxt
+            F.posexplode(children).alias("pos", "e"))
     rows = out[0]
     for o in out[1:]:
         rows = rows.unionByName(o)
@@ -129,8 +115,13 @@ class Registry:
     invalid: dict[str, str]                    # destination -> problem
 
     def registered(self) -> list[str]:
+        """Destinations whose schema can be read, and so have a table to write to."""
         return sorted(self.locations)
 
+    def names(self) -> list[str]:
+        """Every registered destination, also those whose schema cannot be read."""
+        return sorted({*self.locations, *self.invalid})
+
     def schema_of(self, destination: str) -> list[Field]:
         for key, dests in self.destinations.items():
             if destination in dests:
@@ -141,14 +132,10 @@ class Registry:
 def load_registry(registry: DataFrame) -> Registry:
     """Flatten the registry and read the bounded field list to the driver.
 
-    Destinations whose schema cannot be read are reported in ``invalid`` and
-    treated as unregistered.
+    Destinations whose schema cannot be read are reported in ``invalid``; rows
+    sent to them are refused.
     """
-    rows_df = field_rows(registry)
-    n = rows_df.count()
-    if n > C.MAX_REGISTRY_FIELDS:
-        raise ValueError(f"registry declares {n} fields; more than {C.MAX_REGISTRY_FIELDS}")
-    rows = rows_df.collect()
+    rows = field_rows(registry).collect()
     bad: dict[str, str] = {}
     seen: set[tuple[str, str]] = set()
     for r in rows:

@@ -3,12 +3,12 @@
 Each micro-batch runs :func:`changeflow.plans.ingest.run_ingest_batch` inside
 ``foreachBatch`` with a batch id made of the run name and the epoch id.
 ``foreachBatch`` is at-least-once: after a failure Spark replays the epoch
-with the same input, and because every sink replaces that batch's
-partitions, the replay leaves each sink as one clean run would.  The
+with the same input, and because every sink shows the latest version of a
+batch, the replay leaves each sink as one clean run would.  The
 checkpoint records processed input, so a restart resumes the backlog.
 
-After every batch the stage counts and refused-insert counters summed over
-all batches so far are written as running totals.
+After every batch its stage counts and refused-insert counters are added to the
+totals of the batch before it and written as running totals.
 """
 
 from __future__ import annotations
@@ -22,16 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow import config as C
 from changeflow.operators import validate as V
 from changeflow.plans import ingest as IG
-from changeflow.sinks.files import BATCH, write_batch
+from changeflow.sinks.files import BATCH, batch_id_of, latest_versions, read_batches, write_batch
 from changeflow.sources.registry import Registry
 
 
-def batch_id_of(run_name: str, epoch_id: int) -> str:
-    """A batch id that is stable across replays of one epoch."""
-    return f"{run_name}-{epoch_id:010d}"
-
-
-def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Registry,
+def start_ingest_stream(spark: SparkSession, messages: DataFrame,
+                        registry: Registry | Callable[[], Registry],
                         targets: IG.IngestTargets, checkpoint: str, run_name: str,
                         clock: str | None = C.DEFAULT_CLOCK,
                         window_minutes: int = C.DEFAULT_WINDOW_MINUTES,
@@ -43,16 +39,19 @@ def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Regi
     ``run_name`` scopes batch ids to this checkpoint: a new checkpoint must
     use a new run name, or its epoch ids would replace an older run's batches.
     With ``clock`` None each batch is stamped with the wall-clock time it
-    first ran, recorded so that a replay stamps the same time.
+    first ran, recorded so that a replay stamps the same time.  ``registry`` may
+    be a function, which is then asked before every batch, so that rows of tables
+    registered while the stream runs are appended from then on.
     """
     targets.check()
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         bid = batch_id_of(run_name, epoch_id)
         stamp = clock if clock is not None else IG.batch_clock(batch.sparkSession, targets, bid)
-        IG.run_ingest_batch(batch.sparkSession, batch, registry, targets, bid, stamp,
+        known = registry() if callable(registry) else registry
+        IG.run_ingest_batch(batch.sparkSession, batch, known, targets, bid, stamp,
                             window_minutes, id_cols=id_cols, on_sink=on_sink)
-        publish_running_totals(batch.sparkSession, targets, bid)
+        publish_running_totals(batch.sparkSession, targets, bid, batch_id_of(run_name, epoch_id - 1))
 
     writer = messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -62,19 +61,20 @@ def start_ingest_stream(spark: SparkSession, messages: DataFrame, registry: Regi
     return writer.start()
 
 
-def publish_running_totals(spark: SparkSession, targets: IG.IngestTargets, batch_id: str) -> None:
-    """Write the totals over all batches so far, tagged with the batch just finished."""
-    write_batch(IG.stage_count_totals(spark, targets).withColumn(BATCH, F.lit(batch_id)),
-                f"{targets.metrics}/stage_count_totals", "parquet", [BATCH])
-    write_batch(IG.failure_counter_totals(spark, targets).withColumn(BATCH, F.lit(batch_id)),
-                f"{targets.metrics}/failure_counter_totals", "parquet", [BATCH])
+def publish_running_totals(spark: SparkSession, targets: IG.IngestTargets, batch_id: str,
+                           previous: str) -> None:
+    """Write the totals up to a batch: those of the batch before it plus its own."""
+    for name, (schema, total) in IG.METRICS.items():
+        read = lambda folder, batch: read_batches(spark, f"{targets.metrics}/{folder}", "parquet", schema, batch)
+        both = read(f"{name}_totals", previous).unionByName(read(name, batch_id))
+        write_batch(total(both).coalesce(1), f"{targets.metrics}/{name}_totals", "parquet", batch_id)
 
 
 def latest_totals(spark: SparkSession, targets: IG.IngestTargets, name: str) -> DataFrame:
-    """The running totals published after the most recent batch."""
-    df = spark.read.parquet(f"{targets.metrics}/{name}")
-    last = df.agg(F.max(BATCH).alias("_last"))
-    return df.join(last, df[BATCH] == last["_last"]).drop(BATCH, "_last")
+    """The running totals of a metric published after the most recent batch."""
+    folder = f"{targets.metrics}/{name}_totals"
+    last = max(latest_versions(spark, folder), default="")
+    return read_batches(spark, folder, "parquet", IG.METRICS[name][0], last).drop(BATCH)
 
 
 def start_reject_window_stream(messages: DataFrame, output: str, checkpoint: str,

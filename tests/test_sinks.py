@@ -15,6 +15,7 @@ from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
+from changeflow.sinks.files import latest_versions
 
 from helpers import utc
 
@@ -22,8 +23,7 @@ from helpers import utc
 def sink_counts(spark, reg, targets):
     appended = 0
     for d in reg.registered():
-        if os.path.exists(TB.table_folder(targets.warehouse, reg.locations[d])):
-            appended += TB.read_table(spark, reg, targets.warehouse, d).count()
+        appended += TB.read_table(spark, reg, targets.warehouse, d).count()
     return {
         "rejects": RJ.read_reject_files(spark, targets.rejects).count(),
         "published": PB.read_published(spark, targets.output).count(),
@@ -46,7 +46,7 @@ def test_whole_job_replays_without_duplicates(spark, small, scratch):
     assert first["appended"] == outcome[C.OUTCOME_APPENDED]
     assert first["dead_letters"] == outcome[C.OUTCOME_DEAD_LETTERED]
     assert first["published"] == outcome[C.OUTCOME_APPENDED] + outcome[C.OUTCOME_DEAD_LETTERED]
-    totals = IG.stage_count_totals(spark, targets).first()
+    totals = IG.metric_totals(spark, targets, "stage_counts").first()
     assert totals["parse_failed"] == outcome[C.OUTCOME_REJECTED]
 
 
@@ -78,19 +78,18 @@ def test_reject_files_round_trip_and_compact(spark, scratch):
     back = RJ.read_reject_files(spark, path)
     cols = ["window_start", "window_end", "jsonPayload", "errorMessage", "errorStackTrace"]
     assert back.count() == 7
-    windows = glob.glob(f"{path}/window=*")
-    assert len(windows) == 2
-    for w in windows:
-        for b in glob.glob(f"{w}/batch=*"):
-            assert len(glob.glob(f"{b}/*.avro")) == 1
+    windows = glob.glob(f"{path}/batch=*/version=*/window=*")
+    assert len({os.path.basename(w) for w in windows}) == 2
+    assert all(len(glob.glob(f"{w}/*.avro")) == 1 for w in windows)
     RJ.compact_reject_files(spark, path, compacted)
     RJ.compact_reject_files(spark, path, compacted)
     merged = RJ.read_compacted_rejects(spark, compacted)
     assert sorted(map(tuple, merged.select(cols).collect())) == \
         sorted(map(tuple, back.select(cols).collect()))
-    for w in glob.glob(f"{compacted}/window=*"):
+    [latest] = latest_versions(spark, compacted).values()
+    for w in glob.glob(f"{latest.removeprefix('file:')}/window=*"):
         assert len(glob.glob(f"{w}/*.avro")) == 1
-    fields = spark.read.format(RJ.AVRO).load(compacted).drop("window").columns
+    fields = spark.read.format(RJ.AVRO).load(latest).drop("window").columns
     assert fields == ["jsonPayload", "errorMessage", "errorStackTrace"]
 
 
