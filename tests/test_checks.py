@@ -167,3 +167,38 @@ def test_signature_fast_path_only_passes_fitting_rows(spark, checked, odd):
                          process_messages(jobs.messages_table(spark, odd)).where("valid"))
     assert sum(r["fast"] for r in big) > len(big) // 2
     assert all(outside_data(r) for r in big if r["fast"])
+
+
+@pytest.mark.parametrize("member, text", [("user_id", "12\n"), ("ratio", "1.5\n"), ("at", "2025-03-03T00:00:00Z\n")])
+def test_a_final_line_break_makes_a_value_unfit(spark, member, text):
+    reg = G.load_registry(registry_df(spark))
+    for value, reason in ((text.strip(), None), (text, C.TYPE_MISMATCH)):
+        body = json.dumps({"data": {"event_id": 1, member: value}})
+        row = process_messages(messages(spark, [(1, body, ROUTE, utc(2025, 3, 3))]), registry=reg).first()
+        assert row["check_reason"] == reason
+
+
+def nested(depth):
+    field = LEAF("leaf", "STRING")
+    for level in range(depth - 1):
+        field = {"name": f"level{level}", "type": "RECORD", "fields": [field]}
+    return [field]
+
+
+def test_registrations_of_any_depth_and_layout(spark):
+    extra = [("p:d.deep", "p", "d", "deep", json.dumps(nested(17)), "deep"),
+             ("p:d.spaced", "p", "d", "spaced", "\n\t " + json.dumps([LEAF("a", "STRING")]), "spaced"),
+             ("p:d.typeless", "p", "d", "typeless", '[{"name":"a"}]', "typeless"),
+             ("p:d.text", "p", "d", "text", "no json", "text")]
+    df = registry_df(spark, extra)
+    fields, invalid = G.flatten_destination_schemas(df)
+    assert fields.where("destination = 'p:d.deep'").count() == 17
+    assert fields.where("destination = 'p:d.spaced'").count() == 1
+    assert {r["destination"]: r["problem"] for r in invalid.collect()} == {
+        "p:d.typeless": "field without a type", "p:d.text": "schema_json is not a JSON array of fields"}
+    reg = G.load_registry(df)
+    assert reg.registered() == [DEST, "p:d.deep", "p:d.spaced"]
+    route = dict(ROUTE, bigQueryProjectId="p", bigQueryDatasetId="d", bigQueryTableName="typeless")
+    rows = [(1, '{"data":{"event_id":1}}', ROUTE, utc(2025, 3, 3)), (2, "{}", route, utc(2025, 3, 3))]
+    got = {r["message_id"]: r for r in process_messages(messages(spark, rows), registry=reg).collect()}
+    assert got[1]["accepted"] and got[2]["registered"] and not got[2]["accepted"]

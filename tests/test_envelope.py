@@ -5,18 +5,16 @@ from __future__ import annotations
 import json
 
 from changeflow import config as C
+from changeflow.operators.reports import stage_counts
 from changeflow.plans.process import process_messages
 
 from helpers import messages, utc
 
 CLOCK = "2024-02-01T00:00:00.000Z"
-# Made-up person record in the shape of a change message body.
-BODY = ('{"data":{"personalNumber":42,"firstName":"Sam","lastName":"Doe",'
-        '"email":"sam@example.com","creationDate":"2023-12-01T08:00:00.000Z"},'
-        '"processId":"body-1","operationType":"MUTATION","key":"body-key",'
-        '"processDate":"2023-12-31T10:00:00.000Z"}')
-ATTRS = {"processId": "p-1", "key": "k-1", "type": "MUTATION",
-         "processDate": "2023-12-31T09:00:00.000Z"}
+# A made-up parcel scan.  Members beside "data" must not reach the envelope.
+BODY = ('{"scanner": "gate-7", "key": "not this one", "data": {"parcel": {"id": 9001, "grams": 1250.5},'
+        ' "route": ["HUB 2", "DOOR"], "fragile": false, "note": null}}')
+ATTRS = {"key": "parcel-9001", "processId": "run 7", "processDate": "31.12.2023 09:00", "lane": "blue"}
 PUBLISHED = utc(2024, 1, 1, 0, 0, 0, 123456)
 
 
@@ -30,20 +28,20 @@ def test_valid_message_is_stamped_and_becomes_a_delete(spark):
     assert got["attributes"] == {**ATTRS, "ingestPubsub": "2024-01-01T00:00:00.123Z"}
     assert got["event"] == C.DELETED and got["destination"] == "null:null.null"
     assert json.loads(got["value"]) == {
-        "key": "k-1", "event": "DELETED", "publishTime": CLOCK, "timestamp": 1706745600000}
+        "key": "parcel-9001", "event": "DELETED", "publishTime": CLOCK, "timestamp": 1706745600000}
 
 
 def test_mutation_envelope_carries_metadata_and_data(spark):
-    attrs = dict(ATTRS, eventType="MUTATION", topic="people")
+    attrs = dict(ATTRS, eventType="MUTATION", topic="parcels")
     got = processed(spark, [(1, BODY, attrs, PUBLISHED)])[1]
     assert json.loads(got["value"]) == {
-        "topic": "people", "key": "k-1", "event": "INTEGRATED", "publishTime": CLOCK,
+        "topic": "parcels", "key": "parcel-9001", "event": "INTEGRATED", "publishTime": CLOCK,
         "timestamp": 1706745600000,
-        "content": {"metadata": {"key": "k-1", "processDate": "2023-12-31T09:00:00.000Z",
-                                 "ingestPubsub": "2024-01-01T00:00:00.123Z", "processId": "p-1",
+        "content": {"metadata": {"key": "parcel-9001", "processDate": "31.12.2023 09:00",
+                                 "ingestPubsub": "2024-01-01T00:00:00.123Z", "processId": "run 7",
                                  "status": "INTEGRATED"},
                     "data": json.loads(BODY)["data"]}}
-    assert " " not in got["value"].replace("Sam", "").replace("Doe", "")
+    assert got["value"].count(" ") == sum(x.count(" ") for x in ("31.12.2023 09:00", "run 7", "HUB 2"))
 
 
 def test_classification_and_routing(spark):
@@ -106,3 +104,24 @@ def test_stamps_do_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert stamps[0] == stamps[1] == stamps[2] == [
         (1, "2025-03-09T02:10:27.480Z"), (2, "2025-11-02T08:30:00.000Z")]
+
+
+def test_data_keeps_what_variants_would_change(spark):
+    long, half = "7" * 43, "\\ud800"
+    bodies = {1: '{"data":{"n":%s}}' % long, 2: '{"data":{"s":"a%sb","t":"\\ud83d\\ude00"}}' % half,
+              3: '{"data":"Infinity"}', 4: '{"data":%s}' % long, 5: '{"data":["\\ud83d\\ude00",1.50]}'}
+    rows = [(i, b, {"eventType": "MUTATION"}, PUBLISHED) for i, b in bodies.items()]
+    for i, r in processed(spark, rows).items():
+        assert json.loads(r["data"]) == json.loads(bodies[i])["data"]
+        assert json.loads(r["value"])["content"]["data"] == json.loads(bodies[i])["data"]
+
+
+def test_numbers_beyond_any_type_are_rejected_once(spark):
+    body = '{"data":{"n":1e400,"s":"Infinity"}}'
+    rows = [(1, body, {"eventType": "MUTATION"}, PUBLISHED), (2, body, {"eventType": "DELETE"}, PUBLISHED)]
+    df = process_messages(messages(spark, rows), CLOCK)
+    got = {r["message_id"]: r for r in df.collect()}
+    assert got[1]["valid"] and not got[1]["serialized"] and got[1]["value"] is None
+    assert got[1]["jsonPayload"] == body and got[1]["errorStackTrace"] == C.SERIALIZATION_FAILED
+    assert got[2]["serialized"]
+    assert tuple(stage_counts(df).first()) == (2, 0, 2, 1, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
 from changeflow import config as C
 from changeflow.operators import state as ST
@@ -15,7 +16,8 @@ from helpers import utc
 
 def changes(spark, rows):
     return spark.createDataFrame(rows, "destination string, key string, message_id bigint, "
-                                       "publish_time timestamp, event string, data string")
+                                       "publish_time timestamp, event string, data string") \
+        .withColumn("received_at", F.col("publish_time"))
 
 
 def brute_state(rows):
@@ -63,3 +65,15 @@ def test_horizon_is_max_of_strictly_earlier_arrivals(spark):
         want = max(earlier) if earlier else None
         h = got[rec]
         assert (h.replace(tzinfo=dt.timezone.utc) if h else None) == want
+
+
+def test_stored_state_takes_batches_in_any_order(spark, scratch):
+    t = lambda s: utc(2025, 3, 3, 0, 0, s)
+    rows = [("a:b.c", "x", 1, t(1), C.INTEGRATED, "1"), ("a:b.c", "x", 2, t(5), C.DELETED, None),
+            ("a:b.c", "y", 3, t(2), C.INTEGRATED, "2"), ("a:b.d", "x", 4, t(3), C.INTEGRATED, "3")]
+    for order in ([0, 1, 2, 3], [3, 1, 2, 0], [1, 0, 0, 2, 3]):
+        store = f"{scratch}/{''.join(map(str, order))}"
+        for i in order:
+            state = ST.merge_into_store(spark, store, changes(spark, [rows[i]]))
+        assert sorted((r["destination"], r["key"], r["message_id"], r["event"]) for r in state.collect()) == [
+            ("a:b.c", "x", 2, C.DELETED), ("a:b.c", "y", 3, C.INTEGRATED), ("a:b.d", "x", 4, C.INTEGRATED)]

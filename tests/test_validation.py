@@ -82,14 +82,15 @@ def test_edge_cases(spark):
         assert g == classify(raw), body
 
 
-def test_change_message_shapes(spark):
-    # Made-up person record in the shape of a change message body.
-    body = ('{"data":{"personalNumber":42,"firstName":"Sam","lastName":"Doe",'
-            '"email":"sam@example.com","creationDate":"2023-12-01T08:00:00.000Z"},'
-            '"processId":"body-1","operationType":"MUTATION","key":"body-key",'
-            '"processDate":"2023-12-31T10:00:00.000Z"}')
-    assert run(spark, [body.encode(), body[1:].encode()]) == [
-        (True, None), (False, C.TRAILING_TOKENS)]
+def test_bodies_of_any_size_and_depth_count(spark):
+    bodies = ['{"data":' + "[" * 1001 + "]" * 1001 + "}", "9" * 1001, '"' + "x" * 21_000_000 + '"']
+    assert run(spark, [b.encode() for b in bodies]) == [(True, None)] * 3
+
+
+def test_only_json_white_space_makes_a_body_blank(spark):
+    assert run(spark, [" \t\r\n".encode()]) == [(True, None)]
+    blanks = ["\u2028", "\u0085", "  \u2029", "\u00a0", "\x0b"]
+    assert run(spark, [b.encode() for b in blanks]) == [(False, C.MALFORMED_JSON)] * len(blanks)
 
 
 SEEDS = [
