@@ -229,12 +229,15 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str
         "row", "cluster", "tiles", "sketch"), "row"))
     links = verified(tiled(near, "cluster", "tiles"), percent)
     joined = connected(links, f"{folder}/components").toDF("first", "component")
+    # A set without links is a component of its own, named apart from the others.
     groups = (classes.join(joined, "first", "left")
-              .select("same", F.coalesce("component", F.xxhash64("first")).alias("component")))
+              .select("same", F.col("component").isNotNull().alias("linked"),
+                      F.coalesce("component", "first").alias("component")))
     rows = stored(known.select("row", "doc_id", "n_shingles", "same").join(groups, "same", "left")
-                  .select("row", "doc_id", "n_shingles", "component"), f"{folder}/rows")
+                  .select("row", "doc_id", "n_shingles", "linked", "component"), f"{folder}/rows")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "row")).alias("first")
-    lowest = stored(rows.where("component is not null").groupBy("component").agg(first), f"{folder}/lowest")
-    return rows.join(lowest, "component", "left").select(
+    lowest = stored(rows.where("component is not null").groupBy("linked", "component").agg(first),
+                    f"{folder}/lowest")
+    return rows.join(lowest, ["linked", "component"], "left").select(
         "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"), "row")

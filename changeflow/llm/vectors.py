@@ -121,10 +121,10 @@ def near_duplicate_vectors(vectors: DataFrame, folder: str, cosine: float = 0.93
         .mapInArrow(compare, "a bigint, b bigint, links bigint"), f"{folder}/found")
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "row")
     joined = connected(found.select("a", "b"), f"{folder}/components").withColumnRenamed("node", "row")
-    placed = (distinct.select("row", "label", "vector", "lowest", "copies")
-              .join(links, "row", "left").join(joined, "row", "left"))
-    lowest = joined.join(distinct, "row").groupBy("component").agg(F.min("lowest").alias("reached"))
-    classes = stored(placed.join(lowest, "component", "left").select(
+    lowest = stored(joined.join(distinct, "row").groupBy("component").agg(F.min("lowest").alias("reached")),
+                    f"{folder}/lowest")
+    linked = links.join(joined, "row").join(lowest, "component").select("row", "links", "reached")
+    classes = stored(distinct.join(linked, "row", "left").select(
         "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("reached", "lowest").alias("component_id")), f"{folder}/classes")
     result = rows.join(classes, ["label", "vector"], "left").select(
