@@ -150,7 +150,11 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     texts = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].alias("lang"))
     texts = texts.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    chosen = texts.select("lang", F.xxhash64("text").alias("hash")).distinct().withColumn(
+    hashes = texts.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    # Of a frequent language, about three times as many texts as needed are ranked.
+    share = hashes.groupBy("lang").agg((3.0 * texts_per_language / F.count("*")).alias("share"))
+    some = hashes.join(share, "lang").where(F.pmod("hash", F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    chosen = some.withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(
         F.col("rank") <= texts_per_language).select("lang", "hash")
     sample = (texts.withColumn("hash", F.xxhash64("text"))
