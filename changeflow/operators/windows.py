@@ -24,15 +24,17 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.reports import windowed
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
 
 
 def max_received_before(rows: DataFrame, order_col: str = "received_at",
-                        value_col: str = "publish_time", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        value_col: str = "publish_time", buckets: int | None = None) -> DataFrame:
     """Per distinct ``order_col`` value, the max ``value_col`` of rows strictly before it.
 
     Returns columns ``order_col`` and ``horizon`` (null for the earliest rows).
+    By default there is a bucket for every shuffle partition.
     """
+    buckets = buckets or max(LEAST_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     per_time = rows.groupBy(order_col).agg(F.max(value_col).alias("_m"))
     micros = F.unix_micros(F.col(order_col))
     probs = [i / buckets for i in range(1, buckets)]

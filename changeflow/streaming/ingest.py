@@ -79,29 +79,24 @@ def latest_totals(spark: SparkSession, targets: IG.IngestTargets, name: str) ->
 
 def start_reject_window_stream(messages: DataFrame, output: str, checkpoint: str,
                                minutes: int = C.DEFAULT_WINDOW_MINUTES, delay_minutes: int = 0,
-                               shards: int = 16, available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True) -> StreamingQuery:
     """Release each reject window once, after event time passes its end.
 
     The watermark is put on every message, not only on rejects, so event
-    time advances even while no rejects arrive.  A window's rejects are
-    held in state until the watermark passes the window's end, then emitted
-    together and the state dropped; rejects arriving for a closed window are
-    dropped, as a closing writer would.  The state key is salted into
-    ``shards`` so one window's burst spreads over several state rows.
+    time advances even while no rejects arrive.  Each reject is a state row of its
+    own, so a burst in one window spreads over all tasks; it is emitted and its
+    state dropped when the watermark passes the window's end.  Rejects arriving
+    for a closed window are dropped, as a closing writer would.
     """
     watermarked = messages.withWatermark("publish_time", f"{int(delay_minutes)} minutes")
     tagged = V.build_rejects(V.tag_validity(watermarked))
-    reject = F.when(~F.col("valid"), F.struct("message_id", "jsonPayload", "errorMessage",
-                                              "errorStackTrace"))
-    shard = F.pmod(F.xxhash64("message_id"), F.lit(shards))
-    held = (tagged.groupBy(F.window("publish_time", f"{int(minutes)} minutes").alias("w"),
-                           shard.alias("shard"))
-            .agg(F.collect_list(reject).alias("rejects")))
+    # The condition names the event time, or Spark would filter before it sets the watermark.
+    rejects = tagged.where(F.when(F.col("publish_time").isNotNull(), ~F.col("valid")))
+    columns = ["message_id", "jsonPayload", "errorMessage", "errorStackTrace"]
+    held = rejects.groupBy(F.window("publish_time", f"{int(minutes)} minutes").alias("w"), *columns).count()
     released = held.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           F.explode("rejects").alias("r")).select(
-        "window_start", "window_end", "r.message_id", "r.jsonPayload", "r.errorMessage",
-        "r.errorStackTrace")
-    writer = (released.writeStream.format("parquet").outputMode("append")
+                           *columns, F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    writer = (released.drop("copy").writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     if available_now:
         writer = writer.trigger(availableNow=True)
