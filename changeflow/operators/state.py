@@ -10,7 +10,7 @@ order changes arrive in, so merging batch by batch equals merging all at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,3 +68,25 @@ def merge_into_store(spark: SparkSession, store: str, changes: DataFrame) -> Dat
 def current(state: DataFrame) -> DataFrame:
     """Entities whose latest change is an upsert, with that change's data."""
     return state.where(F.col("event") == F.lit(C.INTEGRATED)).select(*STATE_COLUMNS)
+
+
+def change_history(changes: DataFrame, slot: str = "hour") -> DataFrame:
+    """Every version of every entity: its data, ``valid_from`` and ``valid_to`` (null while current).
+
+    A version lasts until the entity's next change; a delete ends one and starts
+    none.  Copies of a change count once, as received last.  Changes are ordered
+    within time slots, and each slot learns when the next one starts, so an
+    entity with a large share of all changes is spread over its slots.
+    """
+    entity = ["destination", "key"]
+    last = F.max(F.struct("received_at", "event", "data")).alias("last")
+    once = (changes.where(F.col("key").isNotNull()).groupBy(*entity, "message_id", "publish_time").agg(last)
+            .withColumn("slot", F.date_trunc(slot, "publish_time")))
+    within = Window.partitionBy(*entity, "slot").orderBy("publish_time", "message_id")
+    starts = once.groupBy(*entity, "slot").agg(F.min("publish_time").alias("start"))
+    after = starts.select(*entity, "slot", F.lead("start").over(
+        Window.partitionBy(*entity).orderBy("slot")).alias("after"))
+    return (once.withColumn("next", F.lead("publish_time").over(within)).join(after, [*entity, "slot"])
+            .where(F.col("last.event") == F.lit(C.INTEGRATED))
+            .select(*entity, "message_id", F.col("publish_time").alias("valid_from"),
+                    F.coalesce("next", "after").alias("valid_to"), "last.data"))

@@ -19,11 +19,13 @@ from changeflow.functions import attributes as A
 from changeflow.functions import strict_json as J
 from changeflow.functions import times
 from changeflow.operators import failures as FL
+from changeflow.operators import proposals as PR
 from changeflow.operators import reports as RP
 from changeflow.operators import rows as R
 from changeflow.operators import state as ST
 from changeflow.operators import history as H
 from changeflow.operators import windows as W
+from changeflow.operators.envelope import DATA_VARIANT
 from changeflow.plans import ingest as IG
 from changeflow.plans.process import outcomes, process_messages
 from changeflow.sinks import dead_letters as DL
@@ -187,6 +189,12 @@ def unknown_destination_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return RP.unknown_destination_counts(v)
 
 
+def propose_destination_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table schema for every destination that producers name, from the data they send."""
+    upserts = _valid(spark, tables_dir).where(F.col("event") == F.lit(C.INTEGRATED))
+    return PR.propose_schemas(upserts.select("destination", DATA_VARIANT), DATA_VARIANT)
+
+
 # ---------------------------------------------------------------- windows
 
 def window_rejects(spark: SparkSession, tables_dir: str,
@@ -326,6 +334,11 @@ def current_state_snapshot(spark: SparkSession, tables_dir: str, clock: str = C.
                         F.when(~deleted, F.col("data")).alias("data"))
 
 
+def change_history_per_key(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """What each entity's data was, from when until when, from all accepted changes."""
+    return ST.change_history(_valid(spark, tables_dir, clock, checked=True).where(F.col("accepted")))
+
+
 # ---------------------------------------------------------------- dead-letter history
 
 def _error_records(spark, tables_dir):

@@ -2,8 +2,8 @@
 
 Each registry row names a destination ``project:dataset.table``, the folder
 of its table and its schema as a JSON array of fields ``{name, type, mode,
-fields}``.  The schema is flattened with Spark (one level per pass, so the
-number of passes is the schema depth, not the data size), and the result is read to the driver to build the column expressions that check and
+fields}``.  The schema is flattened with Spark, one level per pass, and the
+fields are read to the driver to build the column expressions that check and
 type rows.
 """
 
