@@ -119,7 +119,9 @@ class TokenRecordReader(DataSourceReader):
     def partitions(self) -> list[RecordFile]:
         return self.files
 
-    def read(self, partition: RecordFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: RecordFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # what Spark asks for when there are no files
+            return
         files, path = open_folder(self.folder)
         start, at, rows, held = partition.start, 0, [], 0
         with files.open_input_stream(f"{path}/{partition.file}", buffer_size=1 << 20) as source:

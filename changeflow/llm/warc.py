@@ -172,7 +172,9 @@ class ArchiveReader(DataSourceReader):
         return [Archive(f.path) for f in files.get_file_info(fs.FileSelector(path))
                 if f.path.endswith(".warc.gz")]
 
-    def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # what Spark asks for when there are no archives
+            return
         files, _ = open_folder(self.folder)
         rows, held, end = [], 0, files.get_file_info(partition.path).size
         with files.open_input_file(partition.path) as source:

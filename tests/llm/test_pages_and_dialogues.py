@@ -42,6 +42,11 @@ def test_small_payloads_are_always_written(spark, pages, scratch):
     assert warc.read_archives(spark, f"{scratch}/out", "record_type").distinct().count() == 1
 
 
+def test_no_pages_no_records(spark, pages, scratch):
+    warc.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_archives_are_plain_gzip(pages, scratch):
     warc.write_archives(pages, f"{scratch}/out")
     data = b"".join(gzip.open(f).read() for f in glob.glob(f"{scratch}/out/*.warc.gz"))
