@@ -11,11 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4_000_000
+ROWS_AT_ONCE = 1000
+
+
+def few_at_once(docs: DataFrame) -> DataFrame:
+    """The same rows, of which Spark hands Python at most ``ROWS_AT_ONCE`` together, as texts can be long.
+
+    This lowers the session's setting, which Spark reads when the plan runs.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    settings = docs.sparkSession.conf
+    if not 0 < int(settings.get(name)) <= ROWS_AT_ONCE:
+        settings.set(name, str(ROWS_AT_ONCE))
+    return docs
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text of each row, as ``doc_id`` and ``text``; a null text is empty."""
-    return docs.select(docs[id_col].alias("doc_id"),
+    return few_at_once(docs).select(docs[id_col].alias("doc_id"),
                        F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.batches import keyed_texts, text_slices
+from changeflow.llm.batches import few_at_once, keyed_texts, text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -203,4 +203,4 @@ def keep_recognised(docs: DataFrame, network: ByteNetwork, least: float, text_co
             _, scores = recognised([t or "" for t in rows[text_col].to_pylist()], network)
             yield rows.filter(pa.array(scores >= least))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return few_at_once(docs).mapInArrow(keep, docs.schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.batches import keyed_texts, lists, text_slices
+from changeflow.llm.batches import few_at_once, keyed_texts, lists, text_slices
 
 TREES = 80
 DEPTH = 4
@@ -174,4 +174,4 @@ def keep_good(docs: DataFrame, forest: Forest, least: float, text_col: str = "te
             scores = scored([t or "" for t in rows[text_col].to_pylist()], forest)
             yield rows.filter(pa.array(scores >= least))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return few_at_once(docs).mapInArrow(keep, docs.schema)
