@@ -7,10 +7,12 @@ until every coordinate is filled, the later ones by filling a set coordinate
 each.  Two sketches agree in about as many coordinates as the sets are similar,
 with a deviation that is as small as for independent draws.
 
-Bands of coordinates bring likely pairs together, each text with one
-representative of its bucket.  Pairs whose sketches agree too little to be
-similar are dropped, and the others form clusters.  Within a cluster, all texts
-are compared: by their sketches first, then on their full sets.
+Bands of coordinates bring likely pairs together in buckets.  Texts whose
+sketches agree enough to be similar form clusters.  Each text is compared with
+one representative of its bucket first, which settles most buckets; where more
+than one cluster is left in a bucket, all its members are compared.  Within a
+cluster, all texts are compared: by their sketches first, then on their full
+sets.
 """
 
 from __future__ import annotations
@@ -150,6 +152,34 @@ def agreeing(pairs: DataFrame, least: int) -> DataFrame:
     return pairs.mapInArrow(agree, "a bigint, b bigint")
 
 
+def agreeing_in_tiles(members: DataFrame, least: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all texts of each pair of tiles whose sketches agree so far.
+
+    A text that is connected already is not compared again, so a tile pair gives
+    fewer links than it has texts.
+    """
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in runs(batches):
+            names = pair["row"].to_numpy()
+            marks = np.frombuffer(b"".join(pair["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            side = np.array([-1 if s is None else s for s in pair["side"].to_pylist()])
+            waiting, links = np.ones(len(names), bool), []
+            for start in range(len(names)):
+                reached = [start] if waiting[start] else []
+                waiting[start] = False
+                while reached:
+                    i = reached.pop()
+                    others = np.flatnonzero(waiting & ((side != side[i]) | (side == -1)))
+                    near = others[(marks[others] == marks[i]).sum(1) >= least]
+                    waiting[near] = False
+                    reached += near.tolist()
+                    links += [(names[i], names[j]) for j in near]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+    return members.mapInArrow(agree, "a bigint, b bigint")
+
+
 def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     """Whether two sets share at least ``percent`` of their union."""
     small, large = sorted((len(x), len(y)))
@@ -214,13 +244,22 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str
     placed = members.select("row", F.explode("bands").alias("band"))
     buckets = (placed.groupBy("band").agg(F.min(F.xxhash64("row")).alias("chosen"), F.count("*").alias("n"))
                .where("n > 1"))
-    pairs = (placed.withColumn("own", F.xxhash64("row")).join(buckets, "band").where("own != chosen")
-             .select(F.col("row").alias("b"), "chosen").distinct())
+    shared = stored(placed.join(buckets, "band"), f"{folder}/shared")
+    pairs = shared.where(F.xxhash64("row") != F.col("chosen")).select(F.col("row").alias("b"), "chosen").distinct()
     marks = members.select("row", "sketch")
     pairs = (pairs.join(marks.select(F.xxhash64("row").alias("chosen"), F.col("row").alias("a"),
                                      F.col("sketch").alias("sketch_a")), "chosen")
              .join(marks.toDF("b", "sketch_b"), "b").select("a", "b", "sketch_a", "sketch_b"))
-    clusters = connected(agreeing(pairs, least_agreement(percent / 100)), f"{folder}/clusters")
+    least = least_agreement(percent / 100)
+    first_links = stored(agreeing(pairs, least), f"{folder}/first-links")
+    settled = connected(first_links, f"{folder}/settled").toDF("row", "cluster")
+    # Members unlike their representative can be like each other.
+    cluster = F.struct(F.col("cluster").isNull().alias("alone"), F.coalesce("cluster", "row").alias("name"))
+    unsettled = (shared.where("n > 2").join(settled, "row", "left").groupBy("band", "n")
+                 .agg(F.min(cluster).alias("low"), F.max(cluster).alias("high")).where("low != high")
+                 .select("band", F.ceil(F.col("n") / TILE).alias("tiles")))
+    dealt = tiled(shared.select("row", "band").join(unsettled, "band").join(marks, "row"), "band", "tiles")
+    clusters = connected(first_links.union(agreeing_in_tiles(dealt, least)), f"{folder}/clusters")
     sized = stored(clusters.toDF("row", "cluster").join(known.select("row", "n_shingles", "sketch"), "row"),
                    f"{folder}/members")
     tiles = sized.groupBy("cluster").agg(F.greatest(

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from changeflow.llm import block_names, near_duplicates, vectors
 from changeflow.llm.batches import Forest
@@ -115,6 +116,19 @@ def test_clusters_larger_than_a_tile_stay_whole(stored_documents, scratch, monke
     assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
 
 
+def test_near_copies_meet_in_a_bucket_of_unlike_texts(stored_documents, scratch, monkeypatch):
+    """All texts have a passage in common and share one bucket, but only two of each topic are similar."""
+    sketch_texts = near_duplicates.sketch_texts
+    monkeypatch.setattr(near_duplicates, "TILE", 7)
+    monkeypatch.setattr(near_duplicates, "sketch_texts", lambda docs: sketch_texts(docs).withColumn(
+        "bands", F.array(F.lit(1).cast("bigint"))))
+    passage = [f"common{i}" for i in range(60)]
+    rows = [(2 * topic + copy, " ".join([*passage, *(f"t{topic}w{i}" for i in range(100)), f"copy{copy}"]))
+            for topic in range(30) for copy in range(2)]
+    found = near_duplicates.near_duplicates(stored_documents(rows), f"{scratch}/work", percent=85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i - i % 2) for i in range(60)]
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(2)
     for size in (1, 3, 50, 2000):
