@@ -26,10 +26,10 @@ def few_at_once(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id and the text of each row, as ``doc_id`` and ``text``; a null text is empty."""
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """Only the id and the text of each row, as ``doc_id`` and ``text``, and ``more``; a null text is empty."""
     return few_at_once(docs).select(docs[id_col].alias("doc_id"),
-                       F.coalesce(docs[text_col], F.lit("")).alias("text"))
+                       F.coalesce(docs[text_col], F.lit("")).alias("text"), *more)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

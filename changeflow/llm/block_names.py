@@ -52,7 +52,8 @@ def name_equal(rows: DataFrame, content: list[str], total: int, folder: str, lab
 
 
 def exact_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id",
-                     text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+                     text_col: str = "text", block_chars: int = BLOCK_CHARS,
+                     row_col: str | None = None) -> DataFrame:
     """Which texts are equal once all ASCII white space is gone, and which row of each stays.
 
     One row per input row: ``doc_id``, ``sha256`` (of the text without white
@@ -60,11 +61,12 @@ def exact_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id",
     original text stays, then the smallest id (a null id comes last), then the
     earlier row, so exactly one of several identical rows stays.  Null texts
     count as empty and equal each other.  Other columns are left behind.
-    ``docs`` must give the same rows in the same order when it is read again, as
-    tables do; ``folder`` takes the intermediate tables.
+    ``row`` is the row's number in ``row_col``, if given, or else one that holds
+    within this result only.  ``folder`` takes the intermediate tables.
     """
+    row = F.monotonically_increasing_id() if row_col is None else docs[row_col]
     text = F.coalesce(docs[text_col], F.lit(""))
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].alias("doc_id"),
+    texts = docs.select(row.alias("row"), docs[id_col].alias("doc_id"),
                         F.length(text).alias("chars"), F.regexp_replace(text, WHITE, "").alias("bare"))
     cut = F.when(F.length("bare") <= block_chars, F.array("bare")).otherwise(
         F.regexp_extract_all("bare", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))

@@ -222,7 +222,7 @@ def verified(texts: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Texts linked by at least ``percent`` percent of shared five-word runs, and their groups.
 
     Words are what stands between ASCII white space, with A-Z as a-z.  A text of
@@ -232,11 +232,15 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str
     ``kept`` (true for one row of each group, the first with that id) and
     ``row``.  Texts with the same set are compared once.
 
-    ``docs`` must give the same rows in the same order when it is read again, as
-    tables do; ``folder`` takes the intermediate tables.  Other columns are left
-    behind.
+    ``row`` is the row's number in ``row_col``, if given: a column of a table
+    that numbers its rows.  Without it the texts are numbered and stored first.
+    ``folder`` takes the intermediate tables.  Other columns are left behind.
     """
-    texts = keyed_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
+    if row_col is None:
+        texts = stored(keyed_texts(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()),
+                       f"{folder}/texts")
+    else:
+        texts = keyed_texts(docs, id_col, text_col, docs[row_col].alias("row"))
     known = stored(sketch_texts(texts), f"{folder}/sketches")
     classes = stored(known.where("same is not null").groupBy("same").agg(F.min("row").alias("first")),
                      f"{folder}/classes")

@@ -63,16 +63,16 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, id_col: st
     others refer to it.  Smaller payloads are always written out.  A null html
     is an empty payload.  Both kinds carry the digest and, as the HTTP
     ``Content-Length``, the length of the full payload.  A record is named
-    ``urn:page:<id>:<row>``.  ``pages`` must give the same rows in the same order
-    when it is read again, as tables do.
+    ``urn:page:<id>:<row>``.  The pages are numbered once and stored under
+    ``folder``, so that a revisit names its response as the response is written.
     """
     html = F.coalesce(pages[html_col].cast("string"), F.lit(""))
-    rows = pages.select(F.concat(F.lit("<urn:page:"), F.coalesce(pages[id_col].cast("string"), F.lit("")),
-                                 F.lit(":"), F.monotonically_increasing_id(), F.lit(">")).alias("record_id"),
-                        F.struct(pages[id_col].alias("id"), F.monotonically_increasing_id().alias("row"))
-                        .alias("place"),
-                        pages[url_col].alias("url"), html.alias("html"),
-                        F.when(F.octet_length(html) >= min_bytes, F.sha2(html, 256)).alias("same"))
+    numbered = stored(pages.select(pages[id_col].alias("id"), F.monotonically_increasing_id().alias("row"),
+                                   pages[url_col].alias("url"), html.alias("html")), f"{folder}/numbered")
+    rows = numbered.select(F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
+                                    F.lit(":"), "row", F.lit(">")).alias("record_id"),
+                           F.struct("id", "row").alias("place"), "url", "html",
+                           F.when(F.octet_length("html") >= min_bytes, F.sha2("html", 256)).alias("same"))
     latest = stored(rows.groupBy("same").agg(F.max(F.struct("place", "record_id")).alias("latest"),
                                              F.count("*").alias("pages"))
                     .where("same is not null and pages > 1")

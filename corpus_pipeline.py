@@ -6,6 +6,8 @@ every stage's result as a Parquet table and reads it back for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ from changeflow.llm.shared_files import stored
 LEAST_LANGUAGE_SCORE = 0.4
 
 
-def keep_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents that ``found`` keeps; its ``row`` is their place in ``docs``."""
-    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+def keep_one_of_each(docs: DataFrame, find: Callable[..., DataFrame], folder: str) -> DataFrame:
+    """The documents that ``find`` keeps.
+
+    They are numbered once and stored, as Spark can number the rows of a table
+    differently when it reads them again.
+    """
+    numbered = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                      f"{folder}/numbered")
+    found = find(numbered.select("row", "doc.doc_id", "doc.text"), folder, row_col="row")
     return numbered.join(found.where("kept").select("row"), "row").select("doc.*")
 
 
@@ -34,12 +42,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of all documents that differ in white space only."""
-    return keep_rows(docs, block_names.exact_duplicates(docs, storage.new_run_dir(spark, "exact-duplicates")))
+    return keep_one_of_each(docs, block_names.exact_duplicates, storage.new_run_dir(spark, "exact-duplicates"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of each group of documents linked by 80 percent of shared five-word runs."""
-    return keep_rows(docs, near_duplicates.near_duplicates(docs, storage.new_run_dir(spark, "near-duplicates")))
+    return keep_one_of_each(docs, near_duplicates.near_duplicates, storage.new_run_dir(spark, "near-duplicates"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

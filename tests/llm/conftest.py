@@ -4,6 +4,10 @@ import os
 
 import pytest
 
+import corpus_pipeline
+from changeflow.llm import block_names, near_duplicates, warc
+from changeflow.llm.shared_files import stored
+
 # Columns that a table may have besides its id and text, named like ones that operators use inside.
 CLASHING = ["row", "name", "place", "kept", "same", "hash", "component"]
 
@@ -28,6 +32,23 @@ def stored_documents(documents, spark, scratch):
     return make
 
 
+@pytest.fixture()
+def resplit(spark, monkeypatch):
+    """Makes Spark split tables anew once a first one is stored, as it does when an executor is lost or joins."""
+    setting = "spark.sql.leafNodeDefaultParallelism"
+
+    def store(rows, folder):
+        table = stored(rows, folder)
+        spark.conf.set(setting, "1")
+        return table
+
+    for module in (block_names, corpus_pipeline, near_duplicates, warc):
+        monkeypatch.setattr(module, "stored", store)
+    spark.conf.set(setting, "4")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def tokenizers() -> str:
     return os.environ["TOKENIZER_DIR"]

@@ -108,6 +108,14 @@ def test_near_duplicates_equal_all_pairs(stored_documents, scratch):
     assert sum(r.kept for r in found) == len(set(root))
 
 
+def test_near_duplicates_of_a_table_that_is_split_anew(stored_documents, scratch, resplit):
+    """Ten pairs of similar texts, which only their own full texts can confirm."""
+    rows = [(2 * topic + copy, " ".join([*(f"t{topic}w{i}" for i in range(100)), f"copy{copy}"]))
+            for topic in range(10) for copy in range(2)]
+    found = near_duplicates.near_duplicates(stored_documents(rows), f"{scratch}/work").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i - i % 2) for i in range(20)]
+
+
 def test_clusters_larger_than_a_tile_stay_whole(stored_documents, scratch, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE", 7)
     base = [f"w{i}" for i in range(200)]

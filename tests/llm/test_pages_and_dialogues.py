@@ -37,6 +37,14 @@ def test_archives_hold_each_payload_once(spark, pages, scratch):
             or payload == ""
 
 
+def test_revisits_find_their_payload_when_the_table_is_split_anew(spark, pages, scratch, resplit):
+    warc.write_archives(pages, f"{scratch}/out")
+    records = warc.read_archives(spark, f"{scratch}/out", "record_id", "record_type", "refers_to").collect()
+    responses = {r.record_id for r in records if r.record_type == "response"}
+    assert len(responses) == len({p[2] or "" for p in PAGES})
+    assert {r.refers_to for r in records if r.record_type == "revisit"} <= responses
+
+
 def test_small_payloads_are_always_written(spark, pages, scratch):
     warc.write_archives(pages, f"{scratch}/out", min_bytes=100)
     assert warc.read_archives(spark, f"{scratch}/out", "record_type").distinct().count() == 1

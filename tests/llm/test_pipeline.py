@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 import corpus_pipeline
 from changeflow.llm.shared_files import stored
 
@@ -24,6 +26,12 @@ def test_stages_drop_what_they_find(spark, data_root, scratch):
     assert docs.select("doc_id").distinct().count() == left.select("doc_id").distinct().count()
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+def test_one_of_each_stays_when_the_table_is_split_anew(spark, stored_documents, resplit, stage):
+    docs = stored_documents([(i, f"text {i // 2} of several words") for i in range(40)])
+    assert sorted(r.doc_id for r in stage(spark, docs, "").collect()) == list(range(0, 40, 2))
+
+
 def test_pipeline_of_no_documents(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     for name in ("documents", "labels"):
