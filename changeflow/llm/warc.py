@@ -168,7 +168,12 @@ class ArchiveReader(DataSourceReader):
                 yield test
 
     def partitions(self) -> list[Archive]:
+        import pyarrow.parquet as pq
+
         files, path = open_folder(self.folder)
+        if files.get_file_info(f"{path}/manifest").type != fs.FileType.NotFound:
+            listed = pq.read_table(f"{path}/manifest", filesystem=files, columns=["file"])
+            return [Archive(f"{path}/{name}") for name in listed["file"].to_pylist()]
         return [Archive(f.path) for f in files.get_file_info(fs.FileSelector(path))
                 if f.path.endswith(".warc.gz")]
 
@@ -222,6 +227,8 @@ class WarcArchives(DataSource):
 def read_archives(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The named columns (default: all) of every record in the folder's archives.
 
+    Where ``write_archives`` left a manifest, only the archives that it lists are
+    read, as failed attempts of a task leave files too.
     Equality and IN tests on ``record_id``, ``record_type``, ``target_uri``,
     ``payload_digest`` and ``refers_to`` are answered from the record's head.
     """

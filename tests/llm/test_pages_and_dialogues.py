@@ -45,6 +45,15 @@ def test_revisits_find_their_payload_when_the_table_is_split_anew(spark, pages,
     assert {r.refers_to for r in records if r.record_type == "revisit"} <= responses
 
 
+def test_archives_of_failed_attempts_are_not_read(spark, pages, scratch):
+    warc.write_archives(pages, f"{scratch}/out")
+    data = open(glob.glob(f"{scratch}/out/*.warc.gz")[0], "rb").read()
+    for name, size in (("whole", len(data)), ("cut", len(data) - 9)):  # made up, as failed tasks would leave them
+        with open(f"{scratch}/out/{name}.warc.gz", "wb") as out:
+            out.write(data[:size])
+    assert warc.read_archives(spark, f"{scratch}/out").count() == len(PAGES)
+
+
 def test_small_payloads_are_always_written(spark, pages, scratch):
     warc.write_archives(pages, f"{scratch}/out", min_bytes=100)
     assert warc.read_archives(spark, f"{scratch}/out", "record_type").distinct().count() == 1
