@@ -97,15 +97,22 @@ def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages as WARC records, repeated payloads once, and list the archives' records."""
+    """Write all pages as WARC records, repeated payloads once, and list the archives' records.
+
+    Length and digest of a response are those of the payload read back; a revisit
+    has none, so its headers tell them.
+    """
     folder = storage.new_run_dir(spark, "archives")
     warc.write_archives(table(spark, tables_dir, "pages"), folder)
     records = warc.read_archives(spark, folder, "record_id", "record_type", "payload_digest",
-                                 "refers_to", "http_headers")
+                                 "refers_to", "http_headers", "payload").withColumn("sha1", F.sha1("payload"))
+    response = F.col("record_type") == "response"
     page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]*):", 1).try_cast("bigint")
     return records.select(page("record_id").alias("page_id"),
-                          F.col("http_headers")["content-length"].cast("bigint").alias("payload_bytes"),
-                          F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+                          F.when(response, F.octet_length("payload").cast("bigint"))
+                          .otherwise(F.col("http_headers")["content-length"].cast("bigint")).alias("payload_bytes"),
+                          F.when(response, warc.base32("sha1"))
+                          .otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
                           "record_type", page("refers_to").alias("refers_to"))
 
 

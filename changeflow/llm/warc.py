@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 from pyspark.sql.types import StructType
@@ -42,6 +42,12 @@ def sha1_digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def base32(digits: str) -> Column:
+    """A column of 40 hexadecimal digits as WARC writes digests."""
+    parts = [F.lpad(F.conv(F.substring(digits, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def record(headers: dict[str, str], block: bytes) -> bytes:
     """One record as a gzip member that tells its own compressed and plain length."""
     lines = [f"{k}: {v}" for k, v in {**headers, "Content-Length": str(len(block))}.items()]

@@ -7,7 +7,7 @@ import gzip
 
 import pytest
 
-from changeflow.llm import warc
+from changeflow.llm import jobs, warc
 from changeflow.llm.perspectives import rotate_perspectives
 
 PAGES = [(1, "http://a.example/ x", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b.example", None),
@@ -54,6 +54,19 @@ def test_archives_of_failed_attempts_are_not_read(spark, pages, scratch):
     assert warc.read_archives(spark, f"{scratch}/out").count() == len(PAGES)
 
 
+def test_listed_lengths_and_digests_are_those_of_the_payloads(spark, data_root, monkeypatch):
+    def write(pages, folder):  # a made-up record whose headers do not fit its payload
+        files, path, _ = warc.new_file(folder, ".warc.gz")
+        with files.open_output_stream(path, compression=None) as out:
+            out.write(warc.record({"WARC-Type": "response", "WARC-Record-ID": "<urn:page:7:0>",
+                                   "WARC-Payload-Digest": "sha1:" + warc.sha1_digest(b"whole payload")},
+                                  b"HTTP/1.1 200 OK\r\nContent-Length: 13\r\n\r\nwhole"))
+
+    monkeypatch.setattr(warc, "write_archives", write)
+    row = jobs.archive_pages(spark, f"{data_root}/odd").first()
+    assert (row.page_id, row.payload_bytes, row.payload_digest) == (7, 5, warc.sha1_digest(b"whole"))
+
+
 def test_small_payloads_are_always_written(spark, pages, scratch):
     warc.write_archives(pages, f"{scratch}/out", min_bytes=100)
     assert warc.read_archives(spark, f"{scratch}/out", "record_type").distinct().count() == 1
