@@ -116,7 +116,7 @@ def near_duplicate_vectors(vectors: DataFrame, folder: str, cosine: float = 0.93
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[linked]), pa.array(roots), pa.array(links[linked])], ["a", "b", "links"])
 
-    found = stored(tiled(distinct.join(F.broadcast(groups), "of").select(
+    found = stored(tiled(distinct.join(groups, "of").select(
         "of", "tiles", "row", "vector", "copies"), "of", "tiles")
         .mapInArrow(compare, "a bigint, b bigint, links bigint"), f"{folder}/found")
     links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "row")

@@ -147,6 +147,21 @@ def test_sketches_estimate_similarity():
         assert abs((a == b).mean() - 4 / 6) < 0.2
 
 
+def test_labels_need_not_fit_in_a_broadcast(spark, scratch):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxBroadcastTableSize": "1b"}
+    before = {name: spark.conf.get(name) for name in settings}
+    table = spark.createDataFrame([(i, [1.0, float(i // 2)], i // 2) for i in range(20)],
+                                  "vec_id bigint, embedding array<float>, label int")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = vectors.near_duplicate_vectors(table, f"{scratch}/work").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.vec_id, r.component_id) for r in found) == [(i, i - i % 2) for i in range(20)]
+
+
 def test_near_vectors_equal_all_pairs(spark, scratch, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 16)
     rng = np.random.default_rng(4)
