@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow import storage
-from changeflow.llm import (block_names, byte_pairs, language, near_duplicates, packing, perspectives,
-                            quality, token_records, vectors, warc)
+from changeflow.llm import (block_names, byte_pairs, compression, language, near_duplicates, packing,
+                            periodic_runs, perspectives, quality, token_records, vectors, warc, whitening)
 from changeflow.llm.batches import held_out
 
 END_ID = 2
@@ -128,3 +128,28 @@ def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFr
                                             storage.new_run_dir(spark, "near-duplicates"), percent=85)
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def compression_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold enough words, don't repeat themselves and compress like prose."""
+    return compression.compression_rules(table(spark, tables_dir, "documents"))
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of the text without repeats."""
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", F.array_max(F.transform(
+        "runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                   (-r["period"]).alias("period")))))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), "")
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                        length.alias("length"), period.alias("period"),
+                        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+                        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal axes, scaled to variance 1."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"), storage.new_run_dir(spark, "whitened"))
