@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from changeflow import config as C
 from changeflow.functions import attributes as A
+from changeflow.functions import exact_json as X
 from changeflow.functions import strict_json as J
 from changeflow.functions import times
 from changeflow.operators.validate import PARSED
@@ -19,9 +20,6 @@ from changeflow.operators.validate import PARSED
 # Working column holding the data member as VARIANT.
 DATA_VARIANT = "_data_v"
 _NO_NULLS = {"ignoreNullFields": "true"}
-# Numbers beyond 38 digits, and halves of surrogate pairs written as escapes: VARIANT changes both.
-_NOT_FOR_VARIANT = (r"[0-9]{39}|\\u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F])"
-                    r"|(?<!\\u[dD][89abAB][0-9a-fA-F]{2})\\u[dD][c-fC-F]")
 
 
 def classify_changes(valid: DataFrame) -> DataFrame:
@@ -34,8 +32,7 @@ def extract_data(valid: DataFrame) -> DataFrame:
     """Add ``has_data`` and ``data``: the body's ``data`` member as JSON text.
 
     JSON null gives the text ``null``; a missing member, a non-object root or
-    a blank body give SQL null with ``has_data`` false.  A number too large for
-    any numeric type cannot be rendered: ``data`` is null and ``has_data`` true.
+    a blank body give SQL null with ``has_data`` false.
     """
     data_v = J.member(F.col(PARSED), "data")
     return (valid.withColumn(DATA_VARIANT, data_v)
@@ -44,13 +41,9 @@ def extract_data(valid: DataFrame) -> DataFrame:
 
 
 def data_text(data: Column, body: Column) -> Column:
-    """The data member as JSON text, taken from the body where VARIANT would change it."""
-    copied = F.when(body.rlike(_NOT_FOR_VARIANT) & ~F.schema_of_variant(data).isin("STRING", "VOID"),
-                    F.get_json_object(body, "$.data"))
-    text = F.coalesce(copied, F.to_json(data))
-    # A number beyond the range of doubles comes out as the text "Infinity".
-    infinite = lambda x: F.regexp_count(x, F.lit('"-?Infinity"'))
-    return F.when(F.instr(text, 'Infinity"') == 0, text).when(infinite(text) <= infinite(body), text)
+    """The data member as JSON text, with the body's own spelling where VARIANT would change a value."""
+    exact = X.restored(F.to_json(F.try_variant_get(J.parse(X.marked(body)), "$.data", "variant")))
+    return F.when(data.isNotNull() & X.changes_as_variant(body), exact).otherwise(F.to_json(data))
 
 
 def route_by_attributes(valid: DataFrame) -> DataFrame:

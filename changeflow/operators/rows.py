@@ -14,7 +14,7 @@ from changeflow import config as C
 from changeflow.functions import schema_check as S
 from changeflow.functions import strict_json as J
 from changeflow.functions.binding import bind
-from changeflow.operators.envelope import DATA_VARIANT
+from changeflow.operators.envelope import DATA_VARIANT, metadata
 from changeflow.sources.registry import Registry
 
 # Working column holding the envelope as VARIANT.
@@ -50,16 +50,21 @@ def json_to_rows(routed: DataFrame, text: str = "value") -> DataFrame:
     })
 
 
+def _is_upsert() -> Column:
+    return F.col("event") == F.lit(C.INTEGRATED)
+
+
 def envelope_root() -> Column:
     """The envelope of a processed message as a VARIANT object.
 
     Built from the envelope's columns, it holds the same members as the
     serialized ``value`` (null members are present as JSON null, which every
     check treats like an absent member), so rows are checked without parsing
-    the text again.
+    the text again.  The metadata come from the attributes: a field of ``content``
+    would render the data text too.
     """
-    content = F.when(F.col("content").isNotNull(), F.struct(
-        F.col("content.metadata").alias("metadata"), F.col(DATA_VARIANT).alias("data")))
+    content = F.when(_is_upsert(), F.struct(
+        metadata(F.col("attributes"), F.col("event")).alias("metadata"), F.col(DATA_VARIANT).alias("data")))
     return F.to_variant_object(F.struct(
         F.col("topic"), F.col("key"), F.col("event"), F.col("publishTime"),
         F.col("timestamp"), content.alias("content")))
@@ -96,7 +101,7 @@ def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None
     if own:
         # Rows whose data member fits by its type signature skip its checks.
         schemas = [(d, registry.schemas[k]) for k, d in registry.destinations.items()]
-        exprs[S.FAST_FIT] = F.when(F.col("content").isNull(), F.lit(True)).otherwise(F.expr(
+        exprs[S.FAST_FIT] = F.when(~_is_upsert(), F.lit(True)).otherwise(F.expr(
             S.registry_fast_fit_sql(schemas, S.ident("destination"), S.ident(DATA_VARIANT))))
     routed = bind(routed, exprs)
     checked = bind(routed, {"_check": check_expression(registry, own_envelope=own)})

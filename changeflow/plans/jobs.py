@@ -25,7 +25,6 @@ from changeflow.operators import rows as R
 from changeflow.operators import state as ST
 from changeflow.operators import history as H
 from changeflow.operators import windows as W
-from changeflow.operators.envelope import DATA_VARIANT
 from changeflow.plans import ingest as IG
 from changeflow.plans.process import outcomes, process_messages
 from changeflow.sinks import dead_letters as DL
@@ -192,7 +191,7 @@ def unknown_destination_counts(spark: SparkSession, tables_dir: str) -> DataFram
 def propose_destination_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A table schema for every destination that producers name, from the data they send."""
     upserts = _valid(spark, tables_dir).where(F.col("event") == F.lit(C.INTEGRATED))
-    return PR.propose_schemas(upserts.select("destination", DATA_VARIANT), DATA_VARIANT)
+    return PR.propose_schemas(upserts)
 
 
 # ---------------------------------------------------------------- windows

@@ -2,15 +2,17 @@
 
 Each registry row names a destination ``project:dataset.table``, the folder
 of its table and its schema as a JSON array of fields ``{name, type, mode,
-fields}``.  The schema is flattened with Spark, one level per pass, and the
-fields are read to the driver to build the column expressions that check and
-type rows.
+fields}``.  The schemas are flattened with Spark, and the fields are read to the
+driver to build the column expressions that check and type rows.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,51 +27,57 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+FIELD_ROW = ("destination string, path string, name string, type string, mode string, depth int, pos int, "
+             "problem string")
+
+
 def field_rows(registry: DataFrame) -> DataFrame:
     """Every declared field with its path, plus a ``problem`` column.
 
     Rows with a problem mark their destination's schema as unreadable; a
     destination whose schema text is not a field array gets one row with a
-    null path and its problem.  The schema text is parsed as VARIANT and walked
-    one nesting level per pass over the (small) registry.
+    null path and its problem.  Each schema is walked once, however deep its
+    fields nest.
     """
-    body = J.validity(F.col("schema_json").cast("binary"))["parsed"]
-    parsed = registry.select("destination", F.try_variant_get(body, "$[0]", "array<variant>").alias("fs"))
-    roots = parsed.where(F.col("fs").isNull()).select(
-        "destination", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("path", "string"), ("name", "string"), ("type", "string"),
-            ("mode", "string"), ("depth", "int"), ("pos", "int"))],
-        F.lit("schema_json is not a JSON array of fields").alias("problem"))
-
-    level = parsed.select(
-        "destination", F.lit(None).cast("string").alias("parent"),
-        F.posexplode("fs").alias("pos", "e"))
-    out, depth = [roots], 0
-    while not level.isEmpty():
-        depth += 1
-        name = F.try_variant_get("e", "$.name", "string")
-        ftype = F.upper(F.try_variant_get("e", "$.type", "string"))
-        mode = F.upper(F.coalesce(F.try_variant_get("e", "$.mode", "string"), F.lit("NULLABLE")))
-        children = F.try_variant_get("e", "$.fields", "array<variant>")
-        problem = (F.when(F.try_variant_get("e", "$", "struct<>").isNull(),
-                          "field is not an object")
-                   .when(name.isNull() | (name == ""), "field without a name")
-                   .when(ftype.isNull(), "field without a type")
-                   .when(~ftype.isin(*FIELD_TYPES), "unknown field type")
-                   .when(~mode.isin(*FIELD_MODES), "unknown field mode")
-                   .when((ftype == "RECORD") & F.coalesce(F.size(children) <= 0, F.lit(True)),
-                         "record without fields"))
-        out.append(level.select(
-            "destination", F.concat_ws(".", "parent", name).alias("path"), name.alias("name"),
-            ftype.alias("type"), mode.alias("mode"), F.lit(depth).alias("depth"), "pos",
-            problem.alias("problem")))
-        level = level.where((ftype == "RECORD") & children.isNotNull()).select(
-            "destination", F.concat_ws(".", "parent", name).alias("parent"),
-            F.posexplode(children).alias("pos", "e"))
-    rows = out[0]
-    for o in out[1:]:
-        rows = rows.unionByName(o)
-    return rows
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.schema([(c.split()[0], pa.int32() if c.endswith("int") else pa.string())
+                          for c in FIELD_ROW.split(", ")])
+        for batch in batches:
+            rows = [(destination, *row) for destination, text in zip(*map(pa.Array.to_pylist, batch.columns))
+                    for row in declared_fields(text)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, f.type) for column, f in zip(zip(*rows) if rows else [[]] * len(kind), kind)],
+                schema=kind)
+
+    text = J.validity(F.col("schema_json").cast("binary"))["payload_text"]
+    return registry.select("destination", text.alias("text")).mapInArrow(walk, FIELD_ROW)
+
+
+def declared_fields(text: str | None) -> Iterator[tuple]:
+    """Path, name, type, mode, depth, position and problem of every field that a valid JSON text declares."""
+    top = json.loads(text, parse_int=float) if text and text.strip(" \t\r\n") else None
+    if not isinstance(top, list):
+        yield None, None, None, None, None, None, "schema_json is not a JSON array of fields"
+        return
+    waiting = [("", 1, top)]
+    while waiting:
+        above, depth, fields = waiting.pop()
+        for pos, field_ in enumerate(fields):
+            declared = field_ if isinstance(field_, dict) else {}
+            name, kind, mode = (v if isinstance(v := declared.get(k), str) else None for k in ("name", "type", "mode"))
+            kind, mode = kind and kind.upper(), (mode or "NULLABLE").upper()
+            below = declared.get("fields")
+            problem = ("field is not an object" if declared is not field_ else
+                       "field without a name" if not name else
+                       "field without a type" if kind is None else
+                       "unknown field type" if kind not in FIELD_TYPES else
+                       "unknown field mode" if mode not in FIELD_MODES else
+                       "record without fields" if kind == "RECORD" and not (isinstance(below, list) and below) else
+                       None)
+            path = above + (name or "")
+            yield path, name, kind, mode, depth, pos, problem
+            if kind == "RECORD" and isinstance(below, list):
+                waiting.append((path + ".", depth + 1, below))
 
 
 def flatten_destination_schemas(registry: DataFrame) -> tuple[DataFrame, DataFrame]:

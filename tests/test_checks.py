@@ -7,6 +7,8 @@ import json
 import pytest
 
 from changeflow import config as C
+from changeflow.operators import reports
+from changeflow.plans import jobs
 from changeflow.plans.process import process_messages
 from changeflow.sinks import tables as TB
 from changeflow.sources import registry as G
@@ -162,7 +164,6 @@ def test_signature_fast_path_only_passes_fitting_rows(spark, checked, odd):
 
     assert any(r["fast"] for r in rows)
     assert all(outside_data(r) for r in rows if r["fast"])
-    from changeflow.plans import jobs
     big = _fast_and_full(spark, jobs.registry(spark, odd),
                          process_messages(jobs.messages_table(spark, odd)).where("valid"))
     assert sum(r["fast"] for r in big) > len(big) // 2
@@ -186,13 +187,13 @@ def nested(depth):
 
 
 def test_registrations_of_any_depth_and_layout(spark):
-    extra = [("p:d.deep", "p", "d", "deep", json.dumps(nested(17)), "deep"),
+    extra = [("p:d.deep", "p", "d", "deep", json.dumps(nested(60)), "deep"),
              ("p:d.spaced", "p", "d", "spaced", "\n\t " + json.dumps([LEAF("a", "STRING")]), "spaced"),
              ("p:d.typeless", "p", "d", "typeless", '[{"name":"a"}]', "typeless"),
              ("p:d.text", "p", "d", "text", "no json", "text")]
     df = registry_df(spark, extra)
     fields, invalid = G.flatten_destination_schemas(df)
-    assert fields.where("destination = 'p:d.deep'").count() == 17
+    assert fields.where("destination = 'p:d.deep'").count() == 60
     assert fields.where("destination = 'p:d.spaced'").count() == 1
     assert {r["destination"]: r["problem"] for r in invalid.collect()} == {
         "p:d.typeless": "field without a type", "p:d.text": "schema_json is not a JSON array of fields"}
@@ -202,3 +203,9 @@ def test_registrations_of_any_depth_and_layout(spark):
     rows = [(1, '{"data":{"event_id":1}}', ROUTE, utc(2025, 3, 3)), (2, "{}", route, utc(2025, 3, 3))]
     got = {r["message_id"]: r for r in process_messages(messages(spark, rows), registry=reg).collect()}
     assert got[1]["accepted"] and got[2]["registered"] and not got[2]["accepted"]
+
+
+def test_counting_refusals_renders_no_data(spark, small):
+    checked = process_messages(jobs.messages_table(spark, small), registry=jobs.registry(spark, small))
+    renders = lambda df: "[0-9.]{38}" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert renders(checked.select("value")) and not renders(reports.failures_by_topic(checked))

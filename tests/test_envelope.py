@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from changeflow import config as C
+from changeflow.operators import envelope
 from changeflow.operators.reports import stage_counts
 from changeflow.plans.process import process_messages
 
@@ -106,22 +113,58 @@ def test_stamps_do_not_depend_on_the_session_zone(spark):
         (1, "2025-03-09T02:10:27.480Z"), (2, "2025-11-02T08:30:00.000Z")]
 
 
-def test_data_keeps_what_variants_would_change(spark):
-    long, half = "7" * 43, "\\ud800"
-    bodies = {1: '{"data":{"n":%s}}' % long, 2: '{"data":{"s":"a%sb","t":"\\ud83d\\ude00"}}' % half,
-              3: '{"data":"Infinity"}', 4: '{"data":%s}' % long, 5: '{"data":["\\ud83d\\ude00",1.50]}'}
-    rows = [(i, b, {"eventType": "MUTATION"}, PUBLISHED) for i, b in bodies.items()]
+LONG, DEEP = "7" * 43, 1100
+# Data members that a parser with limited numbers, strings or nesting would change.
+UNUSUAL = [
+    '{"n":%s}' % LONG, LONG, "-0.%s1" % ("0" * 60), "8" * 1001, '{"n":1e400}', "[-1E+400,1.5e-3,2.50,7]",
+    '"Infinity"', '{"s":"Inf\\u0069nity","t":"Infinity","n":1e999}',
+    '"a\\ud800b"', '{"s":"a\\ud800b","t":"\\ud83d\\ude00","\\udc00k":"\\uDBFF"}',
+    '"\\\\ud800 \\\\\\ud800 \\u0001D800 \\u0002 \\\\u0001 \\\"\\\\u00021\\" 1e5 \\ud800"',
+    '{"-1e5":"-1e5, 2e6","\\"3e7":[4e8,"\\u0002",{"x":[]}]}',
+    "[" * DEEP + LONG + ',"\\udfff"' + "]" * DEEP, '"%s\\ud800"' % ("long text 1e5 " * 20_000),
+    "[%s]" % ",".join(["1e5", '"\\udc00"'] * 20_000),
+]
+
+
+@pytest.mark.parametrize("wrap", ['{"data":%s}', '{"note":"Infinity","n":1e400, "d\\u0061ta" : %s ,"z":"\\ud800"}'])
+def test_data_keeps_every_value(spark, wrap):
+    rows = [(i, wrap % data, {"eventType": "MUTATION"}, PUBLISHED) for i, data in enumerate(UNUSUAL)]
+    found = processed(spark, rows)
+    exactly = lambda text: nested(json.loads(text, parse_int=Decimal, parse_float=Decimal))
+    for i, data in enumerate(UNUSUAL):
+        assert exactly(found[i]["data"]) == exactly(data), data[:80]
+        assert found[i]["serialized"] and found[i]["value"].endswith(',"data":' + found[i]["data"] + "}}")
+
+
+def nested(value):
+    """The value and how many lists of one or two items hold it, as comparing deep lists recurses."""
+    depth = 0
+    while isinstance(value, list) and value and isinstance(value[0], list):
+        value, depth = value[0] + value[1:], depth + 1
+    return depth, value
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(), st.floats(allow_nan=False, allow_infinity=False),
+              st.text(st.characters(), max_size=8),
+              st.text('\\u01e5D8"-', max_size=12)),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text(st.characters(), max_size=5), inner, max_size=4),
+    max_leaves=12), min_size=30, max_size=60))
+def test_any_value_comes_through(spark, values):
+    rows = [(i, '{"data":%s}' % json.dumps(v), {"eventType": "MUTATION"}, PUBLISHED) for i, v in enumerate(values)]
     for i, r in processed(spark, rows).items():
-        assert json.loads(r["data"]) == json.loads(bodies[i])["data"]
-        assert json.loads(r["value"])["content"]["data"] == json.loads(bodies[i])["data"]
+        assert r["valid"] and json.loads(r["data"]) == values[i]
 
 
-def test_numbers_beyond_any_type_are_rejected_once(spark):
-    body = '{"data":{"n":1e400,"s":"Infinity"}}'
-    rows = [(1, body, {"eventType": "MUTATION"}, PUBLISHED), (2, body, {"eventType": "DELETE"}, PUBLISHED)]
+def test_envelopes_that_cannot_be_rendered_are_rejected_once(spark, monkeypatch):
+    """No known body has this effect, so the test makes one fail."""
+    whole = envelope.data_text
+    monkeypatch.setattr(envelope, "data_text", lambda data, body: F.when(body != BODY, whole(data, body)))
+    rows = [(1, BODY, {"eventType": "MUTATION"}, PUBLISHED), (2, BODY, {"eventType": "DELETE"}, PUBLISHED)]
     df = process_messages(messages(spark, rows), CLOCK)
     got = {r["message_id"]: r for r in df.collect()}
     assert got[1]["valid"] and not got[1]["serialized"] and got[1]["value"] is None
-    assert got[1]["jsonPayload"] == body and got[1]["errorStackTrace"] == C.SERIALIZATION_FAILED
+    assert got[1]["jsonPayload"] == BODY and got[1]["errorStackTrace"] == C.SERIALIZATION_FAILED
     assert got[2]["serialized"]
     assert tuple(stage_counts(df).first()) == (2, 0, 2, 1, 1)

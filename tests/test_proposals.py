@@ -30,12 +30,28 @@ EXPECTED = {
 
 
 def test_most_frequent_kind_is_proposed(spark):
-    rows = [("p:d.t", json.dumps(d)) for d in DATA] + [("p:d.t", "[1]"), ("p:d.t", "null"), ("p:d.t", None)]
-    df = spark.createDataFrame(rows, "destination string, text string").select(
-        "destination", F.parse_json("text").alias("data"))
-    got = {r["path"]: tuple(r)[2:] for r in PR.propose_schemas(df, "data").collect()}
+    rows = [("p:d.t", json.dumps({"data": d})) for d in [*DATA, [1], None]]
+    rows += [("p:d.t", "[1]"), ("p:d.t", "null"), ("p:d.t", " "), ("p:d.t", None)]
+    df = spark.createDataFrame(rows, "destination string, payload_text string")
+    got = {r["path"]: tuple(r)[2:] for r in PR.propose_schemas(df).collect()}
     assert got == EXPECTED
-    assert PR.propose_schemas(df.limit(0), "data").count() == 0
+    assert PR.propose_schemas(df.limit(0)).count() == 0
+
+
+def test_number_spelling_decides_between_integers_and_fractions(spark):
+    texts = ['{"data":{"a":2.0,"b":20e0,"c":-0,"d\\ud800":1%s}}' % ("0" * 5000), '{"data":{"e":null}}']
+    df = spark.createDataFrame([("t", t) for t in texts], "destination string, payload_text string")
+    assert {r["path"]: r["type"] for r in PR.propose_schemas(df).collect()} == {
+        "a": "FLOAT", "b": "FLOAT", "c": "INTEGER", "d?": "FLOAT", "e": None}
+
+
+def test_deep_data_are_walked_in_one_pass(spark):
+    """One job and one path per level, where a pass per level took longer with each."""
+    depth = 300
+    text = '{"data":%s1%s}' % ('{"a":' * depth, "}" * depth)
+    df = spark.createDataFrame([("t", text)] * 3, "destination string, payload_text string")
+    found = {r["path"].count(".") + 1: (r["type"], r["values"]) for r in PR.propose_schemas(df).collect()}
+    assert found == {k: ("RECORD" if k < depth else "INTEGER", 3) for k in range(1, depth + 1)}
 
 
 def test_versions_last_until_the_next_change(spark):
