@@ -15,7 +15,7 @@ from changeflow.functions import schema_check as S
 from changeflow.functions import strict_json as J
 from changeflow.functions.binding import bind
 from changeflow.operators.envelope import DATA_VARIANT, metadata
-from changeflow.sources.registry import Registry
+from changeflow.sources.registry import REGISTRATION, Registry, as_of
 
 # Working column holding the envelope as VARIANT.
 ROOT = "_root"
@@ -75,7 +75,7 @@ def check_expression(registry: Registry, destination: str = "destination",
     """``struct(reason, location)`` of a row against its destination's schema.
 
     ``destination`` and ``root`` name the columns holding the destination
-    text and the row as VARIANT.  With ``own_envelope`` the row is known to be
+    (or its registration) and the row as VARIANT.  With ``own_envelope`` the row is known to be
     an envelope this job built, so checks it always passes are left out.
     """
     schemas = [(dests, registry.schemas[key]) for key, dests in registry.destinations.items()]
@@ -86,28 +86,32 @@ def check_expression(registry: Registry, destination: str = "destination",
 def registered(registry: Registry, destination: Column) -> Column:
     """True when the destination text is registered (exact, case-sensitive)."""
     names = registry.names()
-    return destination.isin(*names) if names else F.lit(False)
+    return F.coalesce(destination.isin(*names), F.lit(False)) if names else F.lit(False)
 
 
-def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None) -> DataFrame:
-    """Add ``registered``, ``accepted``, ``reason`` and ``location``.
+def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None,
+               known_at: str = "received_at") -> DataFrame:
+    """Add ``registered``, ``registration``, ``accepted``, ``reason`` and ``location``.
 
+    Where registrations have a time, a row is checked against the one valid at
+    its time in column ``known_at``, whenever the check runs.
     ``root`` is the row as VARIANT; by default the envelope built from the
     envelope columns of :mod:`changeflow.operators.envelope`.
     """
     own = root is None
+    routed = as_of(routed, registry, known_at)
     root = envelope_root() if root is None else root
     exprs = {ROOT: root}
     if own:
         # Rows whose data member fits by its type signature skip its checks.
         schemas = [(d, registry.schemas[k]) for k, d in registry.destinations.items()]
         exprs[S.FAST_FIT] = F.when(~_is_upsert(), F.lit(True)).otherwise(F.expr(
-            S.registry_fast_fit_sql(schemas, S.ident("destination"), S.ident(DATA_VARIANT))))
+            S.registry_fast_fit_sql(schemas, S.ident(REGISTRATION), S.ident(DATA_VARIANT))))
     routed = bind(routed, exprs)
-    checked = bind(routed, {"_check": check_expression(registry, own_envelope=own)})
+    checked = bind(routed, {"_check": check_expression(registry, REGISTRATION, own_envelope=own)})
     return (checked
             .withColumns({
-                "registered": registered(registry, F.col("destination")),
+                "registered": registered(registry, F.col(REGISTRATION)),
                 "accepted": F.col("_check.reason").isNull(),
                 "reason": F.col("_check.reason"),
                 "location": F.col("_check.location"),

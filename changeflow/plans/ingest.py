@@ -36,8 +36,8 @@ from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
-from changeflow.sinks.files import latest_versions, read_batches, run_concurrently, write_batch
-from changeflow.sources.registry import Registry
+from changeflow.sinks.files import latest_versions, read_batches, run_concurrently, staged_values, write_batch
+from changeflow.sources.registry import REGISTRATION, Registry
 
 ROUTE = "route"
 # The envelope text holds the data, so no other column repeats it.
@@ -95,7 +95,7 @@ def batch_clock(spark: SparkSession, targets: IngestTargets, batch_id: str) -> s
 def stage_batch(spark: SparkSession, processed: DataFrame, staging: str, batch_id: str,
                 id_cols: list[str]) -> DataFrame:
     """Write a processed batch to a staging folder of its own and read it back."""
-    route = F.when(F.col("accepted"), F.col("destination"))
+    route = F.when(F.col("accepted"), F.col(REGISTRATION))
     staged = processed.select(*id_cols, *_STAGED, route.alias(ROUTE))
     # Few files per destination; adaptive execution splits one with a large share of the rows.
     folder = write_batch(staged.hint("rebalance", ROUTE), staging, "parquet", batch_id, (ROUTE,))
@@ -146,10 +146,8 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
 
     def tables() -> None:
         accepted = staged.where(F.col("outcome") == F.lit(C.OUTCOME_APPENDED))
-        present = [r[ROUTE] for r in staged.where(F.col(ROUTE).isNotNull())
-                   .select(ROUTE).distinct().collect()]
         TB.write_routed_tables(_rooted(accepted), registry, targets.warehouse, batch_id,
-                               sorted(d for d in present if d in registry.locations), ROUTE)
+                               staged_values(spark, targets.staging, batch_id, ROUTE), ROUTE)
         notify(batch_id, "appended")
 
     def dead_letters() -> None:

@@ -10,6 +10,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -418,8 +420,8 @@ def publish_envelopes(spark: SparkSession, tables_dir: str, clock: str = C.DEFAU
 
 
 def _staged_run(spark, tables_dir, label, clock, minutes=C.DEFAULT_WINDOW_MINUTES, messages=None,
-                batch_id="run", root=None):
-    reg = registry(spark, tables_dir)
+                batch_id="run", root=None, reg=None):
+    reg = reg or registry(spark, tables_dir)
     targets = IG.IngestTargets.under(root or storage.new_run_dir(spark, label))
     msgs = messages if messages is not None else messages_table(spark, tables_dir)
     out = IG.run_ingest_batch(spark, msgs, reg, targets, batch_id, clock, minutes)
@@ -440,6 +442,21 @@ def write_routed_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEF
     return counts
 
 
+def table_values(spark: SparkSession, tables_dir: str, destinations: DataFrame,
+                 clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """Fill the tables of a registry that may change in between, and count each field's values.
+
+    ``destinations`` is a registry table that can hold a destination several
+    times, with a ``registered_at`` each.  Every message is checked and written
+    under the schema that held when it was received; the tables are then read
+    whole under the latest one.
+    """
+    reg, targets, _ = _staged_run(spark, tables_dir, "table-values", clock, reg=G.load_timed_registry(destinations))
+    parts = [TB.count_values(TB.read_table(spark, reg, targets.warehouse, d), reg.schema_of(name))
+             .select(F.lit(d).alias("destination"), "*") for d, name in reg.latest().items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def write_dead_letter_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
     """Append dead-letter rows to their error tables and count them back."""
     _, targets, _ = _staged_run(spark, tables_dir, "dead-letters", clock)

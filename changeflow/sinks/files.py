@@ -41,9 +41,17 @@ def run_concurrently(tasks: list[Callable[[], object]], workers: int = 8) -> lis
         return [f.result() for f in futures]
 
 
-def write_batch(df: DataFrame, path: str, fmt: str, batch_id: str, by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as the new version of a batch, partitioned by ``by``; returns its folder."""
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def write_batch(df: DataFrame, path: str, fmt: str, batch_id: str, by: tuple[str, ...] = (),
+                tag: str = "") -> str:
+    """Write ``df`` as the new version of a batch, partitioned by ``by``; returns its folder.
+
+    ``tag`` ends the version's name and tells readers how it was written.
+    """
+    # Readers know a complete version by the file that this setting writes.
+    marks = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    if not df.sparkSession._jsparkSession.sessionState().newHadoopConf().getBoolean(marks, True):
+        raise RuntimeError(f"set {marks} to true")
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
     folder = f"{path.rstrip('/')}/{BATCH}={quote(batch_id, safe='')}/{VERSION}={version}"
     df.write.format(fmt).partitionBy(*by).save(folder)
     return folder
@@ -59,15 +67,28 @@ def latest_versions(spark: SparkSession, path: str, batch_id: str | None = None)
     return {unquote(f.split(f"/{BATCH}=")[-1].split("/")[0]): f for f in folders}
 
 
+def staged_values(spark: SparkSession, path: str, batch_id: str, by: str) -> list[str]:
+    """The values of partition column ``by`` in any version of a batch, from one look at its folders."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(
+        f"{path.rstrip('/')}/{BATCH}={quote(batch_id, safe='')}/{VERSION}=*/{by}=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    texts = {unquote(f.getPath().getName().removeprefix(f"{by}=")) for f in found or []}
+    return sorted(texts - {"__HIVE_DEFAULT_PARTITION__"})
+
+
 def read_batches(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
                  batch_id: str | None = None) -> DataFrame:
     """The rows of each batch's latest version (or of one batch), with their ``batch``.
 
     ``schema`` lists the columns, those the batches are partitioned by included.
     """
-    folders = latest_versions(spark, path, batch_id)
+    return read_folders(spark, path, fmt, schema, list(latest_versions(spark, path, batch_id).values()))
+
+
+def read_folders(spark: SparkSession, path: str, fmt: str, schema: T.StructType, folders: list[str]) -> DataFrame:
+    """The rows of some versions below ``path``, with their ``batch``."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
     if not folders:
         return spark.createDataFrame([], full)
-    return (spark.read.format(fmt).schema(full).option("basePath", path)
-            .load(list(folders.values())).select(*full.names))
+    return spark.read.format(fmt).schema(full).option("basePath", path).load(folders).select(*full.names)

@@ -9,6 +9,7 @@ driver to build the column expressions that check and type rows.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from changeflow.functions import strict_json as J
 
 FIELD_TYPES = ("STRING", "INTEGER", "FLOAT", "BOOLEAN", "TIMESTAMP", "RECORD")
+REGISTRATION = "registration"
+_SINCE = re.compile("@[0-9]{20}$")
 FIELD_MODES = ("NULLABLE", "REQUIRED", "REPEATED")
 
 
@@ -121,6 +124,7 @@ class Registry:
     destinations: dict[tuple, list[str]]       # schema key -> destinations using it
     locations: dict[str, str]                  # destination -> relative folder
     invalid: dict[str, str]                    # destination -> problem
+    timeline: DataFrame | None = None          # destination -> its registrations, where rows go by their time
 
     def registered(self) -> list[str]:
         """Destinations whose schema can be read, and so have a table to write to."""
@@ -130,6 +134,15 @@ class Registry:
         """Every registered destination, also those whose schema cannot be read."""
         return sorted({*self.locations, *self.invalid})
 
+    def since(self, name: str) -> str:
+        """The part of a registration's name that tells its time, empty without times."""
+        found = _SINCE.search(name) if self.timeline is not None else None
+        return found.group() if found else ""
+
+    def latest(self) -> dict[str, str]:
+        """Every destination with a readable registration, and the latest of them."""
+        return {n.removesuffix(self.since(n)): n for n in self.registered()}
+
     def schema_of(self, destination: str) -> list[Field]:
         for key, dests in self.destinations.items():
             if destination in dests:
@@ -181,6 +194,33 @@ def load_registry(registry: DataFrame) -> Registry:
     return Registry(schemas, destinations, locations, bad)
 
 
+def load_timed_registry(registry: DataFrame) -> Registry:
+    """A registry in which each row finds the registration that was valid when it arrived.
+
+    A destination may be registered again with another schema; ``registered_at``
+    tells since when each registration counts.  In place of destinations the
+    result names registrations: the destination, ``@`` and the time in microseconds.
+    """
+    since = F.col("registered_at")
+    named = registry.withColumn("name", F.format_string("%s@%020d", "destination", F.unix_micros(since)))
+    loaded = load_registry(named.drop("destination").withColumnRenamed("name", "destination"))
+    loaded.timeline = named.groupBy("destination").agg(
+        F.sort_array(F.collect_set(F.struct(since.alias("since"), "name"))).alias("registrations"))
+    return loaded
+
+
+def as_of(rows: DataFrame, registry: Registry, at: str) -> DataFrame:
+    """Add ``registration``: what the row's destination was registered as at the time in column ``at``.
+
+    Null for a destination that was not registered yet.  Without times it is the destination.
+    """
+    if registry.timeline is None:
+        return rows.withColumn(REGISTRATION, F.col("destination"))
+    valid = F.filter("registrations", lambda r: r["since"] <= F.col(at))
+    return (rows.join(registry.timeline, "destination", "left")
+            .withColumn(REGISTRATION, F.try_element_at(valid, F.lit(-1))["name"]).drop("registrations"))
+
+
 def _sort_fields(fields: list[Field]) -> None:
     fields.sort(key=lambda f: f.pos)
     for f in fields:
