@@ -27,13 +27,14 @@ from changeflow.operators import rows as R
 from changeflow.operators import state as ST
 from changeflow.operators import history as H
 from changeflow.operators import windows as W
+from changeflow.plans import audit as AU
 from changeflow.plans import ingest as IG
 from changeflow.plans.process import outcomes, process_messages
 from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
-from changeflow.sinks.files import batch_id_of, write_batch
+from changeflow.sinks.files import batch_id_of, run_concurrently, write_batch
 from changeflow.sources import messages as M
 from changeflow.sources import registry as G
 
@@ -442,6 +443,19 @@ def write_routed_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEF
     return counts
 
 
+def published_envelope_audit(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """Ingest each day's arrivals as a batch, then compare what was published with what is stored."""
+    reg, targets = registry(spark, tables_dir), IG.IngestTargets.under(storage.new_run_dir(spark, "audit"))
+    msgs = messages_table(spark, tables_dir)
+    days = [str(r[0]) for r in msgs.select(times.utc_date(F.col("received_at"))).distinct().collect()]
+    start = lambda day: times.instant_literal(f"{day}T00:00:00Z")
+    arrived = lambda day: msgs.where((F.col("received_at") >= start(day))
+                                     & (F.col("received_at") < start(day) + F.expr("interval 24 hours")))
+    run_concurrently([lambda day=day: IG.run_ingest_batch(spark, arrived(day), reg, targets, day, clock)
+                      for day in sorted(days)], workers=4)
+    return AU.audit_published(spark, reg, targets).withColumn("batch", F.col("batch").cast("date"))
+
+
 def table_values(spark: SparkSession, tables_dir: str, destinations: DataFrame,
                  clock: str = C.DEFAULT_CLOCK) -> DataFrame:
     """Fill the tables of a registry that may change in between, and count each field's values.
