@@ -197,7 +197,13 @@ def predict_languages(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_
 
 
 def keep_recognised(docs: DataFrame, network: ByteNetwork, least: float, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language scores at least ``least``."""
+    """The rows of ``docs``, with all their columns, whose language scores at least ``least``.
+
+    A network that knows no language can't tell texts apart, so all with a letter stay.
+    """
+    if not network.languages:
+        return docs.where(docs[text_col].rlike(r"\p{L}"))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, text_col, 1_000_000):
             _, scores = recognised([t or "" for t in rows[text_col].to_pylist()], network)

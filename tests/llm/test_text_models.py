@@ -40,6 +40,7 @@ def test_models_without_anything_to_learn_from(spark, documents):
     docs = documents([(1, "a text"), (2, None)])
     nothing = language.learn_languages(docs.selectExpr("text", "cast(null as string) as lang"))
     assert {r.lang_pred for r in language.predict_languages(docs, nothing).collect()} == {"und"}
+    assert [r.doc_id for r in language.keep_recognised(docs, nothing, 0.4).collect()] == [1]
     forest = quality.learn_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert [r.score for r in quality.score_quality(docs, forest).collect()] == [0.5, 0.5]
     assert quality.score_quality(documents([]), forest).count() == 0
