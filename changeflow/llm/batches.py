@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4_000_000
 ROWS_AT_ONCE = 1000
+MATRIX_LINES = "size bigint, line bigint, cells array<double>"
 
 
 def few_at_once(docs: DataFrame) -> DataFrame:
@@ -104,6 +105,32 @@ def runs(batches: Iterable[pa.RecordBatch], column: str = "pair") -> Iterator[pa
         yield pa.Table.from_batches(waiting)
 
 
+def summed_lines(lines: DataFrame) -> dict[int, np.ndarray]:
+    """The sums of matrices that tasks made, one for each ``size``.
+
+    ``lines`` has ``size``, ``line`` and ``cells``, an array.  Lines are added up on
+    the cluster, so the driver gets one matrix per size.
+    """
+    def merge(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, some = 0, None
+        for rows in tables:
+            if rows.num_rows:
+                some = rows.slice(0, 1)
+                total = total + rows["cells"].flatten().to_numpy().reshape(rows.num_rows, -1).sum(0)
+        yield pa.RecordBatch.from_arrays([some["size"], some["line"], pa.array([total])], some.schema.names)
+
+    found = sorted(lines.groupBy("size", "line").applyInArrow(merge, MATRIX_LINES).collect(), key=lambda r: r.line)
+    return {size: np.array([r.cells for r in found if r.size == size]) for size in {r.size for r in found}}
+
+
+def matrix_lines(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A task's matrices as rows for ``summed_lines``."""
+    for size, matrix in sums.items():
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([size] * len(matrix)), pa.array(range(len(matrix))), pa.array(list(matrix))],
+            ["size", "line", "cells"])
+
+
 class Forest:
     """Joins numbers 0 to n - 1 into sets, each known by its smallest member."""
 

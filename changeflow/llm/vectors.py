@@ -16,31 +16,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.batches import Forest, runs, tiled
+from changeflow.llm.batches import MATRIX_LINES, Forest, matrix_lines, runs, summed_lines, tiled
 from changeflow.llm.components import connected
 from changeflow.llm.shared_files import stored
 
-TILE = 1024
+TILE = 4096
+BLOCK = 256  # vectors of one tile that are compared with the other tile at once
 STEPS = (8, 16, 32)
 SLACK = 1e-6  # for rounding in the turned vectors
 
 
-def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
-    """Orthogonal axes in order of the length that unit vectors of this size have along them."""
+def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """For each length of vectors, axes in order of the length that unit vectors have along them."""
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        sums: dict[int, np.ndarray] = {}
         for rows in batches:
-            if rows.num_rows:
-                x = rows["vector"].flatten().to_numpy().astype(float).reshape(-1, size)
+            sizes = rows["vector"].value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                x = rows["vector"].filter(pa.array(sizes == size)).flatten().to_numpy().astype(float).reshape(-1, size)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                total += x.T @ x
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())],
-                                         ["cell", "value"])
+                sums[size] = sums.get(size, 0) + x.T @ x
+        yield from matrix_lines(sums)
 
-    cells = (vectors.where(F.size("vector") == size).select("vector")
-             .mapInArrow(products, "cell bigint, value double").groupBy("cell").agg(F.sum("value"))
-             .orderBy("cell").toPandas())
-    return np.linalg.eigh(cells.iloc[:, 1].to_numpy().reshape(size, size))[1][:, ::-1]
+    sums = summed_lines(vectors.select("vector").mapInArrow(products, MATRIX_LINES))
+    return {size: np.linalg.eigh(total)[1][:, ::-1] for size, total in sums.items()}
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float
@@ -89,8 +88,7 @@ def near_duplicate_vectors(vectors: DataFrame, folder: str, cosine: float = 0.93
                                                          F.count("*").alias("copies"))
                       .withColumn("row", F.monotonically_increasing_id())
                       .withColumn("of", F.xxhash64("label", F.size("vector"))), f"{folder}/distinct")
-    sizes = [r[0] for r in distinct.select(F.size("vector")).distinct().collect()]
-    axes = {size: principal_axes(distinct, size) for size in sizes}
+    axes = principal_axes(distinct)
     groups = distinct.groupBy("of").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +99,9 @@ def near_duplicate_vectors(vectors: DataFrame, folder: str, cosine: float = 0.93
             if not len(left) or not len(right):
                 continue
             x = pair["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(side), -1)
-            i, j = close_pairs(x[left], x[right], axes[x.shape[1]], cosine)
-            i, j = left[i], right[j]
+            blocks = [(left[k:k + BLOCK], close_pairs(x[left[k:k + BLOCK]], x[right], axes[x.shape[1]], cosine))
+                      for k in range(0, len(left), BLOCK)]
+            i, j = (np.concatenate(c) for c in zip(*((some[a], right[b]) for some, (a, b) in blocks)))
             i, j = (i[i < j], j[i < j]) if own.any() else (i, j)
             if not len(i):
                 continue

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.llm.batches import MATRIX_LINES, matrix_lines, summed_lines
 from changeflow.llm.shared_files import stored
 
 GRID = 256
@@ -194,23 +195,9 @@ def products(points: DataFrame, prepare: Callable[[int, np.ndarray], np.ndarray]
             for size, _, x in by_length(rows["x"]):
                 y = prepare(size, x)
                 sums[size] = sums.get(size, 0) + y.T @ y
-        for size, matrix in sums.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([size] * len(matrix)), pa.array(range(len(matrix))), pa.array(list(matrix))],
-                ["size", "line", "cells"])
-
-    def merge(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, some = 0, None
-        for rows in tables:
-            if rows.num_rows:
-                some = rows.slice(0, 1)
-                total = total + rows["cells"].flatten().to_numpy().reshape(rows.num_rows, -1).sum(0)
-        yield pa.RecordBatch.from_arrays([some["size"], some["line"], pa.array([total])], some.schema.names)
-
-    kind = "size bigint, line bigint, cells array<double>"
-    lines = points.mapInArrow(add, kind).groupBy("size", "line").applyInArrow(merge, kind).collect()
-    lines.sort(key=lambda r: r.line)
-    return {size: np.array([r.cells for r in lines if r.size == size]) for size in {r.size for r in lines}}
+        yield from matrix_lines(sums)
+
+    return summed_lines(points.mapInArrow(add, MATRIX_LINES))
 
 
 def fit(points: DataFrame, components: int = COMPONENTS) -> dict[int, Space]:
