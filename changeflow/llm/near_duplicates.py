@@ -190,9 +190,9 @@ def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 
 def verified(texts: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar texts within each pair of tiles.
+    """Links ``a``, ``b`` that connect all similar texts within each ``pair`` of tiles.
 
-    Texts that are connected already are not compared again, so a tile pair
+    Texts of side 0 are compared with those of side 1, texts without a side with all others.  Texts that are connected already are not compared again, so a tile pair
     gives fewer links than it has texts.
     """
     least = least_agreement(percent / 100)
@@ -221,6 +221,49 @@ def verified(texts: DataFrame, percent: int) -> DataFrame:
     return texts.mapInArrow(compare, "a bigint, b bigint")
 
 
+def confirmed(members: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar texts of each cluster.
+
+    ``members`` has ``row``, ``cluster``, ``text``, ``sketch`` and ``n_shingles``.
+    Each text meets its cluster's representative, of which every tile of the
+    cluster gets a copy.  Texts that are similar to it are connected and not
+    compared with each other.  So a cluster's texts are copied once, and again
+    for each tile of texts unlike the representative.
+    """
+    tiles = F.greatest(F.ceil(F.count("*") / TILE), F.ceil(F.sum("n_shingles") * 8 / TILE_BYTES))
+    sizes = members.groupBy("cluster").agg(tiles.alias("tiles"), F.min(F.struct(
+        F.xxhash64("row"), "row"))["row"].alias("chosen"))
+    own = F.pmod(F.xxhash64("row"), F.col("tiles"))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)
+    chosen = F.col("row") == F.col("chosen")
+    spread = (members.join(sizes, "cluster").withColumn("side", F.when(chosen, 0).otherwise(1))
+              .withColumn("tile", F.explode(F.when(chosen, every).otherwise(F.array(own)))))
+    first = stored(verified(met(spread, "cluster", "tile"), percent), f"{folder}/to-representatives")
+
+    reached = first.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    rest = stored(members.select("cluster", "row", "n_shingles").join(sizes.select("cluster", "chosen"), "cluster")
+                  .where(~chosen).join(reached, "row", "left_anti"), f"{folder}/unlike")
+    few = rest.groupBy("cluster").agg(tiles.alias("rest_tiles"))
+    apart = rest.select("row", F.lit(True).alias("apart"))
+    open_clusters = (members.join(few, "cluster").join(sizes.select("cluster", "tiles"), "cluster")
+                     .join(apart, "row", "left").withColumn("apart", F.coalesce("apart", F.lit(False))))
+    apart_own = F.pmod(F.xxhash64("row"), F.col("rest_tiles"))
+    apart_every = F.sequence(F.lit(0).cast("bigint"), F.col("rest_tiles") - 1)
+    across = (open_clusters.withColumn("side", (~F.col("apart")).cast("int"))
+              .withColumn("i", F.explode(F.when(F.col("apart"), F.array(apart_own)).otherwise(apart_every)))
+              .withColumn("j", F.explode(F.when(F.col("apart"), every).otherwise(F.array(own)))))
+    among = tiled(open_clusters.where("apart").select("row", "cluster", "text", "sketch", "rest_tiles"),
+                  "cluster", "rest_tiles")
+    return first.union(verified(met(across, "cluster", "i", "j"), percent)).union(verified(among, percent))
+
+
+def met(dealt: DataFrame, *place: str) -> DataFrame:
+    """Rows with equal values in ``place`` next to each other, as ``verified`` takes them."""
+    return (dealt.select("row", "text", "sketch", "side", F.struct(*place).alias("pair"),
+                         F.xxhash64(*place).alias("key"))
+            .repartition("key").sortWithinPartitions("key", "pair").drop("key"))
+
+
 def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Texts linked by at least ``percent`` percent of shared five-word runs, and their groups.
@@ -266,11 +309,8 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str
     clusters = connected(first_links.union(agreeing_in_tiles(dealt, least)), f"{folder}/clusters")
     sized = stored(clusters.toDF("row", "cluster").join(known.select("row", "n_shingles", "sketch"), "row"),
                    f"{folder}/members")
-    tiles = sized.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / TILE), F.ceil(F.sum("n_shingles") * 8 / TILE_BYTES)).alias("tiles"))
-    near = (texts.select("row", "text").join(sized.join(tiles, "cluster").select(
-        "row", "cluster", "tiles", "sketch"), "row"))
-    links = verified(tiled(near, "cluster", "tiles"), percent)
+    near = texts.select("row", "text").join(sized, "row")
+    links = confirmed(near, percent, folder)
     joined = connected(links, f"{folder}/components").toDF("first", "component")
     # A set without links is a component of its own, named apart from the others.
     groups = (classes.join(joined, "first", "left")

@@ -185,3 +185,16 @@ def test_near_vectors_equal_all_pairs(spark, scratch, monkeypatch):
     expected = [(data[i][0], count[i], data[root[i]][0]) for i in range(len(data))]
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == sorted(expected)
     assert vectors.near_duplicate_vectors(table.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_texts_of_one_cluster_are_copied_once(stored_documents, scratch, monkeypatch):
+    """All are similar to any representative, so each is compared with that one only, in however many tiles."""
+    monkeypatch.setattr(near_duplicates, "TILE", 10)
+    compared, verified = [], near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda texts, percent: (
+        compared.append(texts.count()), verified(texts, percent))[1])
+    base = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join([*base[:i], f"changed{i}", *base[i + 1:]])) for i in range(200)]
+    found = near_duplicates.near_duplicates(stored_documents(rows), f"{scratch}/work").collect()
+    assert {r.component_id for r in found} == {0}
+    assert compared == [199 + 20, 0, 0]
