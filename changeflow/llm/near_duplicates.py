@@ -309,7 +309,7 @@ def near_duplicates(docs: DataFrame, folder: str, percent: int = 80, id_col: str
     clusters = connected(first_links.union(agreeing_in_tiles(dealt, least)), f"{folder}/clusters")
     sized = stored(clusters.toDF("row", "cluster").join(known.select("row", "n_shingles", "sketch"), "row"),
                    f"{folder}/members")
-    near = texts.select("row", "text").join(sized, "row")
+    near = stored(texts.select("row", "text").join(sized, "row"), f"{folder}/near")
     links = confirmed(near, percent, folder)
     joined = connected(links, f"{folder}/components").toDF("first", "component")
     # A set without links is a component of its own, named apart from the others.
