@@ -66,11 +66,6 @@ def destination_of_error_table(error_table: Column) -> Column:
                   ).otherwise(error_table)
 
 
-def retry_dead_letters(error_records: DataFrame, registry: Registry) -> DataFrame:
-    """Stored rows with ``retried``: whether the current registry accepts their payload."""
-    return recheck_dead_letters(error_records, registry, "payloadString").withColumnRenamed("accepted", "retried")
-
-
 def recheck_dead_letters(error_records: DataFrame, registry: Registry, *extra: str) -> DataFrame:
     """Stored payloads re-checked against the current registry.
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from changeflow import config as C
 from changeflow import storage
 from changeflow.functions import attributes as A
-from changeflow.functions import strict_json as J
 from changeflow.functions import times
 from changeflow.operators import failures as FL
 from changeflow.operators import proposals as PR
@@ -29,12 +28,13 @@ from changeflow.operators import history as H
 from changeflow.operators import windows as W
 from changeflow.plans import audit as AU
 from changeflow.plans import ingest as IG
+from changeflow.plans import retry as RT
 from changeflow.plans.process import outcomes, process_messages
 from changeflow.sinks import dead_letters as DL
 from changeflow.sinks import publish as PB
 from changeflow.sinks import rejects as RJ
 from changeflow.sinks import tables as TB
-from changeflow.sinks.files import batch_id_of, run_concurrently, write_batch
+from changeflow.sinks.files import batch_id_of, run_concurrently
 from changeflow.sources import messages as M
 from changeflow.sources import registry as G
 
@@ -370,18 +370,11 @@ def recheck_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letter_retry(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Append stored dead letters that the registry now accepts to their tables, and mark them.
 
-    With a ``target`` folder kept between runs, a repeated retry replaces its
-    earlier output and so appends no row twice.
+    With a ``target`` folder kept between runs, a later retry takes up only rows
+    that were not retried before.
     """
-    root = target or storage.new_run_dir(spark, "retry")
-    reg = registry(spark, tables_dir)
-    retried = H.retry_dead_letters(_error_records(spark, tables_dir), reg)
-    columns = ["error_table", "timestamp", "payloadString", "destination", "retried"]
-    marked = spark.read.schema(retried.select(*columns).schema).parquet(
-        write_batch(retried.select(*columns), f"{root}/retried", "parquet", DL.HISTORY))
-    accepted = marked.where("retried").withColumn(R.ROOT, J.parse(J.strip_bom(F.col("payloadString"))))
-    TB.write_routed_tables(accepted, reg, f"{root}/warehouse", f"retry-{DL.HISTORY}")
-    return marked
+    return RT.retry_dead_letters(spark, _error_records(spark, tables_dir), registry(spark, tables_dir),
+                                 target or storage.new_run_dir(spark, "retry"))
 
 
 # ---------------------------------------------------------------- sources

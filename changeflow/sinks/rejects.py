@@ -20,6 +20,7 @@ from changeflow.sinks.files import BATCH, read_batches, write_batch
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 WINDOW = "window"
 COMPACTED = "compacted"
+ROWS_PER_FILE = 500_000
 
 
 def window_label(start: Column, end: Column) -> Column:
@@ -32,26 +33,25 @@ def _label_instant(text: Column) -> Column:
 
 
 def write_reject_files(windowed_rejects: DataFrame, path: str, batch_id: str,
-                       files_per_window: int = 1) -> None:
+                       rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a batch's rejects (with window_start and window_end) as Avro.
 
-    Rows are hash-partitioned by window so each window gets
-    ``files_per_window`` files for the batch; raise it if single windows
-    hold bursts too large for one task.
+    Each window gets one file per batch, or as many as it takes to hold
+    ``rows_per_file`` each: the rejects are counted per window first, so no task
+    gets the whole of a burst.  Readers see one window either way.
     """
     if not path:
         raise ValueError("a reject path is required")
     df = windowed_rejects.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
+    parts = df.groupBy(WINDOW).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
+    # Equal bodies differ in their other columns, so they spread too.
+    plain = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)]
+    df = df.join(parts, WINDOW).withColumn("part", F.pmod(F.xxhash64(*plain), F.col("parts")))
     # An explicit partition count: adaptive execution would otherwise merge
     # the small reject shuffle into a few tasks that create every window's
     # file one after another.
     tasks = df.sparkSession.sparkContext.defaultParallelism * 2
-    if files_per_window > 1:
-        salt = F.pmod(F.xxhash64(*REJECT_FIELDS), F.lit(files_per_window))
-        df = df.repartition(tasks, WINDOW, salt)
-    else:
-        df = df.repartition(tasks, WINDOW)
-    write_batch(df.select(*REJECT_FIELDS, WINDOW), path, AVRO, batch_id, (WINDOW,))
+    write_batch(df.repartition(tasks, WINDOW, "part").select(*REJECT_FIELDS, WINDOW), path, AVRO, batch_id, (WINDOW,))
 
 
 def read_reject_files(spark: SparkSession, path: str) -> DataFrame:

@@ -109,3 +109,15 @@ def test_error_table_names_are_only_partition_values(spark, scratch):
     assert all(os.path.realpath(p).startswith(os.path.realpath(store))
                for p in glob.glob(f"{scratch}/**/*.parquet", recursive=True))
     assert back.where(F.size("attributes") == 0).count() == len(names)
+
+
+def test_a_burst_of_equal_rejects_is_split(spark, scratch):
+    burst = spark.range(1000).selectExpr(
+        "id as message_id", "timestamp'2025-03-03 00:00:00Z' as window_start",
+        "timestamp'2025-03-03 00:01:00Z' as window_end", "'same' as jsonPayload", "'m' as errorMessage",
+        "'r' as errorStackTrace", "map('a', 'b') as attributes")
+    RJ.write_reject_files(burst, scratch, "b", rows_per_file=200)
+    files = glob.glob(f"{scratch}/batch=b/version=*/window=*/*.avro")
+    assert 2 <= len(files) <= 5 and len({os.path.dirname(f) for f in files}) == 1
+    assert max(spark.read.format(RJ.AVRO).load(f).count() for f in files) < 600
+    assert RJ.read_reject_files(spark, scratch).groupBy("window_start").count().collect()[0]["count"] == 1000
