@@ -507,7 +507,7 @@ def compact_reject_files(spark: SparkSession, tables_dir: str,
         part = rejects.where(F.pmod(F.xxhash64("message_id"), F.lit(batches)) == b)
         RJ.write_reject_files(part, f"{root}/rejects", f"b{b}")
     RJ.compact_reject_files(spark, f"{root}/rejects", f"{root}/compacted")
-    return RJ.read_compacted_rejects(spark, f"{root}/compacted")
+    return RJ.read_rejects(spark, f"{root}/rejects", f"{root}/compacted")
 
 
 def append_dead_letters_to_history(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK,

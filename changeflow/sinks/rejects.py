@@ -7,13 +7,15 @@ files of closed windows, one file for each.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions import times
 from changeflow.schemas import REJECT_FIELDS
-from changeflow.sinks.files import BATCH, read_batches, write_batch
+from changeflow.sinks.files import BATCH, latest_versions, read_batches, read_folders, write_batch
 
 # The Avro data source is built in; its short name is not registered here,
 # so it is addressed by class name.
@@ -21,6 +23,10 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 WINDOW = "window"
 COMPACTED = "compacted"
 ROWS_PER_FILE = 500_000
+STORED = T.StructType([T.StructField(c, T.StringType()) for c in [*REJECT_FIELDS, WINDOW]])
+# Which batches a merged copy holds, and up to which end of window.
+MERGED_FOLDER = "merged"
+MERGED = T.StructType([T.StructField("folder", T.StringType()), T.StructField("closed_by", T.LongType())])
 
 
 def window_label(start: Column, end: Column) -> Column:
@@ -56,9 +62,12 @@ def write_reject_files(windowed_rejects: DataFrame, path: str, batch_id: str,
 
 def read_reject_files(spark: SparkSession, path: str) -> DataFrame:
     """The reject records with the window of the folder each one is in, and their batch."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*REJECT_FIELDS, WINDOW]])
+    return _windowed(read_batches(spark, path, AVRO, STORED))
+
+
+def _windowed(stored: DataFrame) -> DataFrame:
     label = F.col(WINDOW)
-    return read_batches(spark, path, AVRO, schema).select(
+    return stored.select(
         _label_instant(F.substring_index(label, "_", 1)).alias("window_start"),
         _label_instant(F.substring_index(label, "_", -1)).alias("window_end"),
         *REJECT_FIELDS, BATCH)
@@ -71,14 +80,43 @@ def compact_reject_files(spark: SparkSession, source: str, target: str,
     Windows that end after the time ``closed_by`` are left out; by default all
     are merged.  The merged copy is a new version in ``target``: readers see the
     previous version until it is complete.  The source files stay as they are.
+    :func:`read_rejects` reads both together.
     """
-    df = read_reject_files(spark, source)
-    if closed_by is not None:
-        df = df.where(F.col("window_end") <= times.instant_literal(closed_by))
+    versions = list(latest_versions(spark, source).values())
+    closed = None if closed_by is None else int(times.parse_instant(closed_by).timestamp() * 1_000_000)
+    run = uuid.uuid4().hex
+    write_batch(spark.createDataFrame([(v, closed) for v in versions], MERGED), f"{target}/{MERGED_FOLDER}",
+                "parquet", run)
+    df = _windowed(read_folders(spark, source, AVRO, STORED, versions))
+    if closed is not None:
+        df = df.where(F.unix_micros("window_end") <= closed)
     merged = df.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
     tasks = spark.sparkContext.defaultParallelism * 2
     write_batch(merged.repartition(tasks, WINDOW).select(*REJECT_FIELDS, WINDOW), target, AVRO,
-                COMPACTED, (WINDOW,))
+                COMPACTED, (WINDOW,), tag=run)
+
+
+def read_rejects(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Every reject once: closed windows from the merged copy, all others from the batches' own files.
+
+    Rejects that came after the last merge are in the source only, also those of
+    closed windows.  If a merged batch has run again since, its copy is
+    outdated, and everything is read from the source.
+    """
+    versions = set(latest_versions(spark, source).values())
+    copy = latest_versions(spark, target, COMPACTED).get(COMPACTED)
+    merged = read_batches(spark, f"{target}/{MERGED_FOLDER}", "parquet", MERGED,
+                          copy.rsplit("-", 1)[-1]).collect() if copy else []
+    folders = {r["folder"] for r in merged}
+    if not folders or not folders <= versions:
+        return read_reject_files(spark, source).drop(BATCH)
+    closed = merged[0]["closed_by"]
+    rows = _windowed(read_folders(spark, source, AVRO, STORED, sorted(versions - folders))).drop(BATCH) \
+        .unionByName(read_compacted_rejects(spark, target))
+    if closed is None:
+        return rows
+    still_open = _windowed(read_folders(spark, source, AVRO, STORED, sorted(folders)))
+    return rows.unionByName(still_open.where(F.unix_micros("window_end") > closed).drop(BATCH))
 
 
 def read_compacted_rejects(spark: SparkSession, path: str) -> DataFrame:

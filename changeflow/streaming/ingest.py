@@ -73,7 +73,8 @@ def publish_running_totals(spark: SparkSession, targets: IG.IngestTargets, batch
 def latest_totals(spark: SparkSession, targets: IG.IngestTargets, name: str) -> DataFrame:
     """The running totals of a metric published after the most recent batch."""
     folder = f"{targets.metrics}/{name}_totals"
-    last = max(latest_versions(spark, folder), default="")
+    versions = latest_versions(spark, folder)
+    last = max(versions, key=lambda batch: versions[batch].rsplit("/", 1)[-1], default="")
     return read_batches(spark, folder, "parquet", IG.METRICS[name][0], last).drop(BATCH)
 
 

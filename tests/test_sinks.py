@@ -121,3 +121,21 @@ def test_a_burst_of_equal_rejects_is_split(spark, scratch):
     assert 2 <= len(files) <= 5 and len({os.path.dirname(f) for f in files}) == 1
     assert max(spark.read.format(RJ.AVRO).load(f).count() for f in files) < 600
     assert RJ.read_reject_files(spark, scratch).groupBy("window_start").count().collect()[0]["count"] == 1000
+
+
+def test_one_reader_covers_open_and_closed_windows(spark, scratch):
+    source, target = f"{scratch}/rejects", f"{scratch}/compacted"
+    df = rejects_df(spark)
+    read = lambda: sorted(r["jsonPayload"] for r in RJ.read_rejects(spark, source, target).collect())
+    first = [f"body {i}" for i in range(5)]
+    RJ.write_reject_files(df, source, "b0")
+    assert read() == [*first, "late"]
+    RJ.compact_reject_files(spark, source, target, closed_by="2025-03-03T00:01:00Z")
+    assert RJ.read_compacted_rejects(spark, target).count() == 5 and read() == [*first, "late"]
+    # More rejects of a closed and of an open window, then a batch that runs again with fewer.
+    RJ.write_reject_files(df.where("jsonPayload in ('body 0', 'late')"), source, "b1")
+    assert read() == ["body 0", *first, "late", "late"]
+    RJ.write_reject_files(df.where("jsonPayload = 'body 1'"), source, "b0")
+    assert read() == ["body 0", "body 1", "late"]
+    RJ.compact_reject_files(spark, source, target)
+    assert read() == ["body 0", "body 1", "late"] and RJ.read_compacted_rejects(spark, target).count() == 3
