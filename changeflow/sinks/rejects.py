@@ -49,10 +49,11 @@ def write_reject_files(windowed_rejects: DataFrame, path: str, batch_id: str,
     if not path:
         raise ValueError("a reject path is required")
     df = windowed_rejects.withColumn(WINDOW, window_label(F.col("window_start"), F.col("window_end")))
+    # Equal bodies differ in their ids and times, so they spread too.
+    marks = [f.name for f in df.schema if isinstance(f.dataType, (T.LongType, T.IntegerType, T.TimestampType))]
+    df = df.select(*REJECT_FIELDS, WINDOW, F.xxhash64(*REJECT_FIELDS, *marks).alias("spread"))
     parts = df.groupBy(WINDOW).agg(F.ceil(F.count("*") / rows_per_file).alias("parts"))
-    # Equal bodies differ in their other columns, so they spread too.
-    plain = [f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)]
-    df = df.join(parts, WINDOW).withColumn("part", F.pmod(F.xxhash64(*plain), F.col("parts")))
+    df = df.join(parts, WINDOW).withColumn("part", F.pmod(F.col("spread"), F.col("parts")))
     # An explicit partition count: adaptive execution would otherwise merge
     # the small reject shuffle into a few tasks that create every window's
     # file one after another.

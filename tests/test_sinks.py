@@ -115,7 +115,8 @@ def test_a_burst_of_equal_rejects_is_split(spark, scratch):
     burst = spark.range(1000).selectExpr(
         "id as message_id", "timestamp'2025-03-03 00:00:00Z' as window_start",
         "timestamp'2025-03-03 00:01:00Z' as window_end", "'same' as jsonPayload", "'m' as errorMessage",
-        "'r' as errorStackTrace", "map('a', 'b') as attributes")
+        "'r' as errorStackTrace", "map('a', 'b') as attributes",
+        "parse_json('[1]') as parsed")
     RJ.write_reject_files(burst, scratch, "b", rows_per_file=200)
     files = glob.glob(f"{scratch}/batch=b/version=*/window=*/*.avro")
     assert 2 <= len(files) <= 5 and len({os.path.dirname(f) for f in files}) == 1
