@@ -89,7 +89,8 @@ def timestamp_sql(text: str) -> str:
             f"ELSE concat({text}, 'Z') END)")
 
 
-def _fits_leaf(v: Ref, ftype: str) -> str:
+def fits_leaf(v: Ref, ftype: str) -> str:
+    """SQL telling whether a present value fits a field type other than RECORD."""
     # One evaluation of the value's kind per leaf: a simple CASE on its first
     # letters (BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, OBJECT, ...).
     kind = f"substr(schema_of_variant({v.get('variant')}), 1, 3)"
@@ -206,7 +207,7 @@ def value_checks(v: Ref, f: Field) -> Checks:
         out.mismatch.append((f"({_present(v)} AND NOT {_is_obj(v)})", lit(f.path)))
         out.extend(object_checks(v, f.children, f.path + "."))
     else:
-        out.mismatch.append((f"({_present(v)} AND NOT coalesce({_fits_leaf(v, f.type)}, false))",
+        out.mismatch.append((f"({_present(v)} AND NOT coalesce({fits_leaf(v, f.type)}, false))",
                              lit(f.path)))
     return out
 

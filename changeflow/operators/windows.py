@@ -6,15 +6,10 @@ its horizon may be dropped by a stream that closes windows on event time.
 
 The horizon is a running maximum over the whole arrival order.  A global
 ordered window would move every row into one task, so it is computed as a
-distributed prefix scan instead:
-
-1. rows are reduced to one row per distinct arrival time (a map-side
-   combined aggregate, so repeated copies cost nothing extra);
-2. arrival times are cut into buckets at approximate quantiles, which keeps
-   buckets balanced whatever the arrival rate;
-3. within a bucket a window ordered by arrival gives the running maximum of
-   earlier rows, and a tiny table of per-bucket maxima (one row per bucket,
-   broadcast) supplies the maximum of all earlier buckets.
+distributed prefix scan over slots of arrival time instead: within a slot a
+window ordered by arrival gives the running maximum of earlier rows, and a table
+with one row per slot supplies the maximum of all earlier slots.  That table
+grows with the time span, not with the rows.
 """
 
 from __future__ import annotations
@@ -24,34 +19,20 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.reports import windowed
 
-LEAST_BUCKETS = 64
-
 
 def max_received_before(rows: DataFrame, order_col: str = "received_at",
-                        value_col: str = "publish_time", buckets: int | None = None) -> DataFrame:
+                        value_col: str = "publish_time", slot: str = "minute") -> DataFrame:
     """Per distinct ``order_col`` value, the max ``value_col`` of rows strictly before it.
 
     Returns columns ``order_col`` and ``horizon`` (null for the earliest rows).
-    By default there is a bucket for every shuffle partition.
     """
-    buckets = buckets or max(LEAST_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    per_time = rows.groupBy(order_col).agg(F.max(value_col).alias("_m"))
-    micros = F.unix_micros(F.col(order_col))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(per_time.select(micros.alias("_t")).approxQuantile("_t", probs, 0.001)))
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]), lambda b: b <= micros))
-    else:
-        bucket = F.lit(0)
-    per_time = per_time.withColumn("_b", bucket)
-    earlier = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = per_time.withColumn("_local", F.max("_m").over(earlier))
-    bucket_max = per_time.groupBy("_b").agg(F.max("_m").alias("_bm"))
-    prior = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket: a fixed, small table.
-    before = bucket_max.withColumn("_before", F.max("_bm").over(prior)).select("_b", "_before")
-    return (local.join(F.broadcast(before), "_b")
-            .select(order_col, F.greatest("_before", "_local").alias("horizon")))
+    per_time = (rows.groupBy(order_col).agg(F.max(value_col).alias("_m"))
+                .withColumn("_slot", F.date_trunc(slot, order_col)))
+    earlier = lambda w, order: w.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = per_time.withColumn("_local", F.max("_m").over(earlier(Window.partitionBy("_slot"), order_col)))
+    before = per_time.groupBy("_slot").agg(F.max("_m").alias("_last")).select(
+        "_slot", F.max("_last").over(earlier(Window.partitionBy(), "_slot")).alias("_before"))
+    return local.join(before, "_slot").select(order_col, F.greatest("_before", "_local").alias("horizon"))
 
 
 def late_rejects_by_window(processed: DataFrame, minutes: int, delay_minutes: int = 0,

@@ -59,7 +59,7 @@ def test_horizon_is_max_of_strictly_earlier_arrivals(spark):
         rows.append((rec, pub))
     df = spark.createDataFrame(rows, "received_at timestamp, publish_time timestamp")
     got = {r["received_at"].replace(tzinfo=dt.timezone.utc): r["horizon"]
-           for r in W.max_received_before(df, buckets=8).collect()}
+           for r in W.max_received_before(df).collect()}
     for rec in {r[0] for r in rows}:
         earlier = [p for (q, p) in rows if q < rec]
         want = max(earlier) if earlier else None
