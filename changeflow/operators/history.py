@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow import config as C
@@ -32,24 +32,60 @@ def _root_object(text: Column) -> Column:
     return F.when(J.is_strict_object(text), F.try_variant_get(J.wrapped_array(text), "$[0]", "variant"))
 
 
-def history_reasons(error_records: DataFrame) -> DataFrame:
-    """Entries per error table, warehouse reason and field location.
+def error_entries(message: Column) -> Column:
+    """Reason and field location of every error that a stored error text lists.
 
     An error text that is a JSON object with an ``errors`` array gives one
     entry per object element; any other text gives one entry with nulls.
     """
-    root = _root_object(F.col("errorMessage"))
+    root = _root_object(message)
     errors = F.try_variant_get(root, "$.errors", "array<variant>")
     entry = "struct<reason:string,location:string>"
     objects = F.filter(errors, lambda e: F.try_variant_get(e, "$", "struct<>").isNotNull())
-    entries = F.when(errors.isNotNull(), F.transform(objects, lambda e: F.struct(
+    return F.when(errors.isNotNull(), F.transform(objects, lambda e: F.struct(
         _string_member(e, "reason").alias("reason"), _string_member(e, "location").alias("location")))
     ).otherwise(F.array(F.lit(None).cast(entry)))
-    exploded = error_records.select("error_table", F.explode(entries).alias("e"))
+
+
+def history_reasons(error_records: DataFrame) -> DataFrame:
+    """Entries per error table, warehouse reason and field location."""
+    exploded = error_records.select("error_table", F.explode(error_entries(F.col("errorMessage"))).alias("e"))
     return exploded.groupBy("error_table", F.col("e.reason").alias("reason"),
                             F.col("e.location").alias("location")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def waits_by_reason(error_records: DataFrame, clock: str) -> DataFrame:
+    """Per error table and reason, how many rows wait and for how long at the time ``clock``, in seconds.
+
+    A row counts once under each different reason that it has, or under null if
+    it has none.  The median is exact: times are counted per hour first, and only
+    the hours that hold the middle of a group are put in order.
+    """
+    group, hour = ["error_table", "reason"], F.floor(F.col("at") / F.lit(3_600_000_000))
+    reasons = F.filter(F.transform(error_entries(F.col("errorMessage")), lambda e: e["reason"]), lambda r: r.isNotNull())
+    times_of = (error_records.select("error_table", F.unix_micros("timestamp").alias("at"),
+                                     F.explode_outer(F.array_distinct(reasons)).alias("reason"))
+                .groupBy(*group, "at").agg(F.count(F.lit(1)).alias("n")).withColumn("hour", hour))
+    whole = Window.partitionBy(*group)
+    upto = lambda w, order: F.sum("n").over(w.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    low, high = F.floor((F.col("rows") - 1) / 2), F.floor(F.col("rows") / 2)
+    in_middle = lambda through: (through > low) & (through - F.col("n") <= high)
+    hours = (times_of.groupBy(*group, "hour").agg(F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+             .select("*", upto(whole, "hour").alias("through"), F.sum("n").over(whole).alias("rows"),
+                     F.min("first").over(whole).alias("earliest"), F.max("last").over(whole).alias("latest"))
+             .where(in_middle(F.col("through")))
+             .select(*[F.col(c).alias(f"_{c}") for c in (*group, "hour")], "rows", "earliest", "latest",
+                     (F.col("through") - F.col("n")).alias("before")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*group, "hour")]
+    middle = (times_of.join(hours, same)
+              .withColumn("through", F.col("before") + upto(Window.partitionBy(*group, "hour"), "at"))
+              .where(in_middle(F.col("through"))))
+    wait = lambda at: (F.lit(times.millis_of(clock) * 1000) - at) / 1_000_000
+    return middle.groupBy(*group).agg(
+        F.max("rows").alias("rows"), wait(F.max("latest")).alias("shortest_wait"),
+        wait((F.min("at") + F.max("at")) / 2).alias("median_wait"), wait(F.min("earliest")).alias("longest_wait"))
+
+
 def history_failures_by_topic(error_records: DataFrame) -> DataFrame:
     """Refused-insert counters per envelope topic over stored rows."""
     refused = error_records.where(F.col("stacktrace").isNull())

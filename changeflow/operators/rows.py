@@ -14,8 +14,9 @@ from changeflow import config as C
 from changeflow.functions import schema_check as S
 from changeflow.functions import strict_json as J
 from changeflow.functions.binding import bind
+from changeflow.functions.declared_fields import check_by_declared_fields, declared_by_destination
 from changeflow.operators.envelope import DATA_VARIANT, metadata
-from changeflow.sources.registry import REGISTRATION, Registry, as_of
+from changeflow.sources.registry import REGISTRATION, Registry, as_of, flatten_destination_schemas
 
 # Working column holding the envelope as VARIANT.
 ROOT = "_root"
@@ -118,6 +119,18 @@ def check_rows(routed: DataFrame, registry: Registry, root: Column | None = None
             }).drop("_check", *([S.FAST_FIT] if own else [])))
 
 
+def check_rows_of_many_tables(routed: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Add ``accepted``, ``reason`` and ``location``, for a registry table of any number of schemas.
+
+    The results are those of :func:`check_rows`.  That one is faster while there
+    are few schemas, as it judges most rows by one look at their data.
+    """
+    fields, _ = flatten_destination_schemas(destinations)
+    depth = fields.agg(F.coalesce(F.max("depth"), F.lit(1))).first()[0]
+    return check_by_declared_fields(bind(routed, {ROOT: envelope_root()}), declared_by_destination(destinations),
+                                    depth, F.col(ROOT)).drop(ROOT)
+
+
 def typed_rows(accepted: DataFrame, registry: Registry, destination: str,
                root: Column | None = None) -> DataFrame:
     """Accepted rows of one destination, typed by its schema."""

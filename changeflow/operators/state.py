@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow import config as C
+from changeflow.functions.json_fields import with_differences
 from changeflow.sinks.files import read_batches, write_batch
 
 STATE_COLUMNS = ["destination", "key", "message_id", "publish_time", "data"]
@@ -32,6 +33,7 @@ STORED_SCHEMA = T.StructType([
 ])
 STORED_COLUMNS = STORED_SCHEMA.names
 STATE = "state"
+ENTITY = ["destination", "key"]
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -70,6 +72,13 @@ def current(state: DataFrame) -> DataFrame:
     return state.where(F.col("event") == F.lit(C.INTEGRATED)).select(*STATE_COLUMNS)
 
 
+def _each_change(changes: DataFrame, slot: str) -> DataFrame:
+    """Every change of an entity once, its copy received last, with its time slot."""
+    last = F.max(F.struct("received_at", "event", "data")).alias("last")
+    return (changes.where(F.col("key").isNotNull()).groupBy(*ENTITY, "message_id", "publish_time").agg(last)
+            .withColumn("slot", F.date_trunc(slot, "publish_time")))
+
+
 def change_history(changes: DataFrame, slot: str = "hour") -> DataFrame:
     """Every version of every entity: its data, ``valid_from`` and ``valid_to`` (null while current).
 
@@ -78,10 +87,7 @@ def change_history(changes: DataFrame, slot: str = "hour") -> DataFrame:
     within time slots, and each slot learns when the next one starts, so an
     entity with a large share of all changes is spread over its slots.
     """
-    entity = ["destination", "key"]
-    last = F.max(F.struct("received_at", "event", "data")).alias("last")
-    once = (changes.where(F.col("key").isNotNull()).groupBy(*entity, "message_id", "publish_time").agg(last)
-            .withColumn("slot", F.date_trunc(slot, "publish_time")))
+    entity, once = ENTITY, _each_change(changes, slot)
     within = Window.partitionBy(*entity, "slot").orderBy("publish_time", "message_id")
     starts = once.groupBy(*entity, "slot").agg(F.min("publish_time").alias("start"))
     after = starts.select(*entity, "slot", F.lead("start").over(
@@ -90,3 +96,24 @@ def change_history(changes: DataFrame, slot: str = "hour") -> DataFrame:
             .where(F.col("last.event") == F.lit(C.INTEGRATED))
             .select(*entity, "message_id", F.col("publish_time").alias("valid_from"),
                     F.coalesce("next", "after").alias("valid_to"), "last.data"))
+
+
+def changed_fields(changes: DataFrame, slot: str = "hour") -> DataFrame:
+    """Every field that differs between an upsert and the upsert right before it.
+
+    ``path`` is the field's JSON Pointer within the data; ``old_value`` and
+    ``new_value`` are JSON texts, null where there was no such field.  First versions and
+    versions after a delete give no rows.  As in :func:`change_history`, each
+    slot is ordered by itself and takes over the last change of the one before.
+    """
+    once, order = _each_change(changes, slot), ["publish_time", "message_id"]
+    ends = once.groupBy(*ENTITY, "slot").agg(F.max(F.struct(*order, "last")).alias("end"))
+    before = ends.select(*ENTITY, "slot", F.lag("end.last").over(
+        Window.partitionBy(*ENTITY).orderBy("slot")).alias("before"))
+    previous = F.lag("last").over(Window.partitionBy(*ENTITY, "slot").orderBy(*order))
+    pairs = once.withColumn("previous", previous).join(before, [*ENTITY, "slot"]) \
+        .withColumn("previous", F.coalesce("previous", "before"))
+    upserts = (F.col("last.event") == F.lit(C.INTEGRATED)) & (F.col("previous.event") == F.lit(C.INTEGRATED))
+    differ = pairs.where(upserts & ~F.col("last.data").eqNullSafe(F.col("previous.data")))
+    return with_differences(differ.select(*ENTITY, "message_id", F.col("publish_time").alias("changed_at"),
+                                          F.col("previous.data").alias("old"), F.col("last.data").alias("new")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from changeflow import config as C
 from changeflow import storage
 from changeflow.functions import attributes as A
+from changeflow.functions import strict_json as J
 from changeflow.functions import times
 from changeflow.operators import failures as FL
 from changeflow.operators import proposals as PR
@@ -28,6 +29,7 @@ from changeflow.operators import history as H
 from changeflow.operators import windows as W
 from changeflow.plans import audit as AU
 from changeflow.plans import ingest as IG
+from changeflow.plans import onboard as OB
 from changeflow.plans import retry as RT
 from changeflow.plans.process import outcomes, process_messages
 from changeflow.sinks import dead_letters as DL
@@ -341,6 +343,26 @@ def change_history_per_key(spark: SparkSession, tables_dir: str, clock: str = C.
     return ST.change_history(_valid(spark, tables_dir, clock, checked=True).where(F.col("accepted")))
 
 
+def field_changes(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """Which data fields each new version of an entity changed, from which value to which."""
+    return ST.changed_fields(_valid(spark, tables_dir, clock, checked=True).where(F.col("accepted")))
+
+
+def onboard_destinations(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK,
+                         target: str | None = None) -> DataFrame:
+    """Ingest all messages, then give every unregistered destination a table and append the rows that waited.
+
+    With a ``target`` folder kept between runs, a later run appends only what is new.
+    """
+    # Producers may send fields whose names differ in case only.
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    target = target or storage.new_run_dir(spark, "onboard")
+    _staged_run(session, tables_dir, "onboard", clock, root=target)
+    return OB.onboard_destinations(session, messages_table(session, tables_dir),
+                                   registry_table(session, tables_dir), target, clock)
+
+
 # ---------------------------------------------------------------- dead-letter history
 
 def _error_records(spark, tables_dir):
@@ -362,6 +384,11 @@ def dead_letter_history_failures_by_topic(spark: SparkSession, tables_dir: str)
     return H.history_failures_by_topic(_error_records(spark, tables_dir))
 
 
+def dead_letter_age(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """How long stored dead letters have waited, per error table and reason."""
+    return H.waits_by_reason(_error_records(spark, tables_dir), clock)
+
+
 def recheck_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored dead-letter payloads checked against the current registry."""
     return H.recheck_dead_letters(_error_records(spark, tables_dir), registry(spark, tables_dir))
@@ -436,6 +463,26 @@ def write_routed_tables(spark: SparkSession, tables_dir: str, clock: str = C.DEF
     return counts
 
 
+def table_row_versions(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """Append each day's arrivals twice, at noon and at its end, and list the versions that the tables store."""
+    reg, root = registry(spark, tables_dir), storage.new_run_dir(spark, "versions")
+    day, noon = times.utc_date(F.col("received_at")), F.lit(43_200_000_000)
+    accepted = _valid(spark, tables_dir, clock, checked=True).where("accepted").select(
+        "value", "destination", day.cast("string").alias("day"),
+        (F.pmod(F.unix_micros("received_at"), F.lit(86_400_000_000)) < noon).alias("morning"))
+    accepted.write.partitionBy("day", "destination").parquet(f"{root}/accepted")
+    rows = spark.read.schema(accepted.schema).parquet(f"{root}/accepted").withColumn(R.ROOT, J.parse(F.col("value")))
+
+    def append_twice(name: str) -> None:
+        arrived = rows.where(F.col("day") == name)
+        for part in (arrived.where("morning"), arrived):
+            TB.write_routed_tables(part, reg, f"{root}/warehouse", name, reg.registered())
+
+    days = sorted(r["day"] for r in rows.select("day").distinct().collect())
+    run_concurrently([lambda name=name: append_twice(name) for name in days], workers=3)
+    return TB.stored_versions(spark, reg, f"{root}/warehouse").withColumn("batch", F.col("batch").cast("date"))
+
+
 def published_envelope_audit(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
     """Ingest each day's arrivals as a batch, then compare what was published with what is stored."""
     reg, targets = registry(spark, tables_dir), IG.IngestTargets.under(storage.new_run_dir(spark, "audit"))

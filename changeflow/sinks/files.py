@@ -57,14 +57,19 @@ def write_batch(df: DataFrame, path: str, fmt: str, batch_id: str, by: tuple[str
     return folder
 
 
-def latest_versions(spark: SparkSession, path: str, batch_id: str | None = None) -> dict[str, str]:
-    """The folder of the latest complete version of each batch (or of one batch)."""
+def complete_versions(spark: SparkSession, path: str, batch_id: str | None = None) -> list[tuple[str, str]]:
+    """Batch and folder of every complete version (or of one batch's), each batch's in the order of writing."""
     jvm = spark.sparkContext._jvm
     one = "*" if batch_id is None else quote(batch_id, safe="")
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={one}/{VERSION}=*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     folders = sorted(str(f.getPath().getParent()) for f in found or [])
-    return {unquote(f.split(f"/{BATCH}=")[-1].split("/")[0]): f for f in folders}
+    return [(unquote(f.split(f"/{BATCH}=")[-1].split("/")[0]), f) for f in folders]
+
+
+def latest_versions(spark: SparkSession, path: str, batch_id: str | None = None) -> dict[str, str]:
+    """The folder of the latest complete version of each batch (or of one batch)."""
+    return dict(complete_versions(spark, path, batch_id))
 
 
 def staged_values(spark: SparkSession, path: str, batch_id: str, by: str) -> list[str]:

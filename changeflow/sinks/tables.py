@@ -8,6 +8,7 @@ producer invents.  Rows are typed by the table's declared schema.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from changeflow.functions import schema_check as S
 from changeflow.operators import rows as R
-from changeflow.sinks.files import BATCH, latest_versions, read_folders, run_concurrently, write_batch
+from changeflow.sinks.files import BATCH, VERSION, complete_versions, latest_versions, read_folders, run_concurrently, write_batch
 from changeflow.sources.registry import Field, Registry
 
 
@@ -112,6 +113,32 @@ def read_table(spark: SparkSession, registry: Registry, warehouse: str, destinat
     return reduce(DataFrame.unionByName, parts)
 
 
+def stored_versions(spark: SparkSession, registry: Registry, warehouse: str) -> DataFrame:
+    """Every version that the tables store and that holds rows, with its ``rows`` and ``bytes``.
+
+    ``version`` numbers a batch's versions from 1; readers see the ``current`` one.
+    Rows and sizes come from the files themselves.
+    """
+    places = "folder string, destination string, batch string, version int, current boolean"
+    found, counts = [], []
+    for destination, name in registry.latest().items():
+        folder = table_folder(warehouse, registry.locations[name])
+        versions, seen = complete_versions(spark, folder), Counter()
+        latest = dict(versions)
+        for batch, version in versions:
+            seen[batch] += 1
+            found.append((version.rsplit("/", 1)[-1], destination, batch, seen[batch], latest[batch] == version))
+        if versions:
+            files = spark.read.schema(f"{VERSION} string").option("basePath", folder).parquet(*[v for _, v in versions])
+            counts.append(files.groupBy(F.concat(F.lit(f"{VERSION}="), VERSION).alias("folder"), "_metadata.file_path")
+                          .agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+                          .groupBy("folder").agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")))
+    versions = spark.createDataFrame(found, places)
+    none = versions.select("folder", F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("bytes")).limit(0)
+    return versions.join(reduce(DataFrame.unionByName, counts, none), "folder").select(
+        "destination", "batch", "version", "rows", "bytes", "current")
+
+
 def count_values(table: DataFrame, fields: list[Field]) -> DataFrame:
     """Per declared field that is no record: ``path``, ``type``, ``values`` and ``total``.
 
