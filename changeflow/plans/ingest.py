@@ -141,7 +141,8 @@ def run_ingest_batch(spark: SparkSession, messages: DataFrame, registry: Registr
         envelopes = staged.where(F.col("valid") & F.col("serialized"))
         PB.publish_envelopes(envelopes, targets.output, batch_id)
         if targets.brokers:
-            PB.publish_to_kafka(envelopes, targets.brokers, targets.topic)
+            PB.send_once(envelopes, f"{targets.metrics}/sent", batch_id,
+                         lambda rows: PB.publish_to_kafka(rows, targets.brokers, targets.topic))
         notify(batch_id, "published")
 
     def tables() -> None:

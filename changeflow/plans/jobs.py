@@ -256,6 +256,13 @@ def check_rows(spark: SparkSession, tables_dir: str, clock: str = C.DEFAULT_CLOC
                     F.col("check_reason").alias("reason"), "location")
 
 
+def check_rows_of_many_tables(messages: DataFrame, destinations: DataFrame, clock: str = C.DEFAULT_CLOCK) -> DataFrame:
+    """The rows that tables accept or refuse, where ``destinations`` may register thousands of schemas."""
+    valid = process_messages(messages, clock).where("valid")
+    return R.check_rows_of_many_tables(valid, destinations).select(
+        "message_id", "destination", "accepted", "reason", "location")
+
+
 def _refused(spark, tables_dir, clock):
     v = _valid(spark, tables_dir, clock, checked=True).where(~F.col("accepted"))
     return FL.wrap_insert_errors(v.withColumn("reason", F.col("check_reason")))
