@@ -52,7 +52,7 @@ def field_rows(registry: DataFrame) -> DataFrame:
                 [pa.array(column, f.type) for column, f in zip(zip(*rows) if rows else [[]] * len(kind), kind)],
                 schema=kind)
 
-    text = J.validity(F.col("schema_json").cast("binary"))["payload_text"]
+    text = J.described(F.col("schema_json").cast("binary"))["payload_text"]
     return registry.select("destination", text.alias("text")).mapInArrow(walk, FIELD_ROW)
 
 

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from changeflow import config as C
+from changeflow.operators import rows as R
 from changeflow.operators import validate as V
 from changeflow.plans.process import process_messages
 
@@ -153,3 +154,12 @@ def test_no_python_evaluation_in_plan(spark):
     p = process_messages(messages(spark, [(1, b"{}", {}, utc(2025, 3, 3))]))
     plan = p._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_body_is_parsed_inside_a_generator(spark):
+    """Spark interprets what a generator is given, and parses a body anew for each column made from it."""
+    rows = V.tag_validity(messages(spark, [(1, '{"data": [1]}', {}, utc(2025, 3, 3))]))
+    for table in (rows, R.json_to_rows(rows.withColumnRenamed("reason", "why"), "payload_text")):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        given = [line for line in plan.splitlines() if "Generate inline" in line]
+        assert given and not [line for line in given if "json" in line.replace("_json_", "")]
