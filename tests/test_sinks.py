@@ -140,3 +140,13 @@ def test_one_reader_covers_open_and_closed_windows(spark, scratch):
     assert read() == ["body 0", "body 1", "late"]
     RJ.compact_reject_files(spark, source, target)
     assert read() == ["body 0", "body 1", "late"] and RJ.read_compacted_rejects(spark, target).count() == 3
+
+
+@pytest.mark.parametrize("job", [jobs.reject_file_history, jobs.compact_reject_files])
+def test_rejects_written_several_times_are_found_once(spark, small, monkeypatch, job):
+    plans = []
+    write = RJ.write_reject_files
+    monkeypatch.setattr(RJ, "write_reject_files", lambda rejects, *rest: (
+        plans.append(rejects._jdf.queryExecution().optimizedPlan().toString()), write(rejects, *rest)))
+    job(spark, small)
+    assert len(plans) > 2 and not [plan for plan in plans if "from_json" in plan]
