@@ -8,6 +8,7 @@ import random
 import pytest
 
 from changeflow import config as C
+from changeflow.functions import strict_json as J
 from changeflow.operators import rows as R
 from changeflow.operators import validate as V
 from changeflow.plans.process import process_messages
@@ -163,3 +164,12 @@ def test_no_body_is_parsed_inside_a_generator(spark):
         plan = table._jdf.queryExecution().executedPlan().toString()
         given = [line for line in plan.splitlines() if "Generate inline" in line]
         assert given and not [line for line in given if "json" in line.replace("_json_", "")]
+
+
+def test_bodies_that_hold_the_mark_behind_them(spark):
+    # Made up for the test: texts that pretend to end where their array goes on.
+    mark = f'"{J.END}"'
+    texts = [mark, f'[{mark}]', f'{{"a":{mark}}}', f'1,{mark}', f'1,{mark}]', f'1,{mark}],[2', f'{{"a":[1]}},{mark}],[3',
+             '{"a":[1]}', '[1],[2]', '1],[2', '[1]]']
+    bodies = [t.encode() for t in texts]
+    assert [valid for valid, _ in run(spark, bodies)] == [classify(b)[0] for b in bodies]
