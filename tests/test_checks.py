@@ -209,3 +209,8 @@ def test_counting_refusals_renders_no_data(spark, small):
     checked = process_messages(jobs.messages_table(spark, small), registry=jobs.registry(spark, small))
     renders = lambda df: "[0-9.]{38}" in df._jdf.queryExecution().optimizedPlan().toString()
     assert renders(checked.select("value")) and not renders(reports.failures_by_topic(checked))
+
+
+def test_checked_rows_carry_no_copy_of_themselves(checked):
+    from changeflow.operators import rows as R
+    assert R.ROOT not in checked[1].columns
