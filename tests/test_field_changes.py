@@ -7,10 +7,13 @@ import random
 from collections import defaultdict
 from statistics import median
 
+import pytest
+
 from changeflow import config as C
 from changeflow.functions.json_fields import fields_of
 from changeflow.operators import history as H
 from changeflow.operators import state as ST
+from changeflow.plans import jobs
 
 from helpers import utc
 
@@ -62,3 +65,9 @@ def test_waits_have_exact_medians(spark):
     df = spark.createDataFrame(rows, "error_table string, timestamp timestamp, errorMessage string")
     got = {tuple(r)[:2]: tuple(r)[2:] for r in H.waits_by_reason(df, "2025-03-04T00:00:00Z").collect()}
     assert got == {k: (len(v), min(v), median(v), max(v)) for k, v in waits.items()}
+
+
+@pytest.mark.parametrize("history", [jobs.field_changes, jobs.change_history_per_key])
+def test_histories_check_messages_once(spark, small, history):
+    # Their plans start at the kept changes, not at the messages.
+    assert not [f for f in history(spark, small).inputFiles() if "messages.parquet" in f]
