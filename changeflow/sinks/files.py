@@ -13,7 +13,9 @@ from __future__ import annotations
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from typing import Callable
+from contextlib import contextmanager
+from threading import Lock
+from typing import Callable, Iterator
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 
 BATCH = "batch"
 VERSION = "version"
+_LISTING = Lock()
 
 
 def batch_id_of(run_name: str, number: int) -> str:
@@ -91,9 +94,23 @@ def read_batches(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     return read_folders(spark, path, fmt, schema, list(latest_versions(spark, path, batch_id).values()))
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let a few tasks list many folders each: Spark starts one for every folder, which takes longer than its work."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _LISTING:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism * 4)))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def read_folders(spark: SparkSession, path: str, fmt: str, schema: T.StructType, folders: list[str]) -> DataFrame:
     """The rows of some versions below ``path``, with their ``batch``."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())])
     if not folders:
         return spark.createDataFrame([], full)
-    return spark.read.format(fmt).schema(full).option("basePath", path).load(folders).select(*full.names)
+    with _few_listing_tasks(spark):
+        return spark.read.format(fmt).schema(full).option("basePath", path).load(folders).select(*full.names)
